@@ -7,6 +7,7 @@ import hashlib
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Weights of the first 17 digits of an 18-character identity number, and the
 # check characters indexed by the weighted sum modulo 11.
@@ -31,7 +32,7 @@ def _sm3_series(values: pd.Series) -> pd.Series:
     return values.map(one)
 
 
-_sm3_udf = F.pandas_udf(_sm3_series, "string")
+_sm3_udf = None
 
 
 def sm3_hex(col: Column | str) -> Column:
@@ -40,8 +41,11 @@ def sm3_hex(col: Column | str) -> Column:
     Spark has no SM3 expression, so this is an Arrow-batched pandas UDF over the
     OpenSSL implementation in ``hashlib``.
     """
+    global _sm3_udf
     if "sm3" not in hashlib.algorithms_available:
         raise RuntimeError("this Python's OpenSSL has no SM3")
+    if _sm3_udf is None:
+        _sm3_udf = F.pandas_udf(_sm3_series, T.StringType())
     return _sm3_udf(_c(col))
 
 

@@ -7,6 +7,8 @@ such tooling and the work stays inside whole-stage codegen.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,15 +32,14 @@ def url_decode_strict(col: Column | str) -> Column:
     valid UTF-8.  ``try_url_decode`` returns NULL for the first and U+FFFD for
     each malformed byte run, so a decode is rejected when it holds more U+FFFD
     than the input carried literally or as the escaped sequence EF BF BD.
+    The input is referenced once, so the expression stays small when filters
+    are pushed through it.
     """
     c = _c(col)
     decoded = F.try_url_decode(c)
-    empty = F.lit("")
-    repl = F.lit(_REPLACEMENT)
-    in_output = F.length(decoded) - F.length(F.replace(decoded, repl, empty))
-    literal = F.length(c) - F.length(F.replace(c, repl, empty))
-    escaped = F.regexp_count(c, F.lit("%[eE][fF]%[bB][fF]%[bB][dD]"))
-    return F.when(in_output <= literal + escaped, decoded)
+    in_output = F.regexp_count(decoded, F.lit(_REPLACEMENT))
+    in_input = F.regexp_count(c, F.lit(_REPLACEMENT + "|%[eE][fF]%[bB][fF]%[bB][dD]"))
+    return F.when(in_output <= in_input, decoded)
 
 
 def base64_text(col: Column | str) -> Column:
@@ -46,30 +47,30 @@ def base64_text(col: Column | str) -> Column:
 
     '-' and '_' count as '+' and '/' (URL-safe alphabet); other characters
     outside the alphabet, padding included, are ignored.  A remaining length of
-    1 modulo 4 cannot be decoded; 2 or 3 yield their whole bytes.  Bytes that are
-    not valid UTF-8 give NULL.
+    1 modulo 4 cannot be decoded; 2 or 3 yield their whole bytes (the decoder
+    treats a short final unit as padded).  Bytes that are not valid UTF-8 give
+    NULL.
     """
     cleaned = F.regexp_replace(F.translate(_c(col), "-_", "+/"), "[^A-Za-z0-9+/]", "")
-    rem = F.length(cleaned) % 4
-    padded = (F.when(rem == 2, F.concat(cleaned, F.lit("==")))
-              .when(rem == 3, F.concat(cleaned, F.lit("=")))
-              .otherwise(cleaned))
-    raw = F.try_to_binary(padded, F.lit("base64"))
-    return F.when(rem != 1, F.try_validate_utf8(raw.cast("string")))
+    return F.when(F.length(cleaned) % 4 != 1,
+                  F.try_validate_utf8(F.unbase64(cleaned).cast("string")))
 
 
 def uin_param(col: Column | str, name: str = "uin") -> Column:
     """Value of the first ``name=`` parameter (also inside ``xname=``) up to '&'.
 
     NULL when the text lacks ``name=``, contains ``name=&`` anywhere, or the
-    value is empty.
+    value is empty.  One regex pass: a negative look-ahead rejects ``name=&``,
+    then the lazy prefix stops at the first ``name=``.
     """
-    c = _c(col)
-    marker = f"{name}="
-    after = c.substr(F.instr(c, marker) + len(marker), F.lit(1 << 30))
-    value = F.substring_index(after, "&", 1)
-    ok = c.contains(marker) & ~c.contains(f"{marker}&") & (value != "")
-    return F.when(ok, value)
+    key = re.escape(name) + "="
+    pattern = f"(?s)^(?!.*{key}&).*?{key}([^&]*)"
+    return F.nullif(F.regexp_extract(_c(col), pattern, 1), F.lit(""))
+
+
+def contains_any(col: Column | str, needles) -> Column:
+    """True when the text contains any of the needles (case-sensitive)."""
+    return _c(col).rlike("|".join(re.escape(n) for n in needles))
 
 
 def last_mac(col: Column | str, separators: str = ":-") -> Column:

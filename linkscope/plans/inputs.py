@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkscope.functions import has_allowed_prefix, normalise_phone, uin_param
+from linkscope.functions import contains_any, has_allowed_prefix, normalise_phone, uin_param
 from linkscope.operators.graph import contact_edges
 from linkscope.operators.relational import latest_per_key, one_per_record
 from linkscope.sources.requests import parse_requests
@@ -74,10 +74,7 @@ def uin_pairs(spark: SparkSession, folder: str, needles=CHAT_MEDIA_HOSTS) -> Dat
     """Subscriber and messaging-id pairs from chat-media referers:
     (subscriber, uin) per record, before counting."""
     t = traffic(spark, folder, ["subscriber", "host", "referer"])
-    host_ok = None
-    for needle in needles:
-        cond = F.col("host").contains(needle)
-        host_ok = cond if host_ok is None else host_ok | cond
+    host_ok = contains_any(F.col("host"), needles)
     sub_ok = F.col("subscriber").isNotNull() & ~F.col("subscriber").isin("", "none")
     return (t.filter(sub_ok & host_ok)
             .select("subscriber", uin_param("referer").alias("uin"))

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkscope.functions import normalise_phone, last_mac, normalise_mac
+from linkscope.functions import contains_any, normalise_phone, uin_param
 from linkscope.operators.graph import (connected_components, drop_hubs, invert_lists,
                                        k_hop_reach, linked_owners, list_degrees, merge_edges,
                                        neighbour_degrees, ranked_lists, seed_neighbours,
@@ -133,11 +133,7 @@ def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     people = recs.select("sub").distinct()
     dev_links = (recs.filter(F.col("device_id").isNotNull() & (F.col("device_id") != ""))
                  .select("sub", F.concat(F.lit("\u0002d"), F.upper("device_id")).alias("attr")))
-    host_ok = None
-    for needle in inputs.CHAT_MEDIA_HOSTS:
-        cond = F.col("host").contains(needle)
-        host_ok = cond if host_ok is None else host_ok | cond
-    from linkscope.functions import uin_param
+    host_ok = contains_any(F.col("host"), inputs.CHAT_MEDIA_HOSTS)
     uin_links = (recs.filter(host_ok)
                  .select("sub", uin_param("referer").alias("uin"))
                  .filter(F.col("uin").isNotNull())
