@@ -12,7 +12,9 @@ from linkscope.operators.graph import (hubs, invert_lists, list_degrees, merge_e
 from linkscope.operators.relational import one_per_record, rank_within
 from linkscope.plans.inputs import HUB_LIMIT, period_edges, seeds
 from linkscope.sources.packed import split_key_line, unpack_lists
+from linkscope.session import scratch_path
 from linkscope.sources.tables import read_table
+from linkscope.sources.versioned import VersionedTable
 
 
 def call_contact_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,3 +148,62 @@ def seed_contact_history(spark: SparkSession, folder: str) -> DataFrame:
     lines = snapshot_lines(spark, folder).join(
         seeds(spark, folder).select(F.col("seed").alias("key")), "key", "left_semi")
     return lines.select("snapshot", "key", "value")
+
+
+# ---------------------------------------------------------- running edge table
+
+class EdgeAccumulator:
+    """A stored running edge table that folds in one period at a time.
+
+    Each application reads the current version, merges the period's edges
+    (weight added, periods + 1, last_period raised) and writes the next
+    version; the version log records which periods were applied, so applying
+    one again changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = VersionedTable(spark, path)
+
+    def applied(self) -> set[int]:
+        return {int(n.split("=", 1)[1]) for n in self.table.notes() if n.startswith("period=")}
+
+    def apply(self, period: int, edges: DataFrame) -> bool:
+        """Fold one period's (src, dst, weight) edges in; False if already applied."""
+        if period in self.applied():
+            return False
+        new = edges.select("src", "dst", F.col("weight").alias("_w"))
+        current = self.table.read()
+        if current is None:
+            merged = new.select("src", "dst", F.col("_w").cast("long").alias("weight"),
+                                F.lit(1).cast("long").alias("periods"),
+                                F.lit(period).cast("int").alias("last_period"))
+        else:
+            hit = F.col("_w").isNotNull()
+            merged = current.join(new, ["src", "dst"], "full").select(
+                "src", "dst",
+                (F.coalesce("weight", F.lit(0)) + F.coalesce("_w", F.lit(0))).cast("long").alias("weight"),
+                (F.coalesce("periods", F.lit(0)) + F.when(hit, 1).otherwise(0)).cast("long").alias("periods"),
+                F.when(hit, F.greatest(F.coalesce("last_period", F.lit(period)), F.lit(period)))
+                .otherwise(F.col("last_period")).cast("int").alias("last_period"))
+        self.table.write(merged, note=f"period={period}")
+        return True
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+
+def accumulate_contact_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Fold each period's edges, in period order, into a fresh running table."""
+    base = scratch_path(spark, "edge-accumulator")
+    # Stage the per-period edges once, partitioned by period, so each fold
+    # reads only its own period's files.
+    period_edges(spark, folder).write.partitionBy("period").parquet(f"{base}/edges")
+    edges = spark.read.parquet(f"{base}/edges")
+    acc = EdgeAccumulator(spark, f"{base}/table")
+    periods = sorted(r[0] for r in edges.select("period").distinct().collect())
+    for p in periods:
+        acc.apply(p, edges.filter(F.col("period") == p))
+    result = acc.read()
+    if result is None:
+        return merge_edges(edges).withColumn("last_period", F.lit(None).cast("int"))
+    return result.select("src", "dst", "weight", "periods", "last_period")
