@@ -1,0 +1,7 @@
+"""Index of the reference SQL by query name."""
+
+from linkscope.plans.reference_sql import reference_queries
+
+
+def oracle_queries() -> dict[str, str]:
+    return reference_queries()
