@@ -12,6 +12,7 @@ from linkscope.operators.relational import (first_n_distinct, latest_per_key,
 from linkscope.plans.inputs import requests
 from linkscope.plans.seeds import identifier_linked_subscribers, similar_subscribers_top3
 from linkscope.sources.tables import read_table
+from linkscope.sources.versioned import VersionedTable, upsert_latest
 
 MATCH_CODE, LINK_CODE, SIMILAR_CODE = "10", "20", "3"
 
@@ -51,15 +52,34 @@ def case_match_summary(spark: SparkSession, folder: str) -> DataFrame:
     return kept.agg(F.count_distinct("case_id").alias("cases"), F.count(F.lit(1)).alias("phones"))
 
 
+def owner_lines(crm: DataFrame) -> DataFrame:
+    """Customer lines keyed by normalised phone, one per crm_id, with the
+    fields an owner table keeps: phone, crm_id, id_number, active, updated_at."""
+    lines = one_per_record(crm.select("crm_id", "phone", "removed", "id_number", "updated_at"), "crm_id")
+    return (lines.withColumn("phone", normalise_phone("phone")).filter(F.col("phone").isNotNull())
+            .select("phone", "crm_id", "id_number",
+                    F.coalesce(F.trim("removed") == "0", F.lit(False)).alias("active"), "updated_at"))
+
+
+OWNER_ORDER = ["updated_at", "crm_id"]
+
+
+def current_owners(lines: DataFrame) -> DataFrame:
+    """Per phone, the line with the latest update (then larger crm_id)."""
+    return latest_per_key(lines, "phone", OWNER_ORDER, ["crm_id", "id_number", "active", "updated_at"])
+
+
+def load_owners(table: VersionedTable, crm: DataFrame) -> int:
+    """Upsert a load of customer lines into a phone-keyed owner table: a newer
+    line for a phone replaces the stored one.  Writes a new version."""
+    return upsert_latest(table, current_owners(owner_lines(crm)), "phone", OWNER_ORDER, note="load")
+
+
 def crm_phone_current_owner(spark: SparkSession, folder: str) -> DataFrame:
     """Per normalised phone, the customer line holding it now (latest update,
     then larger crm_id)."""
-    crm = read_table(spark, folder, "crm_records", ["crm_id", "phone", "removed", "id_number", "updated_at"])
-    lines = one_per_record(crm, "crm_id") \
-        .withColumn("phone", normalise_phone("phone")).filter(F.col("phone").isNotNull())
-    current = latest_per_key(lines, "phone", ["updated_at", "crm_id"], ["crm_id", "id_number", "removed"])
-    return current.select("phone", "crm_id", "id_number",
-                          F.coalesce(F.trim("removed") == "0", F.lit(False)).alias("active"))
+    crm = read_table(spark, folder, "crm_records")
+    return current_owners(owner_lines(crm)).select("phone", "crm_id", "id_number", "active")
 
 
 def result_lines(matches: DataFrame, links: DataFrame, similar: DataFrame) -> DataFrame:

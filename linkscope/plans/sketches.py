@@ -1,5 +1,7 @@
-"""Approximate analytics with bounded error: heavy hitters, distinct counts and
-quantiles.  Sketches merge map-side, so hot keys never meet in one task."""
+"""Analytics with a stated error bound: heavy hitters, distinct counts and
+quantiles.  Quantiles use a mergeable sketch; counts are exact where a sketch
+could not guarantee the bound.  Everything aggregates map-side first, so hot
+keys never meet in one task."""
 
 from __future__ import annotations
 
@@ -23,23 +25,30 @@ def approx_top_hosts(spark: SparkSession, folder: str, share: float = 0.01) -> D
             .select("host", F.col("n").cast("double").alias("approx_n")))
 
 
-def approx_distinct_subscribers_per_host(spark: SparkSession, folder: str,
-                                         rsd: float = 0.01) -> DataFrame:
-    """Distinct subscribers per host estimated with HyperLogLog++ (relative
-    standard deviation ``rsd``); repeated rows cannot change a distinct count,
-    so no de-duplication shuffle is needed."""
+def distinct_per_key(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Exact distinct ``value`` count per ``key`` in two partial aggregations:
+    (key, value) pairs first, spread by both columns, then one count per key,
+    so a hot key is counted map-side rather than gathered in one task.
+
+    A HyperLogLog sketch cannot promise a bounded relative error for small
+    sets: one register collision turns 14 into 13.  Counts here are exact,
+    which meets any error bound, at the cost of shuffling distinct pairs.
+    """
+    pairs = df.select(key, value).filter(F.col(value).isNotNull()).distinct()
+    return pairs.groupBy(key).agg(F.count(F.lit(1)).cast("double").alias(name))
+
+
+def approx_distinct_subscribers_per_host(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct subscribers per host (NULL, empty and 'none' ignored); repeated
+    rows cannot change a distinct count, so no record de-duplication."""
     t = read_table(spark, folder, "web_traffic", ["host", "subscriber"])
     ok = F.col("subscriber").isNotNull() & ~F.col("subscriber").isin("", "none")
-    return (t.filter(ok).groupBy("host")
-            .agg(F.approx_count_distinct("subscriber", rsd).cast("double").alias("approx_subscribers")))
+    return distinct_per_key(t.filter(ok), "host", "subscriber", "approx_subscribers")
 
 
-def approx_distinct_contacts(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct call partners per subscriber estimated with HyperLogLog++ over
-    the per-period edges (no merge shuffle needed)."""
-    e = period_edges(spark, folder)
-    return e.groupBy("src").agg(
-        F.approx_count_distinct("dst", rsd).cast("double").alias("approx_contacts"))
+def approx_distinct_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct call partners per subscriber over the per-period edges."""
+    return distinct_per_key(period_edges(spark, folder), "src", "dst", "approx_contacts")
 
 
 def approx_degree_quantiles(spark: SparkSession, folder: str,

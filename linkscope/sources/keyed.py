@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkscope.operators.relational import latest_per_key
 from linkscope.sources.versioned import VersionedTable
 
 
@@ -64,18 +63,15 @@ class KeyedTable:
             raise FileNotFoundError(f"no committed version under {self.table.path}")
         return df.select("key", "value")
 
-    def upsert(self, rows: DataFrame, order=None, note: str = "upsert") -> int:
-        """Merge ``rows`` in: an incoming key replaces the stored one, or, with
-        ``order`` columns on both sides, the larger order wins.  Reads the
+    def upsert(self, rows: DataFrame, note: str = "upsert") -> int:
+        """Merge ``rows`` in, an incoming key replacing the stored one: stored
+        rows whose key is not incoming, plus all incoming rows.  Reads the
         current version and writes the next one."""
         current = self.table.read()
-        incoming = rows.select("key", "value", *(order or []))
+        incoming = rows.select("key", "value")
         if current is None:
             merged = incoming
-        elif order is None:
+        else:
             merged = current.select("key", "value").join(incoming.select("key"), "key", "left_anti") \
                 .unionByName(incoming)
-        else:
-            merged = latest_per_key(current.select("key", "value", *order).unionByName(incoming),
-                                    "key", order)
-        return self.write(merged.select("key", "value"), note=note)
+        return self.write(merged, note=note)
