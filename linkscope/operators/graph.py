@@ -185,14 +185,16 @@ def k_hop_reach(edges: DataFrame, seeds: DataFrame, k: int = 3) -> DataFrame:
 
     Level h is the set of (seed, node) reachable by a walk of exactly h edges;
     the shortest distance is the smallest level holding the pair.  Each level
-    is de-duplicated before it expands, so work is bounded by reach size.
+    is de-duplicated before it expands, so work is bounded by reach size.  The
+    graph and every level are checkpointed, since each is read more than once.
     """
-    adj = edges.select("src", "dst")
+    ensure_checkpoint_dir(edges.sparkSession)
+    adj = edges.select("src", "dst").checkpoint()
     level = seeds.select("seed", F.col("seed").alias("node")).distinct()
     found = None
     for h in range(1, k + 1):
         level = (level.join(adj, level["node"] == adj["src"])
-                 .select("seed", F.col("dst").alias("node")).distinct())
+                 .select("seed", F.col("dst").alias("node")).distinct()).checkpoint()
         tagged = level.withColumn("hops", F.lit(h))
         found = tagged if found is None else found.unionByName(tagged)
     return (found.filter(F.col("node") != F.col("seed"))
@@ -202,17 +204,23 @@ def k_hop_reach(edges: DataFrame, seeds: DataFrame, k: int = 3) -> DataFrame:
 
 # ------------------------------------------------------------ iterative graphs
 
-def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
+def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 2e-8,
                       max_iter: int = 300, check_every: int = 3) -> DataFrame:
     """Call-weighted PageRank: s = (1-d)/N + d * P^T s, P(u,v) = w(u,v)/W(u).
 
     Solves the linear system (I - d P^T) s = (1-d)/N with Chebyshev iteration.
-    The eigenvalues of I - d P^T are real and lie in [1-d, 1+d] when edges are
-    symmetric, so Chebyshev needs no inner products and converges at about
-    0.56 per step for d = 0.85, against 0.85 for plain power iteration: roughly
-    a third of the shuffles.  Every step is one join and one aggregation; the
-    state is checkpointed each step to cut lineage and survive executor loss.
-    Stops when N * sum|residual| < tol.  Output: node, score.
+    With symmetric edges the eigenvalues of I - d P^T are real and lie in
+    [1-d, 1+d], so Chebyshev needs no inner products and converges at about
+    0.56 per step for d = 0.85, against 0.85 for power iteration: roughly a
+    third of the steps.  Each step is one join of the search direction with
+    the transition rows and a single aggregation by node that also carries the
+    node's state (Pregel-style), so one shuffle per step.  Every step is
+    checkpointed to shared storage, which cuts lineage and survives executor
+    loss.
+
+    Stops when N * sum|residual| < ``tol``; since ||(I - d P^T)^-1||_1 <= 1/(1-d)
+    and every score is at least (1-d)/N, each score is then within
+    tol / (1-d)^2 relative (under 1e-6 for the default).  Output: node, score.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -225,34 +233,46 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
     b = (1.0 - damping) / n
-
-    def apply_op(state: DataFrame, col: str) -> DataFrame:
-        """(node, col - d * (P^T col)) for the vector in ``col``."""
-        spread = (state.select(F.col("node").alias("src"), col).join(trans, "src")
-                  .groupBy("dst").agg(F.sum(F.col("p") * F.col(col)).alias("_pt")))
-        return (state.join(spread.withColumnRenamed("dst", "node"), "node", "left")
-                .withColumn("_a", F.col(col) - damping * F.coalesce(F.col("_pt"), F.lit(0.0)))
-                .drop("_pt"))
+    zero = F.lit(0.0)
+
+    def spread(state: DataFrame, col: str) -> DataFrame:
+        """Rows (node, x, r, d, _pt): the state itself plus, for every edge
+        u -> v, the contribution p(u,v) * col(u) addressed to v."""
+        contrib = (state.select(F.col("node").alias("src"), col).join(trans, "src")
+                   .select(F.col("dst").alias("node"), F.lit(None).cast("double").alias("x"),
+                           F.lit(None).cast("double").alias("r"), F.lit(None).cast("double").alias("d"),
+                           (F.col("p") * F.col(col)).alias("_pt")))
+        own = state.select("node", "x", "r", "d", zero.alias("_pt"))
+        return own.unionByName(contrib).groupBy("node").agg(
+            F.max("x").alias("x"), F.max("r").alias("r"), F.max("d").alias("d"),
+            F.sum("_pt").alias("_pt"))
+
+    def keep(df: DataFrame) -> DataFrame:
+        # An eager reliable checkpoint computes the step once, writes it to
+        # shared storage and cuts the plan (the state is referenced twice per
+        # step, so an uncut plan would double in size every step).
+        return df.checkpoint()
 
     theta, delta = 1.0, damping
     sigma = theta / delta
     rho = 1.0 / sigma
-    # x0 = b (the teleport term); r0 = b - A x0; d0 = r0 / theta
-    state = nodes.select("node", F.lit(b).alias("x"))
-    state = apply_op(state, "x").select("node", "x", (F.lit(b) - F.col("_a")).alias("r"))
-    state = state.withColumn("d", F.col("r") / theta).checkpoint()
+    # x0 = b; r0 = b - A x0 = b - x0 + d P^T x0; d0 = r0 / theta
+    start = nodes.select("node", F.lit(b).alias("x"), zero.alias("r"), F.lit(b).alias("d"))
+    state = spread(start, "x").select(
+        "node", "x", (F.lit(b) - F.col("x") + damping * F.col("_pt")).alias("r")) \
+        .withColumn("d", F.col("r") / theta)
+    state = keep(state)
     for step in range(1, max_iter + 1):
         rho_next = 1.0 / (2.0 * sigma - rho)
-        ad = apply_op(state, "d")
-        state = ad.select(
+        moved = spread(state, "d").select(
             "node",
             (F.col("x") + F.col("d")).alias("x"),
-            (F.col("r") - F.col("_a")).alias("r"),
-            F.col("d").alias("_d_old"),
-        ).select(
+            (F.col("r") - (F.col("d") - damping * F.col("_pt"))).alias("r"),
+            F.col("d").alias("_d_old"))
+        nxt = keep(moved.select(
             "node", "x", "r",
-            (rho_next * rho * F.col("_d_old") + (2.0 * rho_next / delta) * F.col("r")).alias("d"),
-        ).checkpoint()
+            (rho_next * rho * F.col("_d_old") + (2.0 * rho_next / delta) * F.col("r")).alias("d")))
+        state = nxt
         rho = rho_next
         if step % check_every == 0:
             resid = state.agg(F.sum(F.abs("r"))).first()[0] or 0.0

@@ -16,6 +16,7 @@ from linkscope.operators.graph import (connected_components, drop_hubs, invert_l
 from linkscope.operators.relational import count_by, rank_within
 from linkscope.plans import inputs
 from linkscope.plans.inputs import HUB_LIMIT, cases, period_edges, seeds, uin_pairs
+from linkscope.session import ensure_checkpoint_dir
 from linkscope.sources.tables import read_table
 
 HISTORY_PERIODS = (1, 2)
@@ -27,46 +28,53 @@ def request_parse(spark: SparkSession, folder: str) -> DataFrame:
     return inputs.requests(spark, folder)
 
 
-def _graph(spark: SparkSession, folder: str, periods) -> DataFrame:
-    e = period_edges(spark, folder).filter(F.col("period").isin(list(periods)))
-    return merge_edges(e)
+class SeedGraph:
+    """The inputs the seeded jobs share, computed once per run.
 
+    The per-period edges, the history graph and the seeds are each read by
+    several steps, so they are checkpointed (written once to the shared
+    checkpoint folder) instead of being recomputed from the raw tables.
+    """
 
-def history_lists(spark: SparkSession, folder: str) -> DataFrame:
-    """Ranked lists of the history periods (hub limit applied)."""
-    return ranked_lists(_graph(spark, folder, HISTORY_PERIODS), HUB_LIMIT)
+    def __init__(self, spark: SparkSession, folder: str):
+        ensure_checkpoint_dir(spark)
+        self.spark, self.folder = spark, folder
+        self.edges = period_edges(spark, folder).checkpoint()
+        self.seeds = seeds(spark, folder).checkpoint()
+        self.history = self.graph(HISTORY_PERIODS).checkpoint()
 
+    def graph(self, periods) -> DataFrame:
+        return merge_edges(self.edges.filter(F.col("period").isin(list(periods))))
 
-def _seed_contact_degrees(spark: SparkSession, folder: str) -> DataFrame:
-    merged = _graph(spark, folder, HISTORY_PERIODS)
-    lists = drop_hubs(merged, HUB_LIMIT)
-    degrees = list_degrees(merged, HUB_LIMIT)
-    return neighbour_degrees(seed_neighbours(lists, seeds(spark, folder)), degrees)
+    def history_lists(self) -> DataFrame:
+        return ranked_lists(self.history, HUB_LIMIT)
 
+    def contact_degrees(self) -> DataFrame:
+        lists = drop_hubs(self.history, HUB_LIMIT)
+        return neighbour_degrees(seed_neighbours(lists, self.seeds), list_degrees(self.history, HUB_LIMIT))
 
-def seed_contact_degrees(spark: SparkSession, folder: str) -> DataFrame:
-    """Every seed's history contacts with their own list length."""
-    return _seed_contact_degrees(spark, folder)
+    def two_hop(self) -> DataFrame:
+        lists = self.history_lists()
+        return two_hop_paths(seed_neighbours(lists, self.seeds), invert_lists(lists, HUB_LIMIT))
 
 
-def _two_hop(spark: SparkSession, folder: str) -> DataFrame:
-    lists = history_lists(spark, folder)
-    contacts = seed_neighbours(lists, seeds(spark, folder))
-    return two_hop_paths(contacts, invert_lists(lists, HUB_LIMIT))
+def seed_contact_degrees(spark: SparkSession, folder: str) -> DataFrame:
+    """Every seed's history contacts with their own list length."""
+    return SeedGraph(spark, folder).contact_degrees()
 
 
 def seed_two_hop_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Paths seed -> via -> candidate through the history lists."""
-    return _two_hop(spark, folder)
+    return SeedGraph(spark, folder).two_hop()
 
 
 def _similar(spark: SparkSession, folder: str, top: int) -> DataFrame:
-    candidates = (_two_hop(spark, folder).filter(F.col("candidate") != F.col("seed"))
+    g = SeedGraph(spark, folder)
+    candidates = (g.two_hop().filter(F.col("candidate") != F.col("seed"))
                   .select("seed", "candidate").distinct())
-    recent = ranked_lists(_graph(spark, folder, RECENT_PERIODS), HUB_LIMIT)
+    recent = ranked_lists(g.graph(RECENT_PERIODS), HUB_LIMIT)
     weights = read_table(spark, folder, "score_weights", ["degree", "w"])
-    scores = shared_neighbour_scores(_seed_contact_degrees(spark, folder), candidates,
-                                     recent, weights)
+    scores = shared_neighbour_scores(g.contact_degrees(), candidates, recent, weights)
     per_case = cases(spark, folder).join(scores.withColumnRenamed("seed", "phone"), "phone")
     ranked = rank_within(per_case, "case_id", [F.col("score").desc(), F.col("candidate").asc()],
                          "rank", limit=top)
