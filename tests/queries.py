@@ -1,77 +1,5 @@
 """Query name -> job function, for tests that run jobs by name."""
 
-from linkscope.plans import accounts, cases, contacts, dictionaries, seeds, sketches, traffic
-from linkscope.streaming import jobs
+from linkscope.jobs_index import JOBS
 
-JOBS = {
-    "account_line_counts": accounts.account_line_counts,
-    "account_line_parse": accounts.account_line_parse,
-    "account_log_stream_parse": jobs.account_log_stream_parse,
-    "account_uin_pairs": accounts.account_uin_pairs,
-    "accumulate_contact_edges": contacts.accumulate_contact_edges,
-    "call_contact_edges": contacts.call_contact_edges,
-    "call_record_validation": contacts.call_record_validation,
-    "case_first_five_phones": cases.case_first_five_phones,
-    "case_match_summary": cases.case_match_summary,
-    "case_phone_matches": cases.case_phone_matches,
-    "case_result_lines": cases.case_result_lines,
-    "contact_degrees": contacts.contact_degrees,
-    "crm_phone_current_owner": cases.crm_phone_current_owner,
-    "daily_host_hits": traffic.daily_host_hits,
-    "digest_lookup_all": dictionaries.digest_lookup_all,
-    "digest_lookup_hits": dictionaries.digest_lookup_hits,
-    "digest_probe_split": dictionaries.digest_probe_split,
-    "host_hit_counts": traffic.host_hit_counts,
-    "hourly_host_traffic": traffic.hourly_host_traffic,
-    "hub_numbers": contacts.hub_numbers,
-    "id_check_digit_audit": dictionaries.id_check_digit_audit,
-    "id_keyed_table_add_region": dictionaries.id_keyed_table_add_region,
-    "id_keyed_table_load": dictionaries.id_keyed_table_load,
-    "id_number_md5_dictionary": dictionaries.id_number_md5_dictionary,
-    "identifier_linked_subscribers": seeds.identifier_linked_subscribers,
-    "inverted_contact_lists": contacts.inverted_contact_lists,
-    "key_range_skew_report": dictionaries.key_range_skew_report,
-    "keyed_scan_by_keys": dictionaries.keyed_scan_by_keys,
-    "late_call_audit": contacts.late_call_audit,
-    "merge_contact_edges": contacts.merge_contact_edges,
-    "new_contacts_recent": contacts.new_contacts_recent,
-    "phone_md5_dictionary": dictionaries.phone_md5_dictionary,
-    "ranked_contact_lists": contacts.ranked_contact_lists,
-    "request_parse": seeds.request_parse,
-    "salted_row_keys": dictionaries.salted_row_keys,
-    "seed_contact_degrees": seeds.seed_contact_degrees,
-    "seed_contact_history": contacts.seed_contact_history,
-    "seed_contact_lookup": contacts.seed_contact_lookup,
-    "seed_identifier_lookup": seeds.seed_identifier_lookup,
-    "seed_k_hop_reach": seeds.seed_k_hop_reach,
-    "seed_two_hop_paths": seeds.seed_two_hop_paths,
-    "shared_device_subscribers": traffic.shared_device_subscribers,
-    "similar_subscribers_top3": seeds.similar_subscribers_top3,
-    "snapshot_edge_totals": contacts.snapshot_edge_totals,
-    "streaming_case_matches": jobs.streaming_case_matches,
-    "streaming_contact_edges": jobs.streaming_contact_edges,
-    "streaming_host_counts": jobs.streaming_host_counts,
-    "subscriber_activity_profile": traffic.subscriber_activity_profile,
-    "subscriber_device_pairs": traffic.subscriber_device_pairs,
-    "subscriber_mac_pairs": traffic.subscriber_mac_pairs,
-    "subscriber_uin_pairs": traffic.subscriber_uin_pairs,
-    "top_contacts_per_subscriber": contacts.top_contacts_per_subscriber,
-    "top_hosts": traffic.top_hosts,
-    "uin_owner_lists": seeds.uin_owner_lists,
-    # jobs checked by other means than reference SQL
-    "contact_rank_scores": seeds.contact_rank_scores,
-    "identity_clusters": seeds.identity_clusters,
-    "approx_distinct_contacts": sketches.approx_distinct_contacts,
-    "approx_degree_quantiles": sketches.approx_degree_quantiles,
-    "approx_top_hosts": sketches.approx_top_hosts,
-    "approx_distinct_subscribers_per_host": sketches.approx_distinct_subscribers_per_host,
-    "id_number_sm3_dictionary": dictionaries.id_number_sm3_dictionary,
-    "phone_key_split_points": dictionaries.phone_key_split_points,
-    "traffic_quarantine": traffic.traffic_quarantine,
-    "hosts_by_mac_evidence": traffic.hosts_by_mac_evidence,
-    "watchlist_mac_sightings": traffic.watchlist_mac_sightings,
-    "hosts_by_phone_urls": traffic.hosts_by_phone_urls,
-    "streaming_mac_sightings": jobs.streaming_mac_sightings,
-    "streaming_phone_url_alerts": jobs.streaming_phone_url_alerts,
-    "windowed_host_counts_stream": jobs.windowed_host_counts_stream,
-}
+__all__ = ["JOBS"]
