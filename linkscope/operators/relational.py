@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _cols(cols) -> list:
@@ -126,3 +127,55 @@ def split_hits(probes: DataFrame, table: DataFrame, probe_key: str = "digest",
         F.col("_k").isNotNull().alias("hit"),
         F.coalesce(F.col("_v"), F.col(probe_id).cast("string")).alias("value"),
     )
+
+
+def rank_unbounded(df: DataFrame, key: str, order: list[tuple[str, bool]], name: str = "rank",
+                   partitions: int | None = None) -> DataFrame:
+    """Exact 1-based ``row_number`` within ``key`` for groups of any size.
+
+    ``order`` is a list of (column, descending) pairs ending in a unique
+    tie-break; ``key`` must not be NULL.  A window would send a whole group to one task; here the rows
+    are range-partitioned on (key, order), so a hot key is split over several
+    tasks, and numbered within each task by an Arrow-batched pandas pass.  A
+    key continuing from earlier partitions gets an offset: only the first key
+    of a partition can continue, so the offset table has at most one row per
+    partition and is broadcast.  The numbered rows are checkpointed because
+    they are read twice.
+    """
+    from linkscope.session import ensure_checkpoint_dir
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    sort_cols = [F.col(key)] + [F.col(c).desc() if desc else F.col(c).asc() for c, desc in order]
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols) \
+        .withColumn("_pid", F.spark_partition_id())
+    schema = T.StructType(list(spread.schema.fields) + [T.StructField("_local", T.LongType())])
+
+    def number(batches):
+        # Rows arrive sorted; number each run of equal keys, carrying the count
+        # of the last run into the next Arrow batch of the same partition.
+        last_key, carry = None, 0
+        for pdf in batches:
+            if pdf.empty:
+                yield pdf.assign(_local=pdf.index.astype("int64"))
+                continue
+            keys = pdf[key]
+            runs = (keys != keys.shift()).cumsum()
+            local = keys.groupby(runs).cumcount() + 1
+            if carry and keys.iloc[0] == last_key:
+                local = local + (runs == 1) * carry
+            pdf["_local"] = local.astype("int64")
+            last_key, carry = keys.iloc[-1], int(pdf["_local"].iloc[-1])
+            yield pdf
+
+    numbered = spread.mapInPandas(number, schema).checkpoint()
+    # Per partition: its first key and how many rows of each boundary key it holds.
+    per_part = numbered.groupBy("_pid", key).agg(F.max("_local").alias("_cnt"))
+    spans = per_part.join(per_part.groupBy(key).agg(F.count(F.lit(1)).alias("_parts"))
+                          .filter(F.col("_parts") > 1).select(key), key)
+    w = Window.partitionBy(key).orderBy("_pid")
+    offsets = spans.select("_pid", key, (F.sum("_cnt").over(w) - F.col("_cnt")).alias("_offset")) \
+        .filter(F.col("_offset") > 0)
+    out = numbered.join(F.broadcast(offsets), ["_pid", key], "left")
+    return out.withColumn(name, (F.col("_local") + F.coalesce("_offset", F.lit(0))).cast("int")) \
+        .drop("_pid", "_local", "_offset")

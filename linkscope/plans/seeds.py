@@ -13,7 +13,7 @@ from linkscope.operators.graph import (connected_components, drop_hubs, invert_l
                                        neighbour_degrees, ranked_lists, seed_neighbours,
                                        shared_neighbour_scores, two_hop_paths,
                                        weighted_pagerank)
-from linkscope.operators.relational import count_by, rank_within
+from linkscope.operators.relational import count_by, rank_unbounded, rank_within
 from linkscope.plans import inputs
 from linkscope.plans.inputs import HUB_LIMIT, cases, period_edges, seeds, uin_pairs
 from linkscope.session import ensure_checkpoint_dir
@@ -108,7 +108,9 @@ def identifier_linked_subscribers(spark: SparkSession, folder: str) -> DataFrame
 def uin_owner_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Per messaging id, its subscribers ranked by use."""
     pairs = count_by(uin_pairs(spark, folder), ["subscriber", "uin"])
-    ranked = rank_within(pairs, "uin", [F.col("n").desc(), F.col("subscriber").asc()])
+    # No hub limit applies, so an id shared by very many subscribers must not
+    # be ranked in one task.
+    ranked = rank_unbounded(pairs, "uin", [("n", True), ("subscriber", False)])
     return ranked.select("uin", "rank", "subscriber", "n")
 
 

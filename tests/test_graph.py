@@ -186,3 +186,18 @@ def test_connected_components_matches_union_find(spark):
             parent[max(ra, rb)] = min(ra, rb)
     want = {x: find(x) for p in pairs for x in p}
     assert got == want
+
+
+def test_rank_unbounded_matches_row_number(spark):
+    from pyspark.sql import Window
+    from linkscope.operators.relational import rank_unbounded
+    rnd = random.Random(2)
+    # one hot key holding most rows, plus many small keys
+    rows = [("hot", rnd.randrange(50), f"s{i:05d}") for i in range(3000)]
+    rows += [(f"k{rnd.randrange(200)}", rnd.randrange(5), f"t{i:05d}") for i in range(1000)]
+    df = spark.createDataFrame(rows, "uin string, n long, subscriber string")
+    got = {(r.uin, r.subscriber): r.rank for r in
+           rank_unbounded(df, "uin", [("n", True), ("subscriber", False)], partitions=7).collect()}
+    w = Window.partitionBy("uin").orderBy(F.col("n").desc(), F.col("subscriber"))
+    want = {(r.uin, r.subscriber): r.rank for r in df.withColumn("rank", F.row_number().over(w)).collect()}
+    assert got == want
