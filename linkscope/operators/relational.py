@@ -19,9 +19,18 @@ def _cols(cols) -> list:
 
 
 def one_per_record(df: DataFrame, keys: Sequence[str] | str) -> DataFrame:
-    """Keep one row per record id.  Re-delivered rows are whole copies, so any
-    copy will do; the shuffle is on the id, which spreads evenly."""
-    return df.dropDuplicates(_cols(keys))
+    """Keep one row per record id.
+
+    Re-delivered rows are whole copies, so de-duplicating the projected rows
+    (which include the id) keeps exactly one row per record.  ``distinct``
+    plans as a hash aggregate with map-side combining, where
+    ``dropDuplicates(id)`` would need a sort-based ``first()`` aggregate over
+    the string columns.  The shuffle key includes the id, so it spreads evenly.
+    """
+    missing = [k for k in _cols(keys) if k not in df.columns]
+    if missing:
+        raise ValueError(f"record id columns missing from projection: {missing}")
+    return df.distinct()
 
 
 def latest_per_key(df: DataFrame, keys, order, columns=None) -> DataFrame:

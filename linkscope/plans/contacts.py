@@ -12,7 +12,7 @@ from linkscope.operators.graph import (hubs, invert_lists, list_degrees, merge_e
 from linkscope.operators.relational import one_per_record, rank_within
 from linkscope.plans.inputs import HUB_LIMIT, period_edges, seeds
 from linkscope.sources.packed import split_key_line, unpack_lists
-from linkscope.session import scratch_path
+from linkscope.session import ensure_checkpoint_dir, scratch_path
 from linkscope.sources.tables import read_table
 from linkscope.sources.versioned import VersionedTable
 
@@ -22,12 +22,21 @@ def call_contact_edges(spark: SparkSession, folder: str) -> DataFrame:
     return period_edges(spark, folder).select("period", "src", "dst", "weight", "periods")
 
 
-def merged_edges(spark: SparkSession, folder: str, periods=None) -> DataFrame:
-    """Edges merged over all periods, or over the listed ``periods`` only."""
+def merged_edges(spark: SparkSession, folder: str, periods=None, stage: bool = False) -> DataFrame:
+    """Edges merged over all periods, or over the listed ``periods`` only.
+
+    With ``stage`` the result is checkpointed, for callers that read it more
+    than once (hub detection and ranking), so the raw records are not
+    re-processed for the second read.
+    """
     e = period_edges(spark, folder)
     if periods is not None:
         e = e.filter(F.col("period").isin(list(periods)))
-    return merge_edges(e)
+    merged = merge_edges(e)
+    if stage:
+        ensure_checkpoint_dir(spark)
+        merged = merged.checkpoint()
+    return merged
 
 
 def merge_contact_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +46,7 @@ def merge_contact_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 def ranked_contact_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Each subscriber's contacts ranked by total calls; hubs dropped."""
-    return ranked_lists(merged_edges(spark, folder), HUB_LIMIT)
+    return ranked_lists(merged_edges(spark, folder, stage=True), HUB_LIMIT)
 
 
 def contact_degrees(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,8 +87,8 @@ def hub_numbers(spark: SparkSession, folder: str) -> DataFrame:
 def inverted_contact_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Per number, the subscribers whose lists hold it, ranked again; numbers
     listed by more than the limit are dropped."""
-    return invert_lists(ranked_contact_lists(spark, folder), HUB_LIMIT) \
-        .select("key", "rank", "item", "weight")
+    lists = ranked_contact_lists(spark, folder).checkpoint()
+    return invert_lists(lists, HUB_LIMIT).select("key", "rank", "item", "weight")
 
 
 def late_call_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from linkscope.functions import (contains_any, embeds_mobile, has_mac, last_mac,
 from linkscope.operators.relational import count_by, top_overall, with_group_count
 from linkscope.plans import inputs
 from linkscope.plans.inputs import CHAT_MEDIA_HOSTS, kept_calls, traffic, uin_pairs
+from linkscope.session import ensure_checkpoint_dir
 from linkscope.sources.tables import read_table
 
 
@@ -57,7 +58,9 @@ def hosts_by_mac_evidence(spark: SparkSession, folder: str) -> DataFrame:
                       | F.coalesce(has_mac("cookie"), F.lit(False)))
     evidence = F.concat_ws("|", F.coalesce("u", F.lit("")), F.coalesce("r", F.lit("")),
                            F.coalesce("cookie", F.lit("")))
-    rows = kept.select("log_id", "host", evidence.alias("evidence"))
+    # Staged: the rows are read twice (counted per host, then joined back).
+    ensure_checkpoint_dir(spark)
+    rows = kept.select("log_id", "host", evidence.alias("evidence")).checkpoint()
     return (with_group_count(rows, "host", "n")
             .select("log_id", "host", "n", "evidence")
             .orderBy(F.col("n").desc(), F.col("host").asc(), F.col("log_id").asc()))
@@ -77,7 +80,8 @@ def hosts_by_phone_urls(spark: SparkSession, folder: str) -> DataFrame:
     """URLs embedding an 11-digit mobile number, with their host and per-host
     counts, largest hosts first."""
     t = traffic(spark, folder, ["url"])
-    rows = t.filter(embeds_mobile("url")).select("log_id", uri_host("url").alias("host"), "url")
+    ensure_checkpoint_dir(spark)
+    rows = t.filter(embeds_mobile("url")).select("log_id", uri_host("url").alias("host"), "url").checkpoint()
     return (with_group_count(rows, "host", "n")
             .select("log_id", "host", "n", "url")
             .orderBy(F.col("n").desc(), F.col("host").asc(), F.col("log_id").asc()))
