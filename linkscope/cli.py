@@ -1,6 +1,8 @@
 """Command-line entry points.
 
     python -m linkscope.cli call-edges --input DIR [DIR ...] --output DIR --settings FILE
+    python -m linkscope.cli merge-edges --input DIR [DIR ...] --output DIR
+    python -m linkscope.cli case-matches --requests FILE --register DIR --output DIR --settings FILE
     python -m linkscope.cli export NAME --tables DIR --output DIR
     python -m linkscope.cli run NAME --tables DIR --output DIR
 
@@ -15,15 +17,16 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkscope.functions import has_allowed_prefix, normalise_phone
-from linkscope.operators.graph import contact_edges
+from linkscope.operators.graph import contact_edges, merge_edges
 from linkscope.plans.inputs import period_of
 from linkscope.session import build_session
 from linkscope.sources.sinks import write_delimited
-from linkscope.sources.text import Layout, read_delimited, read_lines
+from linkscope.sources.requests import parse_requests, skipped_requests
+from linkscope.sources.text import Layout, java_split, read_delimited, read_lines
 
 CALL_SETTINGS = ("callingIndex", "calledIndex", "timeIndex")
 
@@ -77,6 +80,63 @@ def call_edges_from_text(spark: SparkSession, inputs, output: str, settings_path
                     key=["src"], partition_by=["period"])
 
 
+def read_edge_files(spark: SparkSession, inputs) -> DataFrame:
+    """Edge lines ``src TAB dst TAB weight [TAB periods]``.  A missing periods
+    field is NULL; a line with a non-numeric count or a wrong field count is
+    dropped on its own (the rest of its pair's lines still merge)."""
+    lines = read_lines(spark, inputs)
+    parts = java_split(F.col("value"), "\t")
+    n = F.size(parts)
+    w, p = F.get(parts, 2), F.get(parts, 3)
+    ok = ((n == 3) | (n == 4)) & w.rlike("^[0-9]+$") & (p.isNull() | p.rlike("^[0-9]+$"))
+    return (lines.select(parts.alias("_f"), ok.alias("_ok")).filter("_ok")
+            .select(F.get("_f", 0).alias("src"), F.get("_f", 1).alias("dst"),
+                    F.get("_f", 2).try_cast("long").alias("weight"),
+                    F.get("_f", 3).try_cast("long").alias("periods"))
+            .filter(F.col("weight").isNotNull()))
+
+
+def merge_edge_files(spark: SparkSession, inputs, output: str, partitions: int = 8) -> None:
+    """Merge edge files of several runs into ``src TAB dst TAB weight TAB periods``."""
+    merged = merge_edges(read_edge_files(spark, inputs))
+    write_delimited(merged, output, columns=["src", "dst", "weight", "periods"],
+                    partitions=partitions, key=["src"])
+
+
+REGISTER_SETTINGS = ("phoneIndex", "removedIndex")
+
+
+def case_matches_from_text(spark: SparkSession, requests_path: str, register_paths, output: str,
+                           settings_path: str) -> int:
+    """Case/phone matches from JSON request lines and a delimited customer
+    register.  Settings: request field names (``caseField``, default guid;
+    ``idField``, default sfz), register positions (``phoneIndex``,
+    ``removedIndex``; the identity number is the last field) and
+    ``delimiter``.  Lines that are not usable requests are skipped and counted.
+    Returns the number of skipped request lines."""
+    settings = read_settings(settings_path)
+    missing = [k for k in REGISTER_SETTINGS if k not in settings]
+    if missing:
+        raise ValueError(f"missing settings: {', '.join(missing)}")
+    layout = Layout(settings.get("delimiter", "\\t").encode().decode("unicode_escape"),
+                    {"phone": int(settings["phoneIndex"]), "removed": int(settings["removedIndex"]),
+                     "id_number": -1})
+    layout.validate()
+    case_field, id_field = settings.get("caseField", "guid"), settings.get("idField", "sfz")
+    raw = read_lines(spark, requests_path).withColumnRenamed("value", "body") \
+        .withColumn("line_no", F.monotonically_increasing_id())
+    reqs = parse_requests(raw, "body", case_field, id_field, keep=("line_no",))
+    register = read_delimited(read_lines(spark, register_paths), layout)
+    ids = reqs.filter(F.col("id_number").isNotNull()).groupBy("id_number").agg(
+        F.max_by("case_id", "line_no").alias("case_id"))
+    matches = (register.filter(F.col("removed") == "0").join(ids, "id_number")
+               .select("case_id", "phone").distinct())
+    write_delimited(matches, output)
+    skipped = skipped_requests(raw, "body", case_field).count()
+    print(f"request lines skipped: {skipped}")
+    return skipped
+
+
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="linkscope")
     sub = parser.add_subparsers(dest="cmd", required=True)
@@ -84,6 +144,15 @@ def main(argv=None) -> int:
     ce.add_argument("--input", nargs="+", required=True)
     ce.add_argument("--output", required=True)
     ce.add_argument("--settings", required=True)
+    me = sub.add_parser("merge-edges")
+    me.add_argument("--input", nargs="+", required=True)
+    me.add_argument("--output", required=True)
+    me.add_argument("--partitions", type=int, default=8)
+    cm = sub.add_parser("case-matches")
+    cm.add_argument("--requests", required=True)
+    cm.add_argument("--register", nargs="+", required=True)
+    cm.add_argument("--output", required=True)
+    cm.add_argument("--settings", required=True)
     for name in ("export", "run"):
         p = sub.add_parser(name)
         p.add_argument("job")
@@ -93,6 +162,10 @@ def main(argv=None) -> int:
     spark = build_session()
     if args.cmd == "call-edges":
         call_edges_from_text(spark, args.input, args.output, args.settings)
+    elif args.cmd == "merge-edges":
+        merge_edge_files(spark, args.input, args.output, args.partitions)
+    elif args.cmd == "case-matches":
+        case_matches_from_text(spark, args.requests, args.register, args.output, args.settings)
     elif args.cmd == "export":
         from linkscope.exports import EXPORTS
         EXPORTS[args.job](spark, args.tables, args.output)

@@ -80,3 +80,27 @@ def test_first_five_lines_end_in_crlf(spark, sf0001):
     first_five_lines(spark, sf0001, out)
     raw = b"".join(open(os.path.join(out, f), "rb").read() for f in os.listdir(out) if f.startswith("part-"))
     assert raw.endswith(b"\r\n") and b"10" in raw.split(b"\t")[0]
+
+
+def test_merge_edge_files(spark):
+    from linkscope.cli import merge_edge_files
+    base = tempfile.mkdtemp(prefix="edges-")
+    _write(f"{base}/r1/part-0", "a\tb\t3\t1\na\tc\tx\t1\n")
+    _write(f"{base}/r2/part-0", "a\tb\t2\na\tc\t4\t1\nbad line\n")
+    merge_edge_files(spark, [f"{base}/r1", f"{base}/r2"], f"{base}/out", 2)
+    got = sorted(r.value for r in spark.read.text(f"{base}/out").collect())
+    assert got == ["a\tb\t5\t1", "a\tc\t4\t1"]
+
+
+def test_case_matches_from_text(spark):
+    from linkscope.cli import case_matches_from_text
+    base = tempfile.mkdtemp(prefix="cases-")
+    # Made-up requests and register lines for the test.
+    _write(f"{base}/req.json", '{"guid": "g1", "sfz": "ID1"}\n{"guid": 5}\nnot json\n{"guid": "g2", "sfz": "ID2"}\n')
+    _write(f"{base}/crm/part", "13300000001\t0\tID1\n13300000002\t1\tID1\n13300000003\t0\tID2\t\n")
+    _write(f"{base}/settings", "phoneIndex=0\nremovedIndex=1\n")
+    skipped = case_matches_from_text(spark, f"{base}/req.json", [f"{base}/crm"], f"{base}/out",
+                                     f"{base}/settings")
+    assert skipped == 2
+    got = sorted(r.value for r in spark.read.text(f"{base}/out").collect())
+    assert got == ["g1\t13300000001", "g2\t13300000003"]
