@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import sys
 
 import pandas as pd
 from pyspark.sql import Column
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,3 +82,8 @@ def check_char(col: Column | str) -> Column:
     chars = F.array(*[F.lit(ch) for ch in CHECK_CHARS])
     return F.when(first17.rlike("^[0-9]{17}$"), F.element_at(chars, total % 11 + 1)) \
         .otherwise(F.lit(" "))
+
+
+# The SM3 function runs in Python workers; ship its code with the task so
+# workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -22,7 +22,9 @@ from __future__ import annotations
 import fnmatch
 import json
 import os
+import sys
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
@@ -232,3 +234,8 @@ def observed_counts(lines: DataFrame, name: str = "ingest") -> DataFrame:
     valid = F.is_valid_utf8(F.col("raw").cast("string"))
     return lines.observe(name, F.count(F.lit(1)).alias("received"),
                          F.count_if(valid).alias("accepted"))
+
+
+# The reader runs in Python workers; ship its code with the query so workers
+# need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
