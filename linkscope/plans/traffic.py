@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from linkscope.functions import (contains_any, embeds_mobile, has_mac, last_mac, normalise_mac,
                                  normalise_phone, uin_param, uri_host, url_decode_strict)
 from linkscope.operators.relational import count_by, top_overall, with_group_count
-from linkscope.plans import inputs
 from linkscope.plans.inputs import CHAT_MEDIA_HOSTS, kept_calls, traffic, uin_pairs
 from linkscope.session import ensure_checkpoint_dir
 from linkscope.sources.tables import read_table

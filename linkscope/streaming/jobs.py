@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from linkscope.functions import (embeds_mobile, has_allowed_prefix, last_mac,
                                  normalise_phone, uri_host, url_decode_strict)
-from linkscope.operators.graph import contact_edges
 from linkscope.plans.cases import request_ids
 from linkscope.session import scratch_path
 from linkscope.sources.account_log import malformed_account_lines, parse_account_lines

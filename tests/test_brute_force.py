@@ -7,7 +7,6 @@ import re
 
 import duckdb
 import numpy as np
-import pytest
 
 from tests.queries import JOBS
 

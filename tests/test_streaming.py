@@ -3,7 +3,6 @@
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from linkscope.streaming.jobs import contact_edge_totals, host_totals
 from linkscope.streaming.runner import read_changelog, run_append, run_changelog, table_stream

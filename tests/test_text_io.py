@@ -4,7 +4,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from linkscope.cli import call_edges_from_text
 from linkscope.exports import first_five_lines
