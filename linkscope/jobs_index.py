@@ -5,6 +5,7 @@ from linkscope.streaming import jobs
 
 JOBS = {
     "account_line_counts": accounts.account_line_counts,
+    "account_top_hosts": accounts.account_top_hosts,
     "account_line_parse": accounts.account_line_parse,
     "account_log_stream_parse": jobs.account_log_stream_parse,
     "account_uin_pairs": accounts.account_uin_pairs,
@@ -48,6 +49,7 @@ JOBS = {
     "shared_device_subscribers": traffic.shared_device_subscribers,
     "similar_subscribers_top3": seeds.similar_subscribers_top3,
     "snapshot_edge_totals": contacts.snapshot_edge_totals,
+    "snapshot_new_contacts": contacts.snapshot_new_contacts,
     "streaming_case_matches": jobs.streaming_case_matches,
     "streaming_contact_edges": jobs.streaming_contact_edges,
     "streaming_host_counts": jobs.streaming_host_counts,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkscope.functions import contains_any, slash_host, uin_param
-from linkscope.operators.relational import count_by, one_per_record
+from linkscope.operators.relational import count_by, one_per_record, top_overall
 from linkscope.plans.inputs import CHAT_MEDIA_HOSTS
 from linkscope.sources.account_log import malformed_account_lines, parse_account_lines
 from linkscope.sources.tables import read_table
@@ -49,3 +49,13 @@ def account_line_counts(spark: SparkSession, folder: str,
     lines = account_lines(spark, folder).filter(F.octet_length("line") + 1 < max_record_bytes)
     recs = parse_account_lines(lines)
     return count_by(recs, "account")
+
+
+def account_top_hosts(spark: SparkSession, folder: str, n: int = 100_000) -> DataFrame:
+    """The ``n`` busiest hosts of the account-keyed log: host = third
+    '/'-separated piece of the decoded URL (port kept), counted over good lines,
+    ranked by count then host."""
+    recs = account_line_parse(spark, folder).select(slash_host("url").alias("host")) \
+        .filter(F.col("host").isNotNull())
+    ranked = top_overall(count_by(recs, "host"), [F.col("n").desc(), F.col("host").asc()], n)
+    return ranked.select("rank", "host", "n")

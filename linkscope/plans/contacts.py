@@ -216,3 +216,20 @@ def accumulate_contact_edges(spark: SparkSession, folder: str) -> DataFrame:
     if result is None:
         return merge_edges(edges).withColumn("last_period", F.lit(None).cast("int"))
     return result.select("src", "dst", "weight", "periods", "last_period")
+
+
+def snapshot_new_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs listed in the latest snapshot and in no earlier one, with their
+    weight there (a pair repeated within the snapshot keeps its largest weight).
+
+    One aggregation per pair gathers the latest weight and an "earlier" flag;
+    the latest snapshot number is a scalar subquery, not a join.
+    """
+    raw = read_table(spark, folder, "contact_snapshots", ["snapshot", "line"])
+    entries = unpack_lists(raw, "line", keep=("snapshot",))
+    latest = raw.select(F.max("snapshot")).scalar()
+    per_pair = entries.groupBy("key", "item").agg(
+        F.max(F.when(F.col("snapshot") == latest, F.col("weight"))).alias("weight"),
+        F.max(F.col("snapshot") < latest).alias("_earlier"))
+    return (per_pair.filter(F.col("weight").isNotNull() & ~F.col("_earlier"))
+            .select("key", "item", F.col("weight").cast("long").alias("weight")))

@@ -377,6 +377,23 @@ ACCOUNT_LINE_COUNTS = _with(ACCOUNT_CTES) + """
 SELECT account, count(*)::BIGINT AS n FROM parsed WHERE octet_length(encode(line)) + 1 < 2147483647 GROUP BY account"""
 
 
+ACCOUNT_TOP_HOSTS = _with(ACCOUNT_CTES, """
+hosts AS (SELECT string_split(url, '/')[3] AS host, count(*)::BIGINT AS n FROM parsed
+          WHERE url IS NOT NULL AND len(string_split(url, '/')) >= 3 GROUP BY 1)""") + """
+SELECT rank, host, n FROM (SELECT row_number() OVER (ORDER BY n DESC, host)::INTEGER AS rank, host, n FROM hosts)
+WHERE rank <= 100000"""
+
+SNAPSHOT_NEW_CONTACTS = _with(SNAPSHOT_CTES, """
+pieces AS (SELECT snapshot, key, unnest(string_split(value, '|')) AS piece FROM sl),
+ent AS (SELECT snapshot, key, split_part(piece, ':', 1) AS item, substr(piece, strpos(piece, ':') + 1) AS w
+        FROM pieces WHERE piece <> '' AND strpos(piece, ':') > 0),
+ok AS (SELECT snapshot, key, item, max(CAST(w AS BIGINT)) AS weight FROM ent
+       WHERE regexp_full_match(w, '[0-9]+') GROUP BY snapshot, key, item),
+latest AS (SELECT max(snapshot) AS s FROM contact_snapshots)""") + """
+SELECT key, item, weight FROM ok WHERE snapshot = (SELECT s FROM latest)
+  AND NOT EXISTS (SELECT 1 FROM ok o WHERE o.key = ok.key AND o.item = ok.item AND o.snapshot < (SELECT s FROM latest))"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every job the SQL can state exactly."""
     return {name.lower(): sql for name, sql in globals().items()
