@@ -205,7 +205,8 @@ def k_hop_reach(edges: DataFrame, seeds: DataFrame, k: int = 3) -> DataFrame:
 # ------------------------------------------------------------ iterative graphs
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 2e-8,
-                      max_iter: int = 300, check_every: int = 3) -> DataFrame:
+                      max_iter: int = 300, check_every: int = 3,
+                      checkpoint_every: int = 1) -> DataFrame:
     """Call-weighted PageRank: s = (1-d)/N + d * P^T s, P(u,v) = w(u,v)/W(u).
 
     Solves the linear system (I - d P^T) s = (1-d)/N with Chebyshev iteration.
@@ -214,9 +215,9 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 2e-8
     0.56 per step for d = 0.85, against 0.85 for power iteration: roughly a
     third of the steps.  Each step is one join of the search direction with
     the transition rows and a single aggregation by node that also carries the
-    node's state (Pregel-style), so one shuffle per step.  Every step is
-    checkpointed to shared storage, which cuts lineage and survives executor
-    loss.
+    node's state (Pregel-style), so one shuffle per step.  The state is
+    checkpointed to shared storage every ``checkpoint_every`` steps, which cuts
+    lineage and bounds recomputation after an executor loss.
 
     Stops when N * sum|residual| < ``tol``; since ||(I - d P^T)^-1||_1 <= 1/(1-d)
     and every score is at least (1-d)/N, each score is then within
@@ -247,11 +248,12 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 2e-8
             F.max("x").alias("x"), F.max("r").alias("r"), F.max("d").alias("d"),
             F.sum("_pt").alias("_pt"))
 
-    def keep(df: DataFrame) -> DataFrame:
-        # An eager reliable checkpoint computes the step once, writes it to
-        # shared storage and cuts the plan (the state is referenced twice per
-        # step, so an uncut plan would double in size every step).
-        return df.checkpoint()
+    def keep(df: DataFrame, step: int) -> DataFrame:
+        # An eager reliable checkpoint writes the state to shared storage and
+        # cuts the plan.  The state is referenced twice per step, so without a
+        # checkpoint the plan doubles and earlier steps are recomputed
+        # (measured slower than writing every step).
+        return df.checkpoint() if step % checkpoint_every == 0 else df
 
     theta, delta = 1.0, damping
     sigma = theta / delta
@@ -261,7 +263,7 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 2e-8
     state = spread(start, "x").select(
         "node", "x", (F.lit(b) - F.col("x") + damping * F.col("_pt")).alias("r")) \
         .withColumn("d", F.col("r") / theta)
-    state = keep(state)
+    state = keep(state, 0)
     for step in range(1, max_iter + 1):
         rho_next = 1.0 / (2.0 * sigma - rho)
         moved = spread(state, "d").select(
@@ -271,10 +273,10 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 2e-8
             F.col("d").alias("_d_old"))
         nxt = keep(moved.select(
             "node", "x", "r",
-            (rho_next * rho * F.col("_d_old") + (2.0 * rho_next / delta) * F.col("r")).alias("d")))
+            (rho_next * rho * F.col("_d_old") + (2.0 * rho_next / delta) * F.col("r")).alias("d")), step)
         state = nxt
         rho = rho_next
-        if step % check_every == 0:
+        if step % check_every == 0 and step % checkpoint_every == 0:
             resid = state.agg(F.sum(F.abs("r"))).first()[0] or 0.0
             if resid * n < tol:
                 break
