@@ -188,3 +188,13 @@ def rank_unbounded(df: DataFrame, key: str, order: list[tuple[str, bool]], name:
     out = numbered.join(F.broadcast(offsets), ["_pid", key], "left")
     return out.withColumn(name, (F.col("_local") + F.coalesce("_offset", F.lit(0))).cast("int")) \
         .drop("_pid", "_local", "_offset")
+
+
+def union_sources(*dfs: DataFrame, name: str = "source_rank") -> DataFrame:
+    """Bag union of same-shaped inputs, each row tagged with its input's
+    position, so "first seen" can follow the order the sources were given."""
+    out = None
+    for i, df in enumerate(dfs):
+        tagged = df.withColumn(name, F.lit(i))
+        out = tagged if out is None else out.unionByName(tagged)
+    return out

@@ -44,3 +44,13 @@ def skipped_requests(lines: DataFrame, body: str = "body", case_field: str = "gu
     doc = F.try_parse_json(F.col(body))
     ok = F.schema_of_variant(doc).startswith("OBJECT") & json_string_field(doc, case_field).isNotNull()
     return lines.filter(~F.coalesce(ok, F.lit(False)))
+
+
+def read_requests(spark, paths, case_field: str = "guid", id_field: str = "sfz",
+                  phone_field: str = "tel") -> DataFrame:
+    """Parse JSON request files (one object per line) with the given field
+    names.  Output: line_no (position-derived, unique), case_id, id_number,
+    phone; unusable lines are skipped."""
+    lines = spark.read.text(paths).withColumnRenamed("value", "body") \
+        .withColumn("line_no", F.monotonically_increasing_id())
+    return parse_requests(lines, "body", case_field, id_field, phone_field, keep=("line_no",))

@@ -236,6 +236,17 @@ def observed_counts(lines: DataFrame, name: str = "ingest") -> DataFrame:
                          F.count_if(valid).alias("accepted"))
 
 
+def ingest_metrics(query, name: str = "ingest") -> list[dict]:
+    """Per-batch counters of a running or finished query built on
+    ``observed_counts``: batch id, rows received and accepted."""
+    out = []
+    for progress in query.recentProgress:
+        metrics = (progress.get("observedMetrics") or {}).get(name)
+        if metrics is not None:
+            out.append({"batch": progress["batchId"], **metrics.asDict()})
+    return out
+
+
 # The reader runs in Python workers; ship its code with the query so workers
 # need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -111,3 +111,16 @@ def test_streamed_edges_equal_merged_edges(spark, sf0001):
     got = {(r.src, r.dst): r.weight for r in read_changelog(spark, f"{base}/out", ["src", "dst"]).collect()}
     from linkscope.plans.contacts import merge_contact_edges
     assert got == {(r.src, r.dst): r.weight for r in merge_contact_edges(spark, sf0001).collect()}
+
+
+def test_ingest_metrics_per_batch(spark):
+    from linkscope.streaming.tail import ingest_metrics, observed_counts
+    base = tempfile.mkdtemp(prefix="tail-")
+    _append(f"{base}/logs/a.log", b"ok\n\xff\n")
+    lines = observed_counts(tail_lines(spark, f"{base}/logs"))
+    query = (lines.writeStream.format("parquet").option("path", f"{base}/out")
+             .option("checkpointLocation", f"{base}/ckpt").trigger(processingTime="200 milliseconds").start())
+    query.processAllAvailable()
+    query.stop()
+    got = [m for m in ingest_metrics(query) if m["received"]]
+    assert got and got[0]["received"] == 2 and got[0]["accepted"] == 1
