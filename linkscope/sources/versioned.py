@@ -60,10 +60,14 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.version_path(version))
+        self.log_version(version, note)
+        return version
+
+    def log_version(self, version: int, note: str = "") -> None:
+        """Record a fully written version; readers see it from now on."""
         entry = self.spark.createDataFrame(
             [(version, note, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").json(f"{self.path}/_versions")
-        return version
 
     def notes(self) -> list[str]:
         return [r.note for r in self.log()]
