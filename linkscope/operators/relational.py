@@ -47,7 +47,7 @@ def latest_per_key(df: DataFrame, keys, order, columns=None) -> DataFrame:
 
 
 def count_by(df: DataFrame, keys, name: str = "n") -> DataFrame:
-    """Rows per key (A1/A2): a hash aggregate with map-side combine."""
+    """Rows per key: a hash aggregate with map-side combine."""
     return df.groupBy(*_cols(keys)).agg(F.count(F.lit(1)).alias(name))
 
 
