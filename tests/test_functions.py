@@ -1,4 +1,7 @@
-"""Known answers for the column helpers."""
+"""Known answers for the column helpers.
+
+All phone numbers, MACs, identity numbers and corrupted strings here are made
+up for the test."""
 
 import pytest
 from pyspark.sql import functions as F

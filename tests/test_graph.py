@@ -16,6 +16,7 @@ from linkscope.operators.graph import (connected_components, contact_edges, drop
 from linkscope.operators.relational import first_n_distinct, with_group_count
 from linkscope.plans.cases import result_lines
 
+# Made-up phone numbers for the test.
 NUM = {k: f"133000000{i:02d}" for i, k in enumerate("ABCDSTUV", start=1)}
 CALLS = ["SA"] * 3 + ["SB"] * 2 + ["SC", "SD", "TA", "TB", "TC", "UA", "UB", "UC", "UD", "VA", "VB"]
 

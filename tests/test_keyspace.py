@@ -1,4 +1,6 @@
-"""Keyspace generation, key layout, keyed tables and versioned upserts."""
+"""Keyspace generation, key layout, keyed tables and versioned upserts.
+
+Region codes, identity numbers and keys here are made up for the test."""
 
 import datetime as dt
 
