@@ -28,7 +28,7 @@ from linkscope.sources.sinks import write_delimited
 from linkscope.sources.requests import parse_requests, skipped_requests
 from linkscope.sources.text import Layout, java_split, read_delimited, read_lines
 
-CALL_SETTINGS = ("callingIndex", "calledIndex", "timeIndex")
+CALL_SETTINGS = ("idIndex", "callingIndex", "calledIndex", "timeIndex")
 
 
 def read_settings(path: str) -> dict[str, str]:
@@ -51,8 +51,8 @@ def call_layout(settings: dict[str, str]) -> tuple[Layout, str, int]:
     if missing:
         raise ValueError(f"missing settings: {', '.join(missing)}")
     try:
-        fields = {"calling": int(settings["callingIndex"]), "called": int(settings["calledIndex"]),
-                  "time": int(settings["timeIndex"])}
+        fields = {"cdr_id": int(settings["idIndex"]), "calling": int(settings["callingIndex"]),
+                  "called": int(settings["calledIndex"]), "time": int(settings["timeIndex"])}
         parts = int(settings.get("partitions", "8"))
     except ValueError as exc:
         raise ValueError(f"settings must be integers: {exc}") from exc
@@ -66,15 +66,17 @@ def call_layout(settings: dict[str, str]) -> tuple[Layout, str, int]:
 
 def call_edges_from_text(spark: SparkSession, inputs, output: str, settings_path: str) -> None:
     """Per-period edges from raw call logs, written as ``src TAB dst TAB weight
-    TAB 1`` lines under ``period=<p>``, replacing only the periods produced."""
+    TAB 1`` lines under ``period=<p>``, replacing only the periods produced.
+    A record delivered more than once (same record id) counts once."""
     layout, time_format, parts = call_layout(read_settings(settings_path))
     recs = read_delimited(read_lines(spark, inputs), layout, on_short="drop")
     recs.schema  # resolves the input paths: a missing input fails here, before any write
     a, b = normalise_phone("calling"), normalise_phone("called")
-    calls = (recs.select(a.alias("a"), b.alias("b"),
+    calls = (recs.select("cdr_id", a.alias("a"), b.alias("b"),
                          period_of(F.try_to_timestamp("time", F.lit(time_format))).alias("period"))
              .filter(F.col("a").isNotNull() & F.col("b").isNotNull() & F.col("period").isNotNull()
-                     & has_allowed_prefix("a") & has_allowed_prefix("b")))
+                     & has_allowed_prefix("a") & has_allowed_prefix("b"))
+             .dropDuplicates(["cdr_id"]))
     edges = contact_edges(calls)
     write_delimited(edges, output, columns=["src", "dst", "weight", "periods"], partitions=parts,
                     key=["src"], partition_by=["period"])

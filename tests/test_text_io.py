@@ -20,12 +20,14 @@ def _write(path, text):
 
 def test_call_edges_from_text(spark):
     base = tempfile.mkdtemp(prefix="calls-")
-    # Made-up switch records for the test: time, calling, called, extra.
-    _write(f"{base}/in/day1/a.log", "2026-03-02 10:00:00\t8613300000001\t13300000002\tx\n"
-                                    "2026-03-02 11:00:00\t13300000002\t13300000001\t\t\n"
-                                    "2026-03-25 09:00:00\t13300000001\t12000000001\tx\n"
+    # Made-up switch records for the test: time, calling, called, record id.
+    _write(f"{base}/in/day1/a.log", "2026-03-02 10:00:00\t8613300000001\t13300000002\tr1\n"
+                                    "2026-03-02 11:00:00\t13300000002\t13300000001\tr2\n"
+                                    "2026-03-25 09:00:00\t13300000001\t12000000001\tr3\n"
                                     "short\n")
-    _write(f"{base}/settings.properties", "# column positions\ncallingIndex=1\ncalledIndex=2\n"
+    # a re-delivered copy of r2 in another folder
+    _write(f"{base}/in/day2/b.log", "2026-03-02 11:00:00\t13300000002\t13300000001\tr2\n")
+    _write(f"{base}/settings.properties", "# column positions\nidIndex=3\ncallingIndex=1\ncalledIndex=2\n"
                                           "timeIndex=0\npartitions=2\n")
     call_edges_from_text(spark, [f"{base}/in"], f"{base}/out", f"{base}/settings.properties")
     lines = spark.read.text(f"{base}/out").collect()
@@ -35,7 +37,7 @@ def test_call_edges_from_text(spark):
 
 def test_bad_settings_fail_before_output(spark):
     base = tempfile.mkdtemp(prefix="calls-")
-    _write(f"{base}/settings.properties", "callingIndex=1\ncalledIndex=two\ntimeIndex=0\n")
+    _write(f"{base}/settings.properties", "idIndex=3\ncallingIndex=1\ncalledIndex=two\ntimeIndex=0\n")
     with pytest.raises(ValueError):
         call_edges_from_text(spark, [f"{base}/in"], f"{base}/out", f"{base}/settings.properties")
     assert not os.path.exists(f"{base}/out")
