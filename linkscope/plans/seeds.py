@@ -92,7 +92,9 @@ def seed_identifier_lookup(spark: SparkSession, folder: str) -> DataFrame:
     pairs = count_by(uin_pairs(spark, folder), ["subscriber", "uin"])
     mine = pairs.join(seeds(spark, folder).select(F.col("seed").alias("subscriber")),
                       "subscriber", "left_semi")
-    ranked = rank_within(mine, "subscriber", [F.col("n").desc(), F.col("uin").asc()], "position")
+    # A seed can be a very active subscriber with many ids: rank without
+    # gathering its whole group in one task.
+    ranked = rank_unbounded(mine, "subscriber", [("n", True), ("uin", False)], "position")
     return ranked.select(F.col("subscriber").alias("seed"), "position", "uin", "n")
 
 
