@@ -12,7 +12,7 @@ from linkscope.operators.relational import (first_n_distinct, latest_per_key,
 from linkscope.plans.inputs import requests
 from linkscope.plans.seeds import identifier_linked_subscribers, similar_subscribers_top3
 from linkscope.sources.tables import read_table
-from linkscope.sources.versioned import VersionedTable, upsert_latest
+from linkscope.sources.versioned import BucketedTable
 
 MATCH_CODE, LINK_CODE, SIMILAR_CODE = "10", "20", "3"
 
@@ -69,10 +69,37 @@ def current_owners(lines: DataFrame) -> DataFrame:
     return latest_per_key(lines, "phone", OWNER_ORDER, ["crm_id", "id_number", "active", "updated_at"])
 
 
-def load_owners(table: VersionedTable, crm: DataFrame) -> int:
-    """Upsert a load of customer lines into a phone-keyed owner table: a newer
-    line for a phone replaces the stored one.  Writes a new version."""
-    return upsert_latest(table, current_owners(owner_lines(crm)), "phone", OWNER_ORDER, note="load")
+OWNER_SCHEMA = "phone STRING, crm_id BIGINT, id_number STRING, active BOOLEAN, updated_at TIMESTAMP"
+
+
+def owner_table(spark: SparkSession, path: str, buckets: int | None = None) -> BucketedTable:
+    """The phone-keyed owner table at ``path`` (versions bucketed on phone)."""
+    return BucketedTable(spark, path, "phone", OWNER_SCHEMA, buckets)
+
+
+def load_owners(table: BucketedTable, crm: DataFrame) -> int:
+    """Upsert a load of customer lines into the owner table: a newer line for a
+    phone (later update, then larger crm_id) replaces the stored one.
+
+    The load is reduced to one line per phone, then full-outer-joined with the
+    stored version on phone; the stored side is bucketed on phone, so only the
+    load is shuffled.  Writes a new version; loading in parts in any order
+    gives the same table.
+    """
+    incoming = current_owners(owner_lines(crm)).select(
+        "phone", *[F.col(c).alias(f"_n_{c}") for c in ("crm_id", "id_number", "active", "updated_at")])
+    stored = table.read()
+    if stored is None:
+        merged = incoming.select("phone", *[F.col(f"_n_{c}").alias(c)
+                                            for c in ("crm_id", "id_number", "active", "updated_at")])
+    else:
+        joined = stored.join(incoming, "phone", "full")
+        newer = F.col("crm_id").isNull() | (
+            F.col("_n_crm_id").isNotNull()
+            & (F.struct(F.col("_n_updated_at"), F.col("_n_crm_id")) > F.struct("updated_at", "crm_id")))
+        merged = joined.select("phone", *[F.when(newer, F.col(f"_n_{c}")).otherwise(F.col(c)).alias(c)
+                                          for c in ("crm_id", "id_number", "active", "updated_at")])
+    return table.write(merged, note="load")
 
 
 def crm_phone_current_owner(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,6 @@ degrees, hubs, inversion, snapshots and delivery audits."""
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from linkscope.plans.inputs import HUB_LIMIT, period_edges, seeds
 from linkscope.sources.packed import split_key_line, unpack_lists
 from linkscope.session import ensure_checkpoint_dir, scratch_path
 from linkscope.sources.tables import read_table
-from linkscope.sources.versioned import VersionedTable
+from linkscope.sources.versioned import BucketedTable
 
 
 def call_contact_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,44 +169,20 @@ class EdgeAccumulator:
     version; the version log records which periods were applied, so applying
     one again changes nothing.
 
-    Versions are bucketed tables (hash buckets on src, dst, one sorted file per
-    bucket) registered over their folders, so the merge join reads the stored
+    Versions are bucketed on (src, dst), so the merge join reads the stored
     history in place and shuffles only the new period's edges.
     """
 
     SCHEMA = "src STRING, dst STRING, weight BIGINT, periods BIGINT, last_period INT"
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        self.spark = spark
-        self.table = VersionedTable(spark, path)
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self._tag = hashlib.md5(self.table.path.encode()).hexdigest()[:12]
+        self.table = BucketedTable(spark, path, ["src", "dst"], self.SCHEMA, buckets)
 
     def applied(self) -> set[int]:
         return {int(n.split("=", 1)[1]) for n in self.table.notes() if n.startswith("period=")}
 
-    def _name(self, version: int) -> str:
-        return f"edge_acc_{self._tag}_v{version}"
-
-    def _register(self, version: int) -> str:
-        name = self._name(version)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({self.SCHEMA}) USING parquet "
-            f"CLUSTERED BY (src, dst) SORTED BY (src, dst) INTO {self.buckets} BUCKETS "
-            f"LOCATION '{self.table.version_path(version)}'")
-        return name
-
     def read(self) -> DataFrame | None:
-        version = self.table.current_version()
-        return None if version is None else self.spark.table(self._register(version))
-
-    def _write(self, df: DataFrame, note: str) -> None:
-        current = self.table.current_version()
-        version = 1 if current is None else current + 1
-        (df.repartition(self.buckets, "src", "dst").write.mode("errorifexists")
-         .bucketBy(self.buckets, "src", "dst").sortBy("src", "dst")
-         .option("path", self.table.version_path(version)).saveAsTable(self._name(version)))
-        self.table.log_version(version, note)
+        return self.table.read()
 
     def apply(self, period: int, edges: DataFrame) -> bool:
         """Fold one period's (src, dst, weight) edges in; False if already applied."""
@@ -228,7 +202,7 @@ class EdgeAccumulator:
                 (F.coalesce("periods", F.lit(0)) + F.when(hit, 1).otherwise(0)).cast("long").alias("periods"),
                 F.when(hit, F.greatest(F.coalesce("last_period", F.lit(period)), F.lit(period)))
                 .otherwise(F.col("last_period")).cast("int").alias("last_period"))
-        self._write(merged, note=f"period={period}")
+        self.table.write(merged, note=f"period={period}")
         return True
 
 

@@ -11,6 +11,7 @@ on any file system the cluster can reach.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -82,3 +83,45 @@ def upsert_latest(table: VersionedTable, rows: DataFrame, keys, order, note: str
     keys = [keys] if isinstance(keys, str) else list(keys)
     cols = [c for c in merged.columns if c not in keys]
     return table.write(latest_per_key(merged, keys, order, cols).select(*merged.columns), note=note)
+
+
+class BucketedTable(VersionedTable):
+    """A versioned table whose every version is bucketed and sorted on its
+    keys (one file per bucket) and registered over its folder.
+
+    A join or aggregation on the keys then reads the stored rows in place:
+    only the other side is shuffled, into the same buckets.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys, schema: str,
+                 buckets: int | None = None):
+        super().__init__(spark, path)
+        self.keys = [keys] if isinstance(keys, str) else list(keys)
+        self.schema = schema
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._tag = hashlib.md5(self.path.encode()).hexdigest()[:12]
+
+    def _name(self, version: int) -> str:
+        return f"versioned_{self._tag}_v{version}"
+
+    def _register(self, version: int) -> str:
+        name = self._name(version)
+        cols = ", ".join(self.keys)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({self.schema}) USING parquet "
+            f"CLUSTERED BY ({cols}) SORTED BY ({cols}) INTO {self.buckets} BUCKETS "
+            f"LOCATION '{self.version_path(version)}'")
+        return name
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        version = self.current_version() if version is None else version
+        return None if version is None else self.spark.table(self._register(version))
+
+    def write(self, df: DataFrame, note: str = "", partition_by=None) -> int:
+        current = self.current_version()
+        version = 1 if current is None else current + 1
+        (df.repartition(self.buckets, *self.keys).write.mode("errorifexists")
+         .bucketBy(self.buckets, *self.keys).sortBy(*self.keys)
+         .option("path", self.version_path(version)).saveAsTable(self._name(version)))
+        self.log_version(version, note)
+        return version

@@ -77,12 +77,13 @@ def test_keyed_table_versions_and_upsert(spark):
 
 
 def test_owner_table_loaded_in_halves_equals_whole(spark, sf001):
-    from linkscope.plans.cases import crm_phone_current_owner, load_owners
+    from linkscope.plans.cases import crm_phone_current_owner, load_owners, owner_table
     from linkscope.sources.tables import read_table
     crm = read_table(spark, sf001, "crm_records")
-    table = VersionedTable(spark, scratch_path(spark, "owners-test"))
-    load_owners(table, crm.filter("crm_id % 2 = 1"))
+    table = owner_table(spark, scratch_path(spark, "owners-test"))
+    # the later half first: order of loads must not matter
     load_owners(table, crm.filter("crm_id % 2 = 0"))
+    load_owners(table, crm.filter("crm_id % 2 = 1"))
     got = sorted(tuple(r) for r in table.read().select("phone", "crm_id", "id_number", "active").collect())
     want = sorted(tuple(r) for r in crm_phone_current_owner(spark, sf001).collect())
     assert got == want
