@@ -260,8 +260,14 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 2e-8
     theta, delta = 1.0, damping
     sigma = theta / delta
     rho = 1.0 / sigma
-    # x0 = b; r0 = b - A x0 = b - x0 + d P^T x0; d0 = r0 / theta
-    start = nodes.select("node", F.lit(b).alias("x"), zero.alias("r"), F.lit(b).alias("d"))
+    # Warm start: with symmetric weights the random walk's stationary
+    # distribution is W(v) / sum W, and x0 = (1-d)/N + d * W(v) / sum W is
+    # the first-order blend of it with the teleport term.
+    # r0 = b - A x0 = b - x0 + d P^T x0; d0 = r0 / theta
+    total_w = out_w.select(F.sum("_out")).first()[0]
+    start = out_w.select(F.col("src").alias("node"),
+                         (F.lit(b) + damping * F.col("_out") / F.lit(float(total_w))).alias("x"),
+                         zero.alias("r"), zero.alias("d"))
     state = spread(start, "x").select(
         "node", "x", (F.lit(b) - F.col("x") + damping * F.col("_pt")).alias("r")) \
         .withColumn("d", F.col("r") / theta)
