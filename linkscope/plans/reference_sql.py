@@ -44,14 +44,14 @@ lists AS (
   FROM merged WHERE src NOT IN (SELECT src FROM merged GROUP BY src HAVING count(*) > 200))"""
 
 REQUEST_CTES = """
+rq AS (SELECT line_no, received_at, CASE WHEN json_valid(body) THEN body END AS j FROM case_requests),
 req AS (
-  SELECT line_no, json_extract_string(body, '$.guid') AS case_id,
-         CASE WHEN json_type(body, '$.sfz') = 'VARCHAR' THEN json_extract_string(body, '$.sfz') END AS id_number,
-         CASE WHEN json_type(body, '$.tel') = 'VARCHAR' THEN json_extract_string(body, '$.tel') END AS phone,
+  SELECT line_no, json_extract_string(j, '$.guid') AS case_id,
+         CASE WHEN json_type(j, '$.sfz') = 'VARCHAR' THEN json_extract_string(j, '$.sfz') END AS id_number,
+         CASE WHEN json_type(j, '$.tel') = 'VARCHAR' THEN json_extract_string(j, '$.tel') END AS phone,
          received_at
-  FROM case_requests
-  WHERE (CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT'
-              AND json_type(body, '$.guid') = 'VARCHAR' ELSE false END)),
+  FROM rq
+  WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.guid') = 'VARCHAR'),
 seeds AS (SELECT DISTINCT phone AS seed FROM req WHERE phone IS NOT NULL),
 cases AS (
   SELECT case_id, phone FROM (
