@@ -135,29 +135,30 @@ def contact_rank_scores(spark: SparkSession, folder: str) -> DataFrame:
 def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Subscribers grouped transitively by shared handsets or messaging ids.
 
-    The link graph is bipartite (subscriber - handset, subscriber - id), so no
-    subscriber pairs are ever enumerated.  Subscriber nodes sort before all
-    attribute nodes, so a component's smallest node is its smallest subscriber.
+    One pass over the traffic emits (subscriber, handset) and (subscriber, id)
+    facts plus a presence fact per subscriber; the distinct facts are staged
+    once and feed both the subscriber list and the link graph.  The graph is
+    bipartite (subscriber - handset, subscriber - id), so no subscriber pairs
+    are ever enumerated.  Subscriber nodes sort before all attribute nodes, so
+    a component's smallest node is its smallest subscriber.
     """
+    ensure_checkpoint_dir(spark)
     t = inputs.traffic(spark, folder, ["subscriber", "device_id", "host", "referer"])
-    sub = normalise_phone("subscriber")
-    recs = t.select(sub.alias("sub"), "device_id", "host", "referer").filter(F.col("sub").isNotNull())
-    people = recs.select("sub").distinct()
-    dev_links = (recs.filter(F.col("device_id").isNotNull() & (F.col("device_id") != ""))
-                 .select("sub", F.concat(F.lit("\u0002d"), F.upper("device_id")).alias("attr")))
-    host_ok = contains_any(F.col("host"), inputs.CHAT_MEDIA_HOSTS)
-    uin_links = (recs.filter(host_ok)
-                 .select("sub", uin_param("referer").alias("uin"))
-                 .filter(F.col("uin").isNotNull())
-                 .select("sub", F.concat(F.lit("\u0002u"), F.col("uin")).alias("attr")))
-    links = dev_links.unionByName(uin_links).distinct() \
+    dev = F.when(F.col("device_id") != "", F.concat(F.lit("\u0002d"), F.upper("device_id")))
+    uin = F.when(contains_any(F.col("host"), inputs.CHAT_MEDIA_HOSTS),
+                 F.concat(F.lit("\u0002u"), uin_param("referer")))
+    facts = (t.select(normalise_phone("subscriber").alias("sub"),
+                      F.explode(F.array(F.lit("\u0001"), dev, uin)).alias("attr"))
+             .filter(F.col("sub").isNotNull() & F.col("attr").isNotNull())
+             .distinct().checkpoint())
+    people = facts.filter(F.col("attr") == "\u0001").select(F.col("sub").alias("subscriber"))
+    links = facts.filter(F.col("attr") != "\u0001") \
         .select(F.concat(F.lit("\u0001"), F.col("sub")).alias("u"), F.col("attr").alias("v"))
     labels = connected_components(links)
     sub_labels = (labels.filter(F.col("node").startswith("\u0001"))
                   .select(F.substring("node", 2, 1 << 20).alias("subscriber"),
                           F.substring("component", 2, 1 << 20).alias("cluster_id")))
-    everyone = (people.withColumnRenamed("sub", "subscriber")
-                .join(sub_labels, "subscriber", "left")
+    everyone = (people.join(sub_labels, "subscriber", "left")
                 .withColumn("cluster_id", F.coalesce("cluster_id", "subscriber")))
     sizes = count_by(everyone, "cluster_id", "size")
     return everyone.join(sizes, "cluster_id").select("subscriber", "cluster_id", "size")
