@@ -22,21 +22,20 @@ def parse_requests(lines: DataFrame, body: str = "body", case_field: str = "guid
     A body must be one JSON object, white space around it allowed.  String
     fields are kept exactly as written; anything else reads as NULL.  Lines that
     are not a JSON object, or lack a string case id, are skipped.
-    Output: line_no, case_id, id_number, phone, received_at (``keep`` columns
-    first and last as given).
+    Output: the first ``keep`` column, case_id, id_number, phone, then the
+    other ``keep`` columns (by default line_no, ..., received_at).
     """
     doc = F.try_parse_json(F.col(body))
+    keep = list(keep)
     parsed = lines.select(
-        *[c for c in keep],
+        *keep,
         F.schema_of_variant(doc).startswith("OBJECT").alias("_obj"),
         json_string_field(doc, case_field).alias("case_id"),
         json_string_field(doc, id_field).alias("id_number"),
         json_string_field(doc, phone_field).alias("phone"),
     )
-    good = parsed.filter(F.col("_obj") & F.col("case_id").isNotNull()).drop("_obj")
-    first, *rest = list(keep) or [None]
-    cols = ([first] if first else []) + ["case_id", "id_number", "phone"] + rest
-    return good.select(*cols)
+    good = parsed.filter(F.col("_obj") & F.col("case_id").isNotNull())
+    return good.select(*keep[:1], "case_id", "id_number", "phone", *keep[1:])
 
 
 def skipped_requests(lines: DataFrame, body: str = "body", case_field: str = "guid") -> DataFrame:
