@@ -6,7 +6,7 @@ import tempfile
 
 from linkscope.streaming.jobs import contact_edge_totals, host_totals
 from linkscope.streaming.runner import read_changelog, run_append, run_changelog, table_stream
-from linkscope.streaming.spool import spooled_lines
+from linkscope.streaming.spool import read_spooled, spool_files
 from linkscope.streaming.tail import decode_lines, ingest_counts, tail_lines, with_text
 
 POLL = {"processingTime": "200 milliseconds"}
@@ -76,10 +76,10 @@ def test_spooled_files_ingested_once(spark):
     # Made-up finished log files for the test.
     _append(f"{base}/in/a.log", b"\xef\xbb\xbfone\r\ntwo\n\nthree")
     _append(f"{base}/in/b.log", b"bad \xff\n")
-    run_append(spooled_lines(spark, f"{base}/in"), f"{base}/out", f"{base}/ckpt")
+    spool_files(spark, f"{base}/in", f"{base}/out", f"{base}/ckpt")
     _append(f"{base}/in/c.log", b"new\n")
-    run_append(spooled_lines(spark, f"{base}/in"), f"{base}/out", f"{base}/ckpt")
-    rows = sorted((r.file_name, r.line_no, r.text) for r in spark.read.parquet(f"{base}/out").collect())
+    spool_files(spark, f"{base}/in", f"{base}/out", f"{base}/ckpt")
+    rows = sorted((r.file_name, r.line_no, r.text) for r in read_spooled(spark, f"{base}/out").collect())
     assert rows == [("a.log", 0, "one"), ("a.log", 1, "two"), ("a.log", 2, ""), ("a.log", 3, "three"),
                     ("b.log", 0, "bad �"), ("c.log", 0, "new")]
 
@@ -124,3 +124,18 @@ def test_ingest_metrics_per_batch(spark):
     query.stop()
     got = [m for m in ingest_metrics(query) if m["received"]]
     assert got and got[0]["received"] == 2 and got[0]["accepted"] == 1
+
+
+def test_spooled_line_numbers_across_splits(spark):
+    base = tempfile.mkdtemp(prefix="spool-")
+    # A made-up file large enough to be read as several splits.
+    body = b"".join(b"row %06d\n" % i for i in range(60000))
+    _append(f"{base}/in/big.log", body)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        spool_files(spark, f"{base}/in", f"{base}/out", f"{base}/ckpt")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    rows = read_spooled(spark, f"{base}/out").collect()
+    assert len(rows) == 60000
+    assert all(r.text == "row %06d" % r.line_no for r in rows)
