@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkscope.functions import has_allowed_prefix, normalise_phone
+from linkscope.functions.times import parse_utc
 from linkscope.operators.graph import contact_edges, merge_edges
 from linkscope.plans.inputs import period_of
 from linkscope.session import build_session
@@ -73,7 +74,7 @@ def call_edges_from_text(spark: SparkSession, inputs, output: str, settings_path
     recs.schema  # resolves the input paths: a missing input fails here, before any write
     a, b = normalise_phone("calling"), normalise_phone("called")
     calls = (recs.select("cdr_id", a.alias("a"), b.alias("b"),
-                         period_of(F.try_to_timestamp("time", F.lit(time_format))).alias("period"))
+                         period_of(parse_utc("time", time_format)).alias("period"))
              .filter(F.col("a").isNotNull() & F.col("b").isNotNull() & F.col("period").isNotNull()
                      & has_allowed_prefix("a") & has_allowed_prefix("b"))
              .dropDuplicates(["cdr_id"]))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkscope.functions import ALLOWED_PREFIXES, normalise_phone
+from linkscope.functions.times import utc_date
 from linkscope.operators.graph import (hubs, invert_lists, list_degrees, merge_edges,
                                        ranked_lists)
 from linkscope.operators.relational import one_per_record, rank_within
@@ -95,7 +96,7 @@ def late_call_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Records per delivery day and days of delay, with NULL/empty called counts."""
     raw = read_table(spark, folder, "call_records", ["cdr_id", "called", "start_time", "batch_date"])
     recs = one_per_record(raw, "cdr_id")
-    delay = F.datediff(F.col("batch_date"), F.to_date("start_time"))
+    delay = F.datediff(F.col("batch_date"), utc_date("start_time"))
     empty_called = F.col("called").isNull() | (F.col("called") == "")
     return (recs.groupBy("batch_date", delay.cast("int").alias("delay_days"))
             .agg(F.count(F.lit(1)).alias("records"),

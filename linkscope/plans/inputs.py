@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkscope.functions import contains_any, has_allowed_prefix, normalise_phone, uin_param
+from linkscope.functions.times import utc_day_of_month
 from linkscope.operators.graph import contact_edges
 from linkscope.operators.relational import latest_per_key, one_per_record
 from linkscope.sources.requests import parse_requests
@@ -24,7 +25,7 @@ HUB_LIMIT = 200
 
 def period_of(ts) -> F.Column:
     """Third of the month: days 1-10 -> 1, 11-20 -> 2, later -> 3 (UTC)."""
-    day = F.dayofmonth(ts)
+    day = utc_day_of_month(ts)
     return F.when(day <= 10, 1).when(day <= 20, 2).otherwise(3)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from linkscope.functions import (contains_any, embeds_mobile, has_mac, last_mac, normalise_mac,
                                  normalise_phone, uin_param, uri_host, url_decode_strict)
+from linkscope.functions.times import utc_date, utc_hour_start
 from linkscope.operators.relational import count_by, top_overall, with_group_count
 from linkscope.plans.inputs import CHAT_MEDIA_HOSTS, kept_calls, traffic, uin_pairs
 from linkscope.session import ensure_checkpoint_dir
@@ -102,7 +103,7 @@ def daily_host_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Records, distinct subscribers and bytes per host and UTC day."""
     t = traffic(spark, folder, ["ts", "host", "subscriber", "bytes_down"]).filter(F.col("host").isNotNull())
     sub = F.when(~F.col("subscriber").isin("", "none"), F.col("subscriber"))
-    return (t.groupBy(F.to_date("ts").alias("day"), F.lower("host").alias("host"))
+    return (t.groupBy(utc_date("ts").alias("day"), F.lower("host").alias("host"))
             .agg(F.count(F.lit(1)).alias("records"),
                  F.count_distinct(sub).alias("subscribers"),
                  F.sum("bytes_down").cast("long").alias("bytes")))
@@ -112,7 +113,7 @@ def hourly_host_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Records per host and request hour, and how many arrived over an hour late."""
     t = traffic(spark, folder, ["ts", "received_at", "host"]).filter(F.col("host").isNotNull())
     late = F.col("received_at") > F.col("ts") + F.expr("INTERVAL 1 HOUR")
-    return (t.groupBy(F.date_trunc("hour", "ts").alias("hour"), F.lower("host").alias("host"))
+    return (t.groupBy(utc_hour_start("ts").alias("hour"), F.lower("host").alias("host"))
             .agg(F.count(F.lit(1)).alias("records"), F.count_if(late).alias("late")))
 
 

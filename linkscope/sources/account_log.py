@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkscope.functions import base64_text
+from linkscope.functions.times import parse_utc
 
 MIN_FIELDS = 5
 
@@ -31,7 +32,7 @@ def parse_account_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     f = F.col("_f")
     return good.select(
         "file_name", "line_no",
-        F.try_to_timestamp(F.get(f, 0), F.lit("yyyyMMddHHmmss")).alias("ts"),
+        parse_utc(F.get(f, 0), "yyyyMMddHHmmss").alias("ts"),
         F.get(f, 1).alias("account"),
         F.get(f, 2).alias("ip"),
         base64_text(F.get(f, 3)).alias("url"),
