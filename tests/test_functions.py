@@ -77,3 +77,22 @@ def test_digests(spark):
 def test_check_char(spark):
     values = ["99000120200101000", "99000120200101001", "99000120200101002", "9900012020", "9900012020010100a"]
     assert one(spark, check_char, values) == ["X", "8", "6", " ", " "]
+
+
+def test_utc_fields_ignore_session_zone(spark):
+    import datetime as dt
+    from linkscope.functions.times import parse_utc, utc_date, utc_day_of_month, utc_hour_start
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        df = spark.createDataFrame([("2026-03-10 20:45:00",)], "s string").select(
+            F.from_utc_timestamp(F.to_timestamp("s"), F.current_timezone()).alias("t"))  # 20:45 UTC
+        row = df.select(utc_date("t").alias("d"), utc_day_of_month("t").alias("m"),
+                        F.date_format(F.to_utc_timestamp(utc_hour_start("t"), F.current_timezone()),
+                                      "yyyy-MM-dd HH:mm").alias("h"),
+                        F.date_format(F.to_utc_timestamp(parse_utc(F.lit("20260301000000"), "yyyyMMddHHmmss"),
+                                                         F.current_timezone()), "yyyy-MM-dd HH:mm").alias("p")
+                        ).first()
+        assert row.d == dt.date(2026, 3, 10) and row.m == 10
+        assert row.h == "2026-03-10 20:00" and row.p == "2026-03-01 00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
