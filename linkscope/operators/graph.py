@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkscope.operators.relational import rank_unbounded, rank_within
+from linkscope.operators.relational import rank_groups, rank_within
 from linkscope.session import ensure_checkpoint_dir
 
 
@@ -162,12 +162,12 @@ def linked_owners(pairs: DataFrame, seeds: DataFrame, owners_per_id: int = 2) ->
     each seed identifier the first of its top ``owners_per_id`` owners that is
     not the seed is linked; per (seed, linked) the largest position is kept, and
     links are numbered from 0 by that position descending, then linked.
-    Seed positions use ``rank_unbounded`` (a seed may hold very many ids); an
+    Seed positions use ``rank_groups`` (a seed may hold very many ids); an
     identifier's owners need only its top few, which a group limit keeps
     map-side.
     Output: seed, rank, linked, position.
     """
-    seed_ids = rank_unbounded(
+    seed_ids = rank_groups(
         pairs.join(seeds.select(F.col("seed").alias("subscriber")), "subscriber", "left_semi"),
         "subscriber", [("n", True), ("ident", False)], "position")
     owners = rank_within(pairs, "ident", [F.col("n").desc(), F.col("subscriber").asc()], "orank",

@@ -198,3 +198,35 @@ def union_sources(*dfs: DataFrame, name: str = "source_rank") -> DataFrame:
         tagged = df.withColumn(name, F.lit(i))
         out = tagged if out is None else out.unionByName(tagged)
     return out
+
+
+HOT_GROUP_ROWS = 1_000_000
+MAX_BROADCAST_KEYS = 100_000
+
+
+def rank_groups(df: DataFrame, key: str, order: list[tuple[str, bool]], name: str = "rank",
+                hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Exact 1-based ``row_number`` within ``key``, splitting hot groups.
+
+    The input is checkpointed, then sized with a partial aggregate.  Groups of
+    at most ``hot_rows``
+    rows are ranked with an ordinary window; larger groups go through
+    ``rank_unbounded``, which spreads them over several tasks.  The hot-key set
+    is counted first and broadcast only when that count is small (it can hold
+    at most rows / ``hot_rows`` keys); otherwise it is joined normally.
+    """
+    from linkscope.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(df.sparkSession)
+    # Staged: sized by an action, then ranked, so it is read twice.
+    df = df.checkpoint()
+    w = Window.partitionBy(key).orderBy(
+        *[F.col(c).desc() if desc else F.col(c).asc() for c, desc in order])
+    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_size"))
+    hot = sizes.filter(F.col("_size") > hot_rows).select(key)
+    n_hot = hot.count()
+    if n_hot == 0:
+        return df.withColumn(name, F.row_number().over(w))
+    hot_side = F.broadcast(hot) if n_hot <= MAX_BROADCAST_KEYS else hot
+    ordinary = df.join(hot_side, key, "left_anti").withColumn(name, F.row_number().over(w))
+    big = rank_unbounded(df.join(hot_side, key, "left_semi"), key, order, name)
+    return ordinary.unionByName(big.select(*ordinary.columns))

@@ -13,7 +13,7 @@ from linkscope.operators.graph import (connected_components, drop_hubs, invert_l
                                        neighbour_degrees, ranked_lists, seed_neighbours,
                                        shared_neighbour_scores, two_hop_paths,
                                        weighted_pagerank)
-from linkscope.operators.relational import count_by, rank_unbounded, rank_within
+from linkscope.operators.relational import count_by, rank_groups, rank_within
 from linkscope.plans import inputs
 from linkscope.plans.inputs import HUB_LIMIT, cases, period_edges, seeds, uin_pairs
 from linkscope.session import ensure_checkpoint_dir
@@ -92,16 +92,19 @@ def seed_identifier_lookup(spark: SparkSession, folder: str) -> DataFrame:
     pairs = count_by(uin_pairs(spark, folder), ["subscriber", "uin"])
     mine = pairs.join(seeds(spark, folder).select(F.col("seed").alias("subscriber")),
                       "subscriber", "left_semi")
-    # A seed can be a very active subscriber with many ids: rank without
-    # gathering its whole group in one task.
-    ranked = rank_unbounded(mine, "subscriber", [("n", True), ("uin", False)], "position")
+    # A seed can be a very active subscriber with many ids: hot seeds are
+    # ranked across tasks.
+    ranked = rank_groups(mine, "subscriber", [("n", True), ("uin", False)], "position")
     return ranked.select(F.col("subscriber").alias("seed"), "position", "uin", "n")
 
 
 def identifier_linked_subscribers(spark: SparkSession, folder: str) -> DataFrame:
     """Per case, other subscribers sharing the seed's messaging ids; the seed's
     least-used id first."""
-    pairs = count_by(uin_pairs(spark, folder), ["subscriber", "uin"]).withColumnRenamed("uin", "ident")
+    # Staged: the pairs feed both the seeds' id positions and the ids' owners.
+    ensure_checkpoint_dir(spark)
+    pairs = count_by(uin_pairs(spark, folder), ["subscriber", "uin"]) \
+        .withColumnRenamed("uin", "ident").checkpoint()
     links = linked_owners(pairs, seeds(spark, folder))
     return (cases(spark, folder).join(links.withColumnRenamed("seed", "phone"), "phone")
             .select("case_id", "rank", "linked"))
@@ -111,8 +114,8 @@ def uin_owner_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Per messaging id, its subscribers ranked by use."""
     pairs = count_by(uin_pairs(spark, folder), ["subscriber", "uin"])
     # No hub limit applies, so an id shared by very many subscribers must not
-    # be ranked in one task.
-    ranked = rank_unbounded(pairs, "uin", [("n", True), ("subscriber", False)])
+    # be ranked in one task: hot ids are split off and ranked across tasks.
+    ranked = rank_groups(pairs, "uin", [("n", True), ("subscriber", False)])
     return ranked.select("uin", "rank", "subscriber", "n")
 
 

@@ -202,3 +202,18 @@ def test_rank_unbounded_matches_row_number(spark):
     w = Window.partitionBy("uin").orderBy(F.col("n").desc(), F.col("subscriber"))
     want = {(r.uin, r.subscriber): r.rank for r in df.withColumn("rank", F.row_number().over(w)).collect()}
     assert got == want
+
+
+def test_rank_groups_splits_hot_groups(spark):
+    from pyspark.sql import Window
+    from linkscope.operators.relational import rank_groups
+    rnd = random.Random(4)
+    rows = [("hot", rnd.randrange(30), f"s{i:05d}") for i in range(1500)]
+    rows += [(f"k{rnd.randrange(100)}", rnd.randrange(5), f"t{i:05d}") for i in range(800)]
+    df = spark.createDataFrame(rows, "uin string, n long, subscriber string")
+    w = Window.partitionBy("uin").orderBy(F.col("n").desc(), F.col("subscriber"))
+    want = {(r.uin, r.subscriber): r.rank for r in df.withColumn("rank", F.row_number().over(w)).collect()}
+    for threshold in (100, 10_000):  # with and without a hot group
+        got = {(r.uin, r.subscriber): r.rank for r in
+               rank_groups(df, "uin", [("n", True), ("subscriber", False)], hot_rows=threshold).collect()}
+        assert got == want
