@@ -20,6 +20,7 @@ JOBS = {
     "crm_phone_current_owner": cases.crm_phone_current_owner,
     "daily_host_hits": traffic.daily_host_hits,
     "digest_lookup_all": dictionaries.digest_lookup_all,
+    "phone_digest_lookup": dictionaries.phone_digest_lookup,
     "digest_lookup_hits": dictionaries.digest_lookup_hits,
     "digest_probe_split": dictionaries.digest_probe_split,
     "host_hit_counts": traffic.host_hit_counts,

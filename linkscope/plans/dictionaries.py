@@ -152,3 +152,14 @@ def phone_key_split_points(spark: SparkSession, folder: str) -> DataFrame:
 def key_range_skew_report(spark: SparkSession, folder: str, splits=SKEW_SPLITS) -> DataFrame:
     """How evenly the split points divide the identity dictionary's digests."""
     return range_skew(id_number_md5_dictionary(spark, folder), "digest", splits)
+
+
+def phone_digest_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Submitted digests found in the phone dictionary, with the phone number.
+
+    Probes are normalised as for the identity lookup (surrounding characters
+    up to U+0020 trimmed, lower case, empty ignored) and shown with the
+    spelling of the latest probe.  Output: digest, phone.
+    """
+    d = phone_md5_dictionary(spark, folder).withColumnRenamed("digest", "key")
+    return probe_keys(spark, folder).join(d, "key").select("digest", "phone")

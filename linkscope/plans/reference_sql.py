@@ -282,6 +282,11 @@ pk AS (SELECT key, digest FROM (
          FROM digest_probes) WHERE rn = 1 AND key <> '')"""
 DIGEST_LOOKUP_HITS = _with(DICT_CTES, PROBE_CTES) + \
     "SELECT p.digest, d.id_number FROM pk p JOIN dict d ON d.digest = p.key"
+PHONE_DIGEST_LOOKUP = _with(PROBE_CTES, """
+phones AS (SELECT md5(prefix || lpad(CAST(i AS VARCHAR), 4, '0')) AS digest,
+                  prefix || lpad(CAST(i AS VARCHAR), 4, '0') AS phone
+           FROM (SELECT DISTINCT prefix FROM phone_blocks), range(10000) t(i))""") + \
+    "SELECT p.digest, d.phone FROM pk p JOIN phones d ON d.digest = p.key"
 DIGEST_LOOKUP_ALL = _with(DICT_CTES, PROBE_CTES) + \
     "SELECT p.digest, coalesce(d.id_number, '') AS id_number FROM pk p LEFT JOIN dict d ON d.digest = p.key"
 DIGEST_PROBE_SPLIT = _with(DICT_CTES) + """
