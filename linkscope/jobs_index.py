@@ -39,6 +39,7 @@ JOBS = {
     "new_contacts_recent": contacts.new_contacts_recent,
     "phone_md5_dictionary": dictionaries.phone_md5_dictionary,
     "ranked_contact_lists": contacts.ranked_contact_lists,
+    "packed_contact_lists": contacts.packed_contact_lists,
     "request_parse": seeds.request_parse,
     "salted_row_keys": dictionaries.salted_row_keys,
     "seed_contact_degrees": seeds.seed_contact_degrees,

@@ -12,7 +12,7 @@ from linkscope.operators.graph import (hubs, invert_lists, list_degrees, merge_e
                                        ranked_lists)
 from linkscope.operators.relational import one_per_record, rank_within
 from linkscope.plans.inputs import HUB_LIMIT, period_edges, seeds
-from linkscope.sources.packed import split_key_line, unpack_lists
+from linkscope.sources.packed import pack_lists, split_key_line, unpack_lists
 from linkscope.session import ensure_checkpoint_dir, scratch_path
 from linkscope.sources.tables import read_table
 from linkscope.sources.versioned import BucketedTable
@@ -239,3 +239,10 @@ def snapshot_new_contacts(spark: SparkSession, folder: str) -> DataFrame:
         F.max(F.col("snapshot") < latest).alias("_earlier"))
     return (per_pair.filter(F.col("weight").isNotNull() & ~F.col("_earlier"))
             .select("key", "item", F.col("weight").cast("long").alias("weight")))
+
+
+def packed_contact_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranked contact lists in their exchange format: one line per subscriber,
+    ``src TAB dst:weight|dst:weight|...`` in rank order (hubs dropped)."""
+    packed = pack_lists(ranked_contact_lists(spark, folder))
+    return packed.select("src", "line")

@@ -152,6 +152,9 @@ def _with(*fragments: str) -> str:
 CALL_CONTACT_EDGES = _with(CALL_CTES) + "SELECT period, src, dst, weight, periods FROM pedges"
 MERGE_CONTACT_EDGES = _with(CALL_CTES) + "SELECT src, dst, weight, periods FROM merged"
 RANKED_CONTACT_LISTS = _with(CALL_CTES) + "SELECT src, rank, dst, weight FROM lists"
+PACKED_CONTACT_LISTS = _with(CALL_CTES) + """
+SELECT src, src || chr(9) || string_agg(dst || ':' || CAST(weight AS VARCHAR) || '|', '' ORDER BY rank) AS line
+FROM lists GROUP BY src"""
 CONTACT_DEGREES = _with(CALL_CTES) + """
 SELECT src AS node, count(*)::BIGINT AS degree FROM merged GROUP BY src HAVING count(*) <= 200"""
 TOP_CONTACTS_PER_SUBSCRIBER = _with(CALL_CTES) + """
@@ -211,7 +214,10 @@ SEED_CONTACT_HISTORY = _with(REQUEST_CTES, SNAPSHOT_CTES) + """
 SELECT snapshot, key, value FROM sl WHERE key IN (SELECT seed FROM seeds)"""
 
 REQUEST_PARSE = _with(REQUEST_CTES) + "SELECT line_no, case_id, id_number, phone, received_at FROM req"
-SEED_CONTACT_DEGREES = _with(CALL_CTES, REQUEST_CTES, HISTORY_CTES) + "SELECT seed, contact, degree FROM nd"
+SEED_PACKED_CONTACT_LISTS = _with(CALL_CTES) + """
+SELECT src, src || chr(9) || string_agg(dst || ':' || CAST(weight AS VARCHAR) || '|', '' ORDER BY rank) AS line
+FROM lists GROUP BY src"""
+CONTACT_DEGREES = _with(CALL_CTES, REQUEST_CTES, HISTORY_CTES) + "SELECT seed, contact, degree FROM nd"
 SEED_TWO_HOP_PATHS = _with(CALL_CTES, REQUEST_CTES, HISTORY_CTES) + "SELECT seed, via, candidate, weight FROM paths"
 SIMILAR_SUBSCRIBERS_TOP3 = _with(CALL_CTES, REQUEST_CTES, HISTORY_CTES, SIMILAR_CTES) + \
     "SELECT case_id, rank, candidate, overlap, score FROM similar_top"
