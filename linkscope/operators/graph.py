@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkscope.operators.relational import rank_groups, rank_within
-from linkscope.session import ensure_checkpoint_dir
+from linkscope.session import ensure_checkpoint_dir, scratch_path
+from linkscope.sources.versioned import BucketedTable
 
 
 # ---------------------------------------------------------------- building edges
@@ -216,8 +217,9 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 2e-8
     [1-d, 1+d], so Chebyshev needs no inner products and converges at about
     0.56 per step for d = 0.85, against 0.85 for power iteration: roughly a
     third of the steps.  Each step is one join of the search direction with
-    the transition rows and a single aggregation by node that also carries the
-    node's state (Pregel-style), so one shuffle per step.  The state is
+    the transition rows (stored bucketed on src, so they are not moved) and a
+    single aggregation by node that also carries the node's state
+    (Pregel-style).  The state is
     checkpointed to shared storage every ``checkpoint_every`` steps, which cuts
     lineage and bounds recomputation after an executor loss.
 
@@ -228,9 +230,14 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 2e-8
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    trans = (edges.join(out_w, "src")
-             .select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
-             .repartition("src").checkpoint())
+    # The transition rows never change: store them once as a table bucketed on
+    # src, so each step's join reads them in place and shuffles only the
+    # (much smaller) per-node state.
+    table = BucketedTable(spark, scratch_path(spark, "pagerank-transitions"), ["src"],
+                          "src STRING, dst STRING, p DOUBLE")
+    table.write(edges.join(out_w, "src")
+                .select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")), note="transitions")
+    trans = table.read()
     nodes = out_w.select(F.col("src").alias("node")).checkpoint()
     n = nodes.count()
     if n == 0:
