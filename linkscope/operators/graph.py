@@ -295,6 +295,8 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 2e-8
             resid = state.agg(F.sum(F.abs("r"))).first()[0] or 0.0
             if resid * n < tol:
                 break
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_iter} steps")
     return state.select("node", F.col("x").alias("score"))
 
 
@@ -343,6 +345,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         if now == last:
             break
         last = now
+    else:
+        raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
     roots = e.select(F.col("u").alias("node"), F.col("u").alias("component")).distinct()
     leaves = e.select(F.col("v").alias("node"), F.col("u").alias("component"))
     return roots.unionByName(leaves)

@@ -346,7 +346,7 @@ FROM (SELECT subscriber, m1 AS mac FROM m UNION ALL SELECT subscriber, m2 FROM m
 
 SUBSCRIBER_ACTIVITY_PROFILE = _with(CALL_CTES, f"""
 cf AS (SELECT a AS subscriber, b AS other FROM kept UNION ALL SELECT b, a FROM kept WHERE a <> b),
-calls AS (SELECT subscriber, count(*)::BIGINT AS calls, count(DISTINCT other)::BIGINT AS contacts
+calls AS (SELECT subscriber, count(*)::BIGINT AS calls, count(DISTINCT CASE WHEN other <> subscriber THEN other END)::BIGINT AS contacts
           FROM cf GROUP BY subscriber),
 tw AS (SELECT right(subscriber, 11) AS subscriber, device_id, host, url, referer
        FROM (SELECT DISTINCT log_id, subscriber, device_id, host, url, referer FROM web_traffic)

@@ -123,7 +123,7 @@ def traffic_checks(spark: SparkSession, folder: str) -> DataFrame:
     t = traffic(spark, folder, read_table(spark, folder, "web_traffic").columns)
     s = F.col("subscriber")
     stripped = F.when(s.startswith("86"), s.substr(F.lit(3), F.lit(1 << 30))).otherwise(s)
-    valid = stripped.rlike("^1[0-9]{10}$")
+    valid = stripped.rlike(r"^1[0-9]{10}\z")
     late = F.col("received_at") > F.col("ts") + F.expr("INTERVAL 1 HOUR")
     reason = (F.when(s.isNull() | s.isin("", "none"), "no_subscriber")
               .when(~valid, "bad_subscriber")
@@ -177,7 +177,7 @@ def subscriber_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
     k = F.col("kind")
     return per_value.groupBy("subscriber").agg(
         F.coalesce(F.sum(F.when(k == "contact", F.col("n"))), F.lit(0)).cast("long").alias("calls"),
-        F.count_if(k == "contact").alias("contacts"),
+        F.count_if((k == "contact") & (F.col("value") != F.col("subscriber"))).alias("contacts"),
         F.coalesce(F.sum(F.when(k == "record", F.col("n"))), F.lit(0)).cast("long").alias("records"),
         F.count_if(k == "device").alias("devices"),
         F.count_if(k == "uin").alias("uins"),

@@ -35,7 +35,7 @@ def unpack_lists(df: DataFrame, line: str = "line", keep=()) -> DataFrame:
     return (pieces.filter(F.col("piece") != "")
             .select(*keep, "key", (F.col("pos0") + 1).alias("pos"), item.alias("item"),
                     wtxt.alias("_w"))
-            .filter(F.col("_w").rlike("^[0-9]+$"))
+            .filter(F.col("_w").rlike(r"^[0-9]+\z"))
             .withColumn("weight", F.col("_w").try_cast("long"))
             .filter(F.col("weight").isNotNull())
             .drop("_w"))

@@ -14,6 +14,18 @@ def json_string_field(doc: Column, name: str) -> Column:
     return F.when(F.schema_of_variant(sub) == "STRING", F.try_variant_get(doc, path, "string"))
 
 
+def is_one_object(body: Column) -> Column:
+    """Whether a text is one JSON object and nothing else but white space.
+
+    The parser stops after the first value, so the text is also parsed inside
+    brackets and inside an object, where anything after it is an error.
+    """
+    inside = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
+    return (F.schema_of_variant(F.try_parse_json(body)).startswith("OBJECT") & field.isNotNull()
+            & inside.isNotNull() & F.try_variant_get(inside, "$[1]", "variant").isNull())
+
+
 def parse_requests(lines: DataFrame, body: str = "body", case_field: str = "guid",
                    id_field: str = "sfz", phone_field: str = "tel",
                    keep=("line_no", "received_at")) -> DataFrame:
@@ -29,7 +41,7 @@ def parse_requests(lines: DataFrame, body: str = "body", case_field: str = "guid
     keep = list(keep)
     parsed = lines.select(
         *keep,
-        F.schema_of_variant(doc).startswith("OBJECT").alias("_obj"),
+        is_one_object(F.col(body)).alias("_obj"),
         json_string_field(doc, case_field).alias("case_id"),
         json_string_field(doc, id_field).alias("id_number"),
         json_string_field(doc, phone_field).alias("phone"),
@@ -41,7 +53,7 @@ def parse_requests(lines: DataFrame, body: str = "body", case_field: str = "guid
 def skipped_requests(lines: DataFrame, body: str = "body", case_field: str = "guid") -> DataFrame:
     """Lines that ``parse_requests`` skips, for reporting with a run."""
     doc = F.try_parse_json(F.col(body))
-    ok = F.schema_of_variant(doc).startswith("OBJECT") & json_string_field(doc, case_field).isNotNull()
+    ok = is_one_object(F.col(body)) & json_string_field(doc, case_field).isNotNull()
     return lines.filter(~F.coalesce(ok, F.lit(False)))
 
 

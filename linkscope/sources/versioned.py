@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("note", T.StringType()),
     T.StructField("written_at", T.TimestampType()),
+    T.StructField("folder", T.StringType()),
+    T.StructField("buckets", T.IntegerType()),
 ])
 
 
@@ -43,8 +46,16 @@ class VersionedTable:
         log = self.log()
         return log[-1].version if log else None
 
+    def record(self, version: int):
+        """The log record of a committed version."""
+        return next(r for r in self.log() if r.version == version)
+
     def version_path(self, version: int) -> str:
-        return f"{self.path}/v{version:06d}"
+        return f"{self.path}/{self.record(version).folder}"
+
+    def new_folder(self, version: int) -> str:
+        """A folder name no other attempt uses, so an interrupted write blocks nothing."""
+        return f"v{version:06d}-{uuid.uuid4().hex[:8]}"
 
     def read(self, version: int | None = None) -> DataFrame | None:
         """Read a version (default: the latest); None when nothing is committed."""
@@ -60,14 +71,15 @@ class VersionedTable:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.version_path(version))
-        self.log_version(version, note)
+        folder = self.new_folder(version)
+        writer.parquet(f"{self.path}/{folder}")
+        self.log_version(version, folder, note)
         return version
 
-    def log_version(self, version: int, note: str = "") -> None:
+    def log_version(self, version: int, folder: str, note: str = "", buckets: int | None = None) -> None:
         """Record a fully written version; readers see it from now on."""
         entry = self.spark.createDataFrame(
-            [(version, note, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))], LOG_SCHEMA)
+            [(version, note, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), folder, buckets)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").json(f"{self.path}/_versions")
 
     def notes(self) -> list[str]:
@@ -101,16 +113,18 @@ class BucketedTable(VersionedTable):
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._tag = hashlib.md5(self.path.encode()).hexdigest()[:12]
 
-    def _name(self, version: int) -> str:
-        return f"versioned_{self._tag}_v{version}"
+    def _name(self, folder: str) -> str:
+        return f"versioned_{self._tag}_{folder.replace('-', '_')}"
 
     def _register(self, version: int) -> str:
-        name = self._name(version)
+        """Register a version with the bucket count it was written with."""
+        record = self.record(version)
+        name = self._name(record.folder)
         cols = ", ".join(self.keys)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({self.schema}) USING parquet "
-            f"CLUSTERED BY ({cols}) SORTED BY ({cols}) INTO {self.buckets} BUCKETS "
-            f"LOCATION '{self.version_path(version)}'")
+            f"CLUSTERED BY ({cols}) SORTED BY ({cols}) INTO {record.buckets} BUCKETS "
+            f"LOCATION '{self.path}/{record.folder}'")
         return name
 
     def read(self, version: int | None = None) -> DataFrame | None:
@@ -120,8 +134,9 @@ class BucketedTable(VersionedTable):
     def write(self, df: DataFrame, note: str = "", partition_by=None) -> int:
         current = self.current_version()
         version = 1 if current is None else current + 1
+        folder = self.new_folder(version)
         (df.repartition(self.buckets, *self.keys).write.mode("errorifexists")
          .bucketBy(self.buckets, *self.keys).sortBy(*self.keys)
-         .option("path", self.version_path(version)).saveAsTable(self._name(version)))
-        self.log_version(version, note)
+         .option("path", f"{self.path}/{folder}").saveAsTable(self._name(folder)))
+        self.log_version(version, folder, note, self.buckets)
         return version

@@ -9,8 +9,6 @@ replay, and the current value of a key is its row from the latest batch.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from linkscope.operators.relational import latest_per_key
@@ -18,13 +16,16 @@ from linkscope.operators.relational import latest_per_key
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` (a file or a folder of files) as a stream
     with the table's declared schema."""
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(files_per_trigger))
-    if os.path.isdir(path):
+    table = spark.read.parquet(path)
+    reader = spark.readStream.schema(table.schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
+    # Spark lists the files, so the folder may be on any file system.
+    if not all(file.endswith(f"/{name}.parquet") for file in table.inputFiles()):
         return reader.parquet(path)
     # A single-file table: stream its folder, admitting only that file.
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)

@@ -17,7 +17,7 @@ def spooled_stream(spark: SparkSession, directory: str, pattern: str = "*",
                    files_per_trigger: int | None = None) -> DataFrame:
     """Streaming lines of finished files with their file and split position:
     file_path, block_start, value."""
-    reader = (spark.readStream.format("text").option("recursiveFileLookup", "true")
+    reader = (spark.readStream.format("text").option("recursiveFileLookup", "true").option("lineSep", "\n")
               .option("pathGlobFilter", pattern))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))

@@ -98,7 +98,7 @@ def _split_table(spark, folder, name, parts, base):
 
 def test_stream_counts_equal_batch_counts_across_batches(spark, sf0001):
     base = _split_table(spark, sf0001, "web_traffic", 4, tempfile.mkdtemp(prefix="stream-"))
-    run_changelog(host_totals(table_stream(spark, base, "web_traffic")), f"{base}/out", f"{base}/ckpt")
+    run_changelog(host_totals(table_stream(spark, base, "web_traffic", files_per_trigger=1)), f"{base}/out", f"{base}/ckpt")
     got = {r.host: r.n for r in read_changelog(spark, f"{base}/out", ["host"]).collect()}
     from linkscope.plans.traffic import host_hit_counts
     assert got == {r.host: r.n for r in host_hit_counts(spark, sf0001).collect()}
@@ -107,7 +107,7 @@ def test_stream_counts_equal_batch_counts_across_batches(spark, sf0001):
 
 def test_streamed_edges_equal_merged_edges(spark, sf0001):
     base = _split_table(spark, sf0001, "call_records", 3, tempfile.mkdtemp(prefix="stream-"))
-    run_changelog(contact_edge_totals(table_stream(spark, base, "call_records")), f"{base}/out", f"{base}/ckpt")
+    run_changelog(contact_edge_totals(table_stream(spark, base, "call_records", files_per_trigger=1)), f"{base}/out", f"{base}/ckpt")
     got = {(r.src, r.dst): r.weight for r in read_changelog(spark, f"{base}/out", ["src", "dst"]).collect()}
     from linkscope.plans.contacts import merge_contact_edges
     assert got == {(r.src, r.dst): r.weight for r in merge_contact_edges(spark, sf0001).collect()}
