@@ -92,13 +92,13 @@ def sentence_words(texts: pa.Array) -> pa.Array:
         [pa.array(features, pa.list_(pa.int32())), pa.array(sentences, pa.list_(pa.int32()))], ["words", "sentences"])
 
 
-def uneven_features(features: np.ndarray, documents: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def uneven_features(words: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """The features whose share of toxic documents differs most from that of others (chi-squared)."""
-    pairs = np.unique(documents * (1 << FEATURE_BITS) + features)
-    present, owner = pairs & ((1 << FEATURE_BITS) - 1), pairs >> FEATURE_BITS
-    size = 1 << FEATURE_BITS
-    seen = np.bincount(present, minlength=size).astype(float)
-    toxic = np.bincount(present, labels[owner].astype(float), minlength=size)
+    seen, toxic = np.zeros(1 << FEATURE_BITS), np.zeros(1 << FEATURE_BITS)
+    for own, label in zip(words, labels, strict=True):
+        present = np.unique(own)
+        seen[present] += 1
+        toxic[present] += label
     rate = labels.mean()
     uneven = np.where(seen >= MIN_DOCUMENTS, (toxic - seen * rate) ** 2 / np.maximum(seen * rate * (1 - rate), 1e-9), 0)
     best = np.argsort(-uneven, kind="stable")[:KEPT_FEATURES]
@@ -116,19 +116,21 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     label = found["label"].to_numpy()
     if not label.any():
         return weights
-    sizes = np.array([len(x) for x in found["words"]], np.int64)
-    words = found["words"].combine_chunks().flatten().to_numpy().astype(np.int64)
-    sentence = found["sentences"].combine_chunks().flatten().to_numpy().astype(np.int64)
-    document = np.repeat(np.arange(len(label)), sizes)
-    kept = uneven_features(words, document, label)
-    # Number the sentences that hold words through the whole sample.
-    sentence_ids, sentence = np.unique(document * (1 << 32) + sentence, return_inverse=True)
-    owner = sentence_ids >> 32
-    place = np.searchsorted(kept, words)
-    place[place == len(kept)] = 0
-    used = kept[place] == words if len(kept) else np.zeros(len(words), bool)
-    pairs = np.unique(sentence[used] * len(kept) + place[used]) if used.any() else np.zeros(0, np.int64)
-    sentence, place = pairs // max(len(kept), 1), pairs % max(len(kept), 1)
+    none = np.zeros(0, np.int32)
+    words, sentences = ([none if x.values is None else x.values.to_numpy() for x in found[c]] for c in ("words", "sentences"))
+    kept = uneven_features(words, label)
+    place_of = np.full(1 << FEATURE_BITS, -1)
+    place_of[kept] = np.arange(len(kept))
+    # Sentences that hold words are numbered through the sample; of their words only features stay in memory.
+    pairs, spoken = [np.zeros(0, np.int64)], []
+    for own, numbers in zip(words, sentences, strict=True):
+        _, dense = np.unique(numbers, return_inverse=True)
+        places = place_of[own]
+        used = places >= 0
+        pairs.append(np.unique((dense[used] + sum(spoken[-1:])) * max(len(kept), 1) + places[used]))
+        spoken.append(sum(spoken[-1:]) + (int(dense[-1]) + 1 if len(dense) else 0))
+    owner = np.repeat(np.arange(len(label)), np.diff([0, *spoken]))
+    sentence, place = np.divmod(np.concatenate(pairs), max(len(kept), 1))
 
     fitted = np.zeros(len(kept) + 1)
     fitted[-1] = -5.0
