@@ -1,6 +1,6 @@
 """Job name -> job function, for the command line."""
 
-from linkscope.plans import accounts, cases, contacts, dictionaries, seeds, sketches, traffic
+from linkscope.plans import accounts, cases, cells, contacts, dictionaries, record_files, seeds, sketches, traffic
 from linkscope.streaming import jobs
 
 JOBS = {
@@ -59,6 +59,10 @@ JOBS = {
     "subscriber_device_pairs": traffic.subscriber_device_pairs,
     "subscriber_mac_pairs": traffic.subscriber_mac_pairs,
     "subscriber_uin_pairs": traffic.subscriber_uin_pairs,
+    "cell_busy_hours": cells.cell_busy_hours,
+    "delimited_traffic_load": record_files.delimited_traffic_load,
+    "named_field_counts": record_files.named_field_counts,
+    "subscriber_web_sessions": traffic.subscriber_web_sessions,
     "top_contacts_per_subscriber": contacts.top_contacts_per_subscriber,
     "top_hosts": traffic.top_hosts,
     "uin_owner_lists": seeds.uin_owner_lists,

@@ -147,7 +147,7 @@ def shared_neighbour_scores(seed_contacts: DataFrame, candidates: DataFrame,
                          "candidate"))
     shared = cand_recent.join(seed_contacts.select("seed", "contact", "degree"), ["seed", "contact"])
     w = weights.filter(F.col("w") > 0).select("degree", (1.0 / F.col("w")).alias("inv_w"))
-    scored = (shared.join(F.broadcast(w), "degree", "left")
+    scored = (shared.join(w, "degree", "left")
               .groupBy("seed", "candidate")
               .agg(F.count(F.lit(1)).alias("overlap"),
                    F.coalesce(F.sum("inv_w"), F.lit(0.0)).alias("score")))

@@ -11,6 +11,7 @@ from linkscope.operators.relational import (first_n_distinct, latest_per_key,
                                             one_per_record)
 from linkscope.plans.inputs import requests
 from linkscope.plans.seeds import identifier_linked_subscribers, similar_subscribers_top3
+from linkscope.session import scratch_path
 from linkscope.sources.tables import read_table
 from linkscope.sources.versioned import BucketedTable
 
@@ -104,9 +105,10 @@ def load_owners(table: BucketedTable, crm: DataFrame) -> int:
 
 def crm_phone_current_owner(spark: SparkSession, folder: str) -> DataFrame:
     """Per normalised phone, the customer line holding it now (latest update,
-    then larger crm_id)."""
-    crm = read_table(spark, folder, "crm_records")
-    return current_owners(owner_lines(crm)).select("phone", "crm_id", "id_number", "active")
+    then larger crm_id), loaded into a new owner table."""
+    table = owner_table(spark, scratch_path(spark, "phone-owners"))
+    load_owners(table, read_table(spark, folder, "crm_records"))
+    return table.read().select("phone", "crm_id", "id_number", "active")
 
 
 def result_lines(matches: DataFrame, links: DataFrame, similar: DataFrame) -> DataFrame:

@@ -402,6 +402,48 @@ SELECT key, item, weight FROM ok WHERE snapshot = (SELECT s FROM latest)
   AND NOT EXISTS (SELECT 1 FROM ok o WHERE o.key = ok.key AND o.item = ok.item AND o.snapshot < (SELECT s FROM latest))"""
 
 
+RECORD_FILE_CTES = r"""
+rf AS (SELECT file_name, string_split(file_name, '/')[-1] AS base_name, record_separator AS sep,
+              CASE WHEN starts_with(content, chr(65279)) THEN substr(content, 2) ELSE content END AS body FROM record_files),
+cut AS (SELECT file_name, base_name, CASE WHEN coalesce(sep, '') = '' THEN regexp_split_to_array(body, '\r\n|\r|\n')
+                                          ELSE string_split(body, sep) END AS pieces FROM rf),
+numbered AS (SELECT file_name, base_name, len(pieces) AS n, unnest(pieces) AS record,
+                    unnest(range(len(pieces))) AS record_no FROM cut),
+recs AS (SELECT file_name, record_no, list_reverse(fields) AS names, len(fields) AS width,
+                string_split(regexp_replace(record, '\t+$', ''), chr(9)) AS v
+         FROM numbered JOIN file_layouts USING (base_name) WHERE record <> '' OR record_no < n - 1),
+full_recs AS (SELECT * FROM recs WHERE len(v) >= width)"""
+NAMED_FIELD_COUNTS = _with(RECORD_FILE_CTES) + """
+SELECT v[width + 1 - list_position(names, 'name')] AS name, count(*)::BIGINT AS n FROM full_recs
+WHERE list_contains(names, 'name') GROUP BY 1"""
+DELIMITED_TRAFFIC_LOAD = _with(RECORD_FILE_CTES, """
+picked AS (SELECT file_name, record_no, """ + ", ".join(
+    f"CASE WHEN list_contains(names, '{c}') THEN v[width + 1 - list_position(names, '{c}')] END AS {c}"
+    for c in ("ts", "subscriber", "device_id", "host", "url", "referer")) + " FROM full_recs)") + """
+SELECT file_name, record_no, CASE WHEN regexp_full_match(ts, '[0-9]{14}') THEN try_strptime(ts, '%Y%m%d%H%M%S') END AS ts,
+       subscriber, device_id, host, url, referer FROM picked"""
+
+CELL_BUSY_HOURS = """
+WITH c AS (SELECT DISTINCT cdr_id, cell_id, epoch_us(start_time) AS s,
+                  epoch_us(start_time) + greatest(coalesce(duration_s, 0), 0)::BIGINT * 1000000 AS e FROM call_records),
+h AS (SELECT cell_id, s, e, unnest(generate_series(s // 3600000000, e // 3600000000)) AS hour FROM c),
+l AS (SELECT cell_id, hour, sum(least(e, (hour + 1) * 3600000000) - greatest(s, hour * 3600000000))::BIGINT AS busy,
+             count(*) FILTER (WHERE s // 3600000000 = hour)::BIGINT AS calls
+      FROM h WHERE hour * 3600000000 < e OR hour = s // 3600000000 GROUP BY cell_id, hour),
+r AS (SELECT *, row_number() OVER (PARTITION BY cell_id, hour // 24 ORDER BY busy DESC, hour) AS rn FROM l)
+SELECT cell_id, DATE '1970-01-01' + (hour // 24)::INTEGER AS day, make_timestamp(hour * 3600000000) AS busy_hour,
+       busy / 3600000000.0 AS erlangs, calls FROM r WHERE rn = 1"""
+
+SUBSCRIBER_WEB_SESSIONS = """
+WITH t AS (SELECT DISTINCT log_id, right(subscriber, 11) AS subscriber, ts, lower(host) AS host, bytes_down
+           FROM web_traffic WHERE length(subscriber) >= 11 AND ts IS NOT NULL),
+g AS (SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY subscriber ORDER BY ts, log_id) <= INTERVAL 30 MINUTE
+                     THEN 0 ELSE 1 END AS opens FROM t),
+s AS (SELECT *, sum(opens) OVER (PARTITION BY subscriber ORDER BY ts, log_id ROWS UNBOUNDED PRECEDING) AS session FROM g)
+SELECT subscriber, min(ts) AS started_at, max(ts) AS ended_at, count(*)::BIGINT AS records,
+       count(DISTINCT host)::BIGINT AS hosts, sum(bytes_down)::BIGINT AS bytes FROM s GROUP BY subscriber, session"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every job the SQL can state exactly."""
     return {name.lower(): sql for name, sql in globals().items()

@@ -1,7 +1,6 @@
 """Analytics with a stated error bound: heavy hitters, distinct counts and
-quantiles.  Quantiles use a mergeable sketch; counts are exact where a sketch
-could not guarantee the bound.  Everything aggregates map-side first, so hot
-keys never meet in one task."""
+quantiles.  Distinct counts and quantiles use mergeable sketches.  Everything
+aggregates map-side first, so hot keys never meet in one task."""
 
 from __future__ import annotations
 
@@ -12,6 +11,8 @@ from linkscope.operators.graph import list_degrees, merge_edges
 from linkscope.plans.inputs import HUB_LIMIT, period_edges, traffic
 from linkscope.sources.tables import read_table
 
+SKETCH_BITS = 14
+
 
 def approx_top_hosts(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
     """Hosts holding at least ``share`` of all records, with their counts.
@@ -26,16 +27,15 @@ def approx_top_hosts(spark: SparkSession, folder: str, share: float = 0.01) -> D
 
 
 def distinct_per_key(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
-    """Exact distinct ``value`` count per ``key`` in two partial aggregations:
-    (key, value) pairs first, spread by both columns, then one count per key,
-    so a hot key is counted map-side rather than gathered in one task.
+    """Distinct ``value`` count per ``key`` from mergeable HLL sketches.
 
-    A HyperLogLog sketch cannot promise a bounded relative error for small
-    sets: one register collision turns 14 into 13.  Counts here are exact,
-    which meets any error bound, at the cost of shuffling distinct pairs.
+    Each task sends one sketch per key, so no pairs are shuffled.  Small sets are
+    held as lists and counted exactly; with 2^14 registers the standard error of
+    large ones is under 1%.
     """
-    pairs = df.select(key, value).filter(F.col(value).isNotNull()).distinct()
-    return pairs.groupBy(key).agg(F.count(F.lit(1)).cast("double").alias(name))
+    sketch = F.hll_sketch_agg(value, F.lit(SKETCH_BITS))
+    return (df.filter(F.col(value).isNotNull()).groupBy(key)
+            .agg(F.hll_sketch_estimate(sketch).cast("double").alias(name)))
 
 
 def approx_distinct_subscribers_per_host(spark: SparkSession, folder: str) -> DataFrame:

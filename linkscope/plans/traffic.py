@@ -3,7 +3,7 @@ embedded-number detection, host rankings, validation and subscriber profiles."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkscope.functions import (contains_any, embeds_mobile, has_mac, last_mac, normalise_mac,
@@ -117,10 +117,37 @@ def hourly_host_traffic(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("records"), F.count_if(late).alias("late")))
 
 
-def traffic_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """All web_traffic columns of each record plus ``reason`` and the cleaned
-    ``subscriber_norm``; the basis of the clean and quarantine tables."""
-    t = traffic(spark, folder, read_table(spark, folder, "web_traffic").columns)
+def subscriber_web_sessions(spark: SparkSession, folder: str, idle_minutes: int = 30) -> DataFrame:
+    """Each subscriber's traffic in sessions separated by more than ``idle_minutes``.
+
+    Records within one slot as long as the idle time always share a session, so
+    they are first added up per slot and host.  Only slots are put in order, and a
+    busy subscriber has no more of these than the time span holds.
+    """
+    idle = idle_minutes * 60_000_000
+    t = traffic(spark, folder, ["subscriber", "ts", "host", "bytes_down"])
+    slot = F.floor(F.unix_micros("ts") / idle)
+    ensure_checkpoint_dir(spark)
+    # Staged: the sums are put in order, then joined back.
+    parts = (t.select(normalise_phone("subscriber").alias("subscriber"), slot.alias("slot"), F.lower("host").alias("host"),
+                      "ts", "bytes_down")
+             .filter(F.col("subscriber").isNotNull()).groupBy("subscriber", "slot", "host")
+             .agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("n"),
+                  F.sum("bytes_down").alias("bytes")).checkpoint())
+    slots = parts.groupBy("subscriber", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    in_order = Window.partitionBy("subscriber").orderBy("slot")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    opened = slots.withColumn("opened", F.when(pause.isNull() | (pause > idle), F.col("first")))
+    sessions = opened.select("subscriber", "slot", F.last("opened", ignorenulls=True).over(in_order).alias("started_at"))
+    return (parts.join(sessions, ["subscriber", "slot"]).groupBy("subscriber", "started_at")
+            .agg(F.max("last").alias("ended_at"), F.sum("n").alias("records"),
+                 F.count_distinct("host").alias("hosts"), F.sum("bytes").alias("bytes")))
+
+
+def traffic_checks(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    """``columns`` (default: all) of each web_traffic record plus ``reason`` and the
+    cleaned ``subscriber_norm``; the basis of the clean and quarantine tables."""
+    t = traffic(spark, folder, columns or read_table(spark, folder, "web_traffic").columns)
     s = F.col("subscriber")
     stripped = F.when(s.startswith("86"), s.substr(F.lit(3), F.lit(1 << 30))).otherwise(s)
     valid = stripped.rlike(r"^1[0-9]{10}\z")
@@ -136,7 +163,7 @@ def traffic_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 def traffic_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Every record with its first failing check, or 'ok'."""
-    return traffic_checks(spark, folder).select(
+    return traffic_checks(spark, folder, ["subscriber", "url", "ts", "received_at"]).select(
         "log_id", F.col("subscriber_norm").alias("subscriber"), "reason")
 
 

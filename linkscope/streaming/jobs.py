@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from linkscope.functions import (embeds_mobile, has_allowed_prefix, last_mac,
                                  normalise_phone, uri_host, url_decode_strict)
 from linkscope.plans.cases import request_ids
-from linkscope.session import scratch_path
+from linkscope.session import ensure_checkpoint_dir, scratch_path
 from linkscope.sources.account_log import malformed_account_lines, parse_account_lines
 from linkscope.sources.tables import read_table
 from linkscope.streaming.runner import (read_changelog, run_append, run_changelog,
@@ -45,8 +45,10 @@ def host_totals(records: DataFrame) -> DataFrame:
 
 
 def mac_sightings(records: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Records whose decoded URL carries a watch-listed MAC, each log_id once."""
-    keys = watchlist.select(F.regexp_replace("mac", r"^\s+|\s+$", "").alias("mac")).distinct()
+    """Records whose decoded URL carries a watch-listed MAC, each log_id once.
+    The list is read once, when the stream is built."""
+    ensure_checkpoint_dir(watchlist.sparkSession)
+    keys = watchlist.select(F.regexp_replace("mac", r"^\s+|\s+$", "").alias("mac")).distinct().checkpoint()
     found = (records.select("log_id", "subscriber", "url").dropDuplicates(["log_id"])
              .select("log_id", "subscriber", last_mac(url_decode_strict("url"), ":,-").alias("mac"))
              .filter(F.col("mac").isNotNull()))
@@ -72,9 +74,11 @@ def windowed_host_counts(records: DataFrame, window: str = "1 hour", delay: str
 
 
 def case_matches(crm: DataFrame, requests_by_id: DataFrame) -> DataFrame:
-    """New (case_id, phone) matches of active customer lines, each once."""
+    """New (case_id, phone) matches of active customer lines, each once.  The
+    requests are read once, when the stream is built."""
+    ensure_checkpoint_dir(requests_by_id.sparkSession)
     active = crm.filter(F.col("removed") == "0").select("id_number", "phone")
-    return (active.join(requests_by_id, "id_number").select("case_id", "phone")
+    return (active.join(requests_by_id.checkpoint(), "id_number").select("case_id", "phone")
             .dropDuplicates(["case_id", "phone"]))
 
 

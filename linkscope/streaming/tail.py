@@ -11,7 +11,8 @@ Exactly-once delivery comes from Spark: offsets are logged before a batch runs
 and committed after the sink commits, and a restarted query replays the logged
 range.  The reader also writes its latest planned positions to
 ``positions_file`` so that, after a restart, the cap is counted from there and
-an offset can never move backwards.
+an offset can never move backwards.  Without that file the first batch after a
+start has no cap.
 
 The log folder must be visible to the driver and every executor as a POSIX
 path (a shared mount), since lines are read with ordinary file I/O.
@@ -19,11 +20,13 @@ path (a shared mount), since lines are read with ordinary file I/O.
 
 from __future__ import annotations
 
+import codecs
 import fnmatch
 import json
 import os
 import sys
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,6 +103,7 @@ class TailReader(DataSourceStreamReader):
         self.max_lines = cap if cap > 0 else None
         self.positions_file = options.get("positionsFile")
         self.planned = self._load_positions()
+        self.started = False
 
     def _load_positions(self) -> dict:
         if self.positions_file and os.path.exists(self.positions_file):
@@ -120,13 +124,17 @@ class TailReader(DataSourceStreamReader):
 
     def latestOffset(self) -> dict:
         files = _list_files(self.root, self.pattern)
+        # Without stored positions a restarted reader can't tell how far the stream
+        # got.  Planning to each file's last line end never falls short of that.
+        cap = self.max_lines if self.positions_file or self.started else None
+        self.started = True
         out = dict(self.planned)
         for rel, size in files.items():
             start = out.get(rel, 0)
             if size < start:
                 # Truncated in place: start over from the beginning.
                 start = 0
-            out[rel] = _line_end(os.path.join(self.root, rel), start, size, self.max_lines)
+            out[rel] = _line_end(os.path.join(self.root, rel), start, size, cap)
         self.planned = out
         self._save_positions()
         return {"files": out}
@@ -189,10 +197,30 @@ def with_text(lines: DataFrame) -> DataFrame:
     return lines.withColumn("text", F.try_validate_utf8(F.col("raw").cast("string")))
 
 
+def _decoder(charset: str, policy: str):
+    """Bytes to text in a charset that Python knows; with ``skip``, NULL where that fails."""
+    codecs.lookup(charset)
+
+    def text_of(line: bytes | None) -> str | None:
+        try:
+            return None if line is None else line.decode(charset, "replace" if policy == "replace" else "strict")
+        except UnicodeDecodeError:
+            if policy == "skip":
+                return None
+            raise
+
+    def decode(raw: pa.Array) -> pa.Array:
+        return pa.array([text_of(line) for line in raw.to_pylist()], pa.string())
+
+    return F.arrow_udf(decode, "string")
+
+
 def decode_lines(lines: DataFrame, charset: str = "UTF-8", policy: str = "skip") -> DataFrame:
     """Decode raw lines with a charset and an error policy: ``skip`` drops
     undecodable lines, ``replace`` substitutes U+FFFD, ``fail`` stops the job.
     A trailing CR is removed.  Output: file_name, line_offset, text."""
+    if policy not in ("skip", "replace", "fail"):
+        raise ValueError(f"unknown policy {policy!r}")
     raw = F.col("raw")
     if charset.upper().replace("_", "-") in ("UTF-8", "UTF8"):
         as_text = raw.cast("string")
@@ -201,19 +229,14 @@ def decode_lines(lines: DataFrame, charset: str = "UTF-8", policy: str = "skip")
             out = lines.filter(valid).withColumn("text", as_text)
         elif policy == "replace":
             out = lines.withColumn("text", F.make_valid_utf8(as_text))
-        elif policy == "fail":
+        else:
             out = lines.withColumn("text", F.when(valid, as_text).otherwise(
                 F.raise_error(F.concat(F.lit("undecodable line in "), F.col("file_name")))))
-        else:
-            raise ValueError(f"unknown policy {policy!r}")
     else:
-        # Other charsets go through Spark's decoder, which rejects malformed
-        # input; ``skip`` keeps only lines that round-trip through it.
-        decoded = F.decode(raw, charset)
+        # Spark's own decoder knows few charsets and can't skip or replace.
+        out = lines.withColumn("text", _decoder(charset, policy)(raw))
         if policy == "skip":
-            out = lines.withColumn("text", decoded).filter(F.encode("text", charset) == raw)
-        else:
-            out = lines.withColumn("text", decoded)
+            out = out.filter(F.col("text").isNotNull())
     return out.select("file_name", "line_offset",
                       F.regexp_replace("text", r"\r\z", "").alias("text"))
 

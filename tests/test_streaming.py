@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 
 from linkscope.streaming.jobs import contact_edge_totals, host_totals
 from linkscope.streaming.runner import read_changelog, run_append, run_changelog, table_stream
@@ -71,6 +72,24 @@ def test_decode_policies_and_counters(spark):
     assert (counts.received, counts.accepted, counts.bytes) == (3, 2, 6)
 
 
+def test_decode_policies_of_another_charset(spark):
+    # Made-up lines for the test: GBK text, then bytes that are not GBK.
+    df = spark.createDataFrame([("f", 0, bytearray("日志".encode("gbk"))), ("f", 5, bytearray(b"a\xff"))],
+                               "file_name string, line_offset long, raw binary")
+    assert [r.text for r in decode_lines(df, "GBK", "skip").collect()] == ["日志"]
+    assert [r.text for r in decode_lines(df, "GBK", "replace").orderBy("line_offset").collect()] == ["日志", "a\ufffd"]
+    with pytest.raises(Exception, match="decode"):
+        decode_lines(df, "GBK", "fail").collect()
+
+
+def test_tail_restart_without_positions_repeats_nothing(spark):
+    base = tempfile.mkdtemp(prefix="tail-")
+    _append(f"{base}/logs/a.log", b"".join(b"%d\n" % i for i in range(250)))
+    for _ in range(2):
+        run_append(tail_lines(spark, f"{base}/logs"), f"{base}/out", f"{base}/ckpt", trigger=POLL)
+        assert spark.read.parquet(f"{base}/out").count() == 250
+
+
 def test_spooled_files_ingested_once(spark):
     base = tempfile.mkdtemp(prefix="spool-")
     # Made-up finished log files for the test.
