@@ -24,7 +24,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkscope.llm import linear
+from linkscope.llm.decontamination import sized
 from linkscope.llm.text import Block, blocks
+from linkscope.session import ensure_checkpoint_dir
 from linkscope.sources.tables import read_table
 
 ORDER = 4
@@ -201,11 +203,12 @@ def count_runs(batches):
 
 def train_languages(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, max_runs: int = MAX_RUNS) -> LanguageModels:
     """Fit on ``text`` and ``lang`` of at most ``sample_rows`` documents a language outside the held-out fold."""
+    ensure_checkpoint_dir(docs.sparkSession)
     known = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & (linear.fold() != linear.HELD_OUT_FOLD))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (known.select("lang", "doc_id").withColumn("_n", F.row_number().over(order))
               .filter(F.col("_n") <= sample_rows).select("doc_id").distinct())
-    sample = known.select("doc_id", "lang", F.col("text").cast("binary").alias("text")).join(chosen, "doc_id")
+    sample = known.select("doc_id", "lang", F.col("text").cast("binary").alias("text")).join(sized(chosen), "doc_id")
     calibrating = linear.fold() == linear.CALIBRATION_FOLD
     counted = (sample.filter(~calibrating).select("lang", "text")
                .mapInArrow(count_runs, "lang string, run bigint, n bigint")
