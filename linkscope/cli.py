@@ -161,8 +161,10 @@ def main(argv=None) -> int:
         p.add_argument("job")
         p.add_argument("--tables", required=True)
         p.add_argument("--output", required=True)
+        p.add_argument("--hub-limit", type=int, help="contacts beyond which a number is left out; 0: no limit")
     args = parser.parse_args(argv)
     spark = build_session()
+    hubs = {} if getattr(args, "hub_limit", None) is None else {"hub_limit": args.hub_limit or None}
     if args.cmd == "call-edges":
         call_edges_from_text(spark, args.input, args.output, args.settings)
     elif args.cmd == "merge-edges":
@@ -171,10 +173,10 @@ def main(argv=None) -> int:
         case_matches_from_text(spark, args.requests, args.register, args.output, args.settings)
     elif args.cmd == "export":
         from linkscope.exports import EXPORTS
-        EXPORTS[args.job](spark, args.tables, args.output)
+        EXPORTS[args.job](spark, args.tables, args.output, **hubs)
     else:
         from linkscope import jobs_index
-        jobs_index.JOBS[args.job](spark, args.tables).write.mode("overwrite").parquet(args.output)
+        jobs_index.JOBS[args.job](spark, args.tables, **hubs).write.mode("overwrite").parquet(args.output)
     return 0
 
 

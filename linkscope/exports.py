@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from linkscope.plans import accounts, cases, contacts, dictionaries, seeds, traffic
+from linkscope.plans.inputs import HUB_LIMIT
 from linkscope.sources.keyed import KeyedTable
 from linkscope.sources.packed import pack_lists
 from linkscope.sources.requests import skipped_requests
@@ -14,14 +15,14 @@ from linkscope.sources.sinks import write_delimited
 from linkscope.sources.tables import read_table
 
 
-def ranked_lists_packed(spark: SparkSession, tables: str, out: str) -> None:
+def ranked_lists_packed(spark: SparkSession, tables: str, out: str, hub_limit: int | None = HUB_LIMIT) -> None:
     """One ``src TAB dst:weight|...`` line per subscriber."""
-    packed = pack_lists(contacts.ranked_contact_lists(spark, tables))
+    packed = pack_lists(contacts.ranked_contact_lists(spark, tables, hub_limit))
     packed.select("line").write.mode("overwrite").text(out)
 
 
-def inverted_lists_packed(spark: SparkSession, tables: str, out: str) -> None:
-    packed = pack_lists(contacts.inverted_contact_lists(spark, tables), key="key", item="item")
+def inverted_lists_packed(spark: SparkSession, tables: str, out: str, hub_limit: int | None = HUB_LIMIT) -> None:
+    packed = pack_lists(contacts.inverted_contact_lists(spark, tables, hub_limit), key="key", item="item")
     packed.select("line").write.mode("overwrite").text(out)
 
 
@@ -34,9 +35,9 @@ def merged_edges_lines(spark: SparkSession, tables: str, out: str) -> None:
     write_delimited(contacts.merge_contact_edges(spark, tables), out)
 
 
-def contact_degree_lines(spark: SparkSession, tables: str, out: str) -> None:
+def contact_degree_lines(spark: SparkSession, tables: str, out: str, hub_limit: int | None = HUB_LIMIT) -> None:
     """``node TAB degree`` lines sorted by node."""
-    write_delimited(contacts.contact_degrees(spark, tables), out, sort_by=["node"])
+    write_delimited(contacts.contact_degrees(spark, tables, hub_limit), out, sort_by=["node"])
 
 
 def first_five_lines(spark: SparkSession, tables: str, out: str) -> None:
@@ -62,10 +63,15 @@ def linked_lines(spark: SparkSession, tables: str, out: str) -> None:
 
 
 def case_result_file(spark: SparkSession, tables: str, out: str) -> None:
-    """All coded result lines as one text output, replacing the previous one."""
+    """All coded result lines in order, as part files of one folder, replacing the previous ones."""
     rows = cases.case_result_lines(spark, tables)
     write_delimited(rows.select("line", "case_id", "code", "ordinal"), out, columns=["line"],
-                    sort_by=["case_id", "code", "ordinal"], single_file=True)
+                    sort_by=["case_id", "code", "ordinal"])
+
+
+def phone_owner_table(spark: SparkSession, tables: str, out: str) -> None:
+    """Upsert the customer lines into the phone-keyed owner table at ``out``."""
+    cases.load_owners(cases.owner_table(spark, out), read_table(spark, tables, "crm_records"))
 
 
 def device_pair_lines(spark: SparkSession, tables: str, out: str, files: int = 8) -> None:
@@ -138,6 +144,7 @@ EXPORTS = {
     "similar_subscribers_top3": similar_lines,
     "identifier_linked_subscribers": linked_lines,
     "case_result_lines": case_result_file,
+    "crm_phone_current_owner": phone_owner_table,
     "subscriber_device_pairs": device_pair_lines,
     "watchlist_mac_sightings": watchlist_lines,
     "id_number_md5_dictionary": dictionary_lines,

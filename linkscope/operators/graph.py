@@ -79,10 +79,14 @@ def ranked_lists(edges: DataFrame, limit: int | None = 200, key: str = "src",
     """Each key's items ranked by weight descending, then item ascending.
 
     Keys with more than ``limit`` items are dropped entirely first, so every
-    window group holds at most ``limit`` rows.  Output: key, rank, item, weight.
+    window group holds at most ``limit`` rows.  Without a limit, large groups are
+    ranked across tasks.  Output: key, rank, item, weight.
     """
     kept = drop_hubs(edges.select(key, item, weight), limit, key)
-    ranked = rank_within(kept, key, [F.col(weight).desc(), F.col(item).asc()])
+    if limit is None:
+        ranked = rank_groups(kept, key, [(weight, True), (item, False)])
+    else:
+        ranked = rank_within(kept, key, [F.col(weight).desc(), F.col(item).asc()])
     return ranked.select(key, "rank", item, weight)
 
 

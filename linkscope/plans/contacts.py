@@ -45,14 +45,14 @@ def merge_contact_edges(spark: SparkSession, folder: str) -> DataFrame:
     return merged_edges(spark, folder).select("src", "dst", "weight", "periods")
 
 
-def ranked_contact_lists(spark: SparkSession, folder: str) -> DataFrame:
-    """Each subscriber's contacts ranked by total calls; hubs dropped."""
-    return ranked_lists(merged_edges(spark, folder, stage=True), HUB_LIMIT)
+def ranked_contact_lists(spark: SparkSession, folder: str, hub_limit: int | None = HUB_LIMIT) -> DataFrame:
+    """Each subscriber's contacts ranked by total calls; hubs dropped (``hub_limit`` None: none is)."""
+    return ranked_lists(merged_edges(spark, folder, stage=True), hub_limit)
 
 
-def contact_degrees(spark: SparkSession, folder: str) -> DataFrame:
+def contact_degrees(spark: SparkSession, folder: str, hub_limit: int | None = HUB_LIMIT) -> DataFrame:
     """Length of each ranked contact list (hubs have none)."""
-    return list_degrees(merged_edges(spark, folder), HUB_LIMIT)
+    return list_degrees(merged_edges(spark, folder), hub_limit)
 
 
 def top_contacts_per_subscriber(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
@@ -80,16 +80,16 @@ def new_contacts_recent(spark: SparkSession, folder: str, recent: int = 3) -> Da
             .select("src", "dst", F.col("weight").cast("long").alias("weight")))
 
 
-def hub_numbers(spark: SparkSession, folder: str) -> DataFrame:
+def hub_numbers(spark: SparkSession, folder: str, hub_limit: int = HUB_LIMIT) -> DataFrame:
     """Numbers removed by the hub limit, with contact and call counts."""
-    return hubs(merged_edges(spark, folder), HUB_LIMIT).select("node", "contacts", "calls")
+    return hubs(merged_edges(spark, folder), hub_limit).select("node", "contacts", "calls")
 
 
-def inverted_contact_lists(spark: SparkSession, folder: str) -> DataFrame:
+def inverted_contact_lists(spark: SparkSession, folder: str, hub_limit: int | None = HUB_LIMIT) -> DataFrame:
     """Per number, the subscribers whose lists hold it, ranked again; numbers
     listed by more than the limit are dropped."""
-    lists = ranked_contact_lists(spark, folder).checkpoint()
-    return invert_lists(lists, HUB_LIMIT).select("key", "rank", "item", "weight")
+    lists = ranked_contact_lists(spark, folder, hub_limit).checkpoint()
+    return invert_lists(lists, hub_limit).select("key", "rank", "item", "weight")
 
 
 def late_call_audit(spark: SparkSession, folder: str) -> DataFrame:

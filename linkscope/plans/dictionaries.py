@@ -41,9 +41,11 @@ def salted_row_keys(spark: SparkSession, folder: str, buckets: int = 20) -> Data
 
 
 def regions(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct region codes written as 6 digits: (region)."""
+    """Distinct region codes written as 6 digits: (region).  A longer code raises an error."""
     codes = read_table(spark, folder, "region_codes", ["region_code"])
-    return codes.select(F.lpad(F.col("region_code").cast("string"), 6, "0").alias("region")).distinct()
+    code = F.col("region_code").cast("string")
+    too_long = F.raise_error(F.concat(F.lit("region code has more than 6 digits: "), code))
+    return codes.select(F.when(F.length(code) > 6, too_long).otherwise(F.lpad(code, 6, "0")).alias("region")).distinct()
 
 
 def id_dictionary(spark: SparkSession, folder: str, algorithm: str = "md5",
