@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,8 @@ KINDS = ("email", "ip", "card", "phone")
 SAMPLE_ROWS = 3000
 #: Stretches used of them, and passes over these.
 SAMPLE_STRETCHES, PASSES = 1500, 8
-#: Pieces a span can have, at most.
-MAX_PIECES = 16
+#: Pieces and characters a span can have, at most; an address has up to 64 before the ``@`` and 255 behind it.
+MAX_PIECES, MAX_LENGTH = 16, 320
 #: How much likelier than no span a span must be to be added, as a difference of log scores.
 MARGIN = 2.0
 
@@ -43,7 +44,11 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-STRETCH = re.compile(r"[^\s@]{0,64}@[^\s@]{1,255}|[+(]?[0-9](?:[\x20().-]{0,3}[0-9]){6,59}")
+ADDRESS = r"[^\s@]{0,64}@[^\s@]{1,255}"
+# A run of digits is read whole, however long, so that no number is cut in two.
+STRETCH = re.compile(ADDRESS + r"|[+(]?[0-9](?:[\x20().-]{0,3}[0-9]){6,}+")
+# Training examples meet on the driver, so these are short.
+EXAMPLE = re.compile(ADDRESS + r"|[+(]?[0-9](?:[\x20().-]{0,3}[0-9]){6,59}")
 PIECE = re.compile(r"[0-9]+|[^\W\d_]+|.", re.S)
 
 Span = tuple[int, int, int]  # start, number of the kind, end
@@ -88,33 +93,37 @@ def span_features(text: str, before: str) -> list[str]:
             f"address {'@' in text[1:-1] and '.' in text.rpartition('@')[2]}", f"before {before}"]
 
 
+def boundaries(text: str) -> list[int]:
+    """Where the pieces of a stretch begin and end."""
+    return [0, *(m.end() for m in PIECE.finditer(text))]
+
+
 class Field:
     """Semi-Markov random field over the pieces of a stretch; kind -1 is a single piece outside any span."""
 
     def __init__(self) -> None:
         self.weights: dict[tuple[int, str], float] = defaultdict(float)
 
-    def candidates(self, text: str) -> tuple[list[int], list[tuple[int, int, list[str]]]]:
-        """Piece boundaries, and the spans between them that may be an entity, with features."""
-        cuts = [0, *(m.end() for m in PIECE.finditer(text))]
-        spans = []
+    def candidates(self, text: str, cuts: list[int]) -> Iterator[tuple[int, int, list[str]]]:
+        """The spans between piece boundaries that may be an entity, with features, by start."""
         for i in range(len(cuts) - 1):
             before = "" if i == 0 else text[cuts[i - 1] : cuts[i]]
             before = before if not before.isalnum() else "9" if before.isdigit() else "a"
             for j in range(i + 1, min(i + MAX_PIECES, len(cuts) - 1) + 1):
+                if cuts[j] - cuts[i] > MAX_LENGTH:
+                    break
                 part = text[cuts[i] : cuts[j]]
                 if not part[0].isspace() and not part[-1].isspace() and ("@" in part or sum(c.isdigit() for c in part) >= 7):
-                    spans.append((i, j, span_features(part, before)))
-        return cuts, spans
+                    yield i, j, span_features(part, before)
 
     def score(self, kind: int, features: list[str]) -> float:
         return sum(self.weights.get((kind, f), 0.0) for f in features)
 
     def learn(self, text: str, gold: set[Span], rate: float) -> None:
         """One gradient step on the log likelihood of a labelled stretch (forward and backward sums)."""
-        cuts, spans = self.candidates(text)
+        cuts = boundaries(text)
         n = len(cuts) - 1
-        scored = [(i, j, k, f, self.score(k, f)) for i, j, f in spans for k in range(len(KINDS))]
+        scored = [(i, j, k, f, self.score(k, f)) for i, j, f in self.candidates(text, cuts) for k in range(len(KINDS))]
         ending, starting = defaultdict(list), defaultdict(list)
         for s in scored:
             ending[s[1]].append(s)
@@ -132,19 +141,24 @@ class Field:
 
     def decode(self, text: str) -> list[Span]:
         """The best segmentation's spans."""
-        cuts, spans = self.candidates(text)
-        if not spans:
-            return []
-        ending = defaultdict(list)
-        for i, j, features in spans:
-            kind = max(range(len(KINDS)), key=lambda k: self.score(k, features))
-            ending[j].append((i, kind, self.score(kind, features) - MARGIN))
-        best, back = [0.0], [None]
-        for j in range(1, len(cuts)):
-            options = [(best[j - 1], None), *((best[i] + score, (i, kind)) for i, kind, score in ending[j])]
-            value, choice = max(options, key=lambda x: x[0])
-            best.append(value)
-            back.append(choice)
+        cuts = boundaries(text)
+        best, back, done = [0.0] + [-np.inf] * (len(cuts) - 1), [None] * len(cuts), 0
+
+        def settle(end: int) -> None:
+            """Let the boundaries up to ``end`` be reached by a single piece where that is no worse."""
+            nonlocal done
+            for j in range(done + 1, end + 1):
+                if best[j - 1] >= best[j]:
+                    best[j], back[j] = best[j - 1], None
+            done = max(done, end)
+
+        # Spans come by start and are dropped once scored, so a long stretch takes little memory.
+        for i, j, features in self.candidates(text, cuts):
+            settle(i)
+            score, kind = max((self.score(k, features), -k) for k in range(len(KINDS)))
+            if best[i] + score - MARGIN > best[j]:
+                best[j], back[j] = best[i] + score - MARGIN, (i, -kind)
+        settle(len(cuts) - 1)
         found, j = [], len(cuts) - 1
         while j:
             if back[j]:
@@ -159,7 +173,7 @@ class Field:
 def labelled_stretches(text: str) -> list[tuple[str, set[Span]]]:
     """Stretches with their exact spans, and copies of those with phone numbers without country codes."""
     exact, found = exact_spans(text), []
-    for m in STRETCH.finditer(text):
+    for m in EXAMPLE.finditer(text):
         a, b = m.span()
         gold = {(s - a, k, e - a) for s, k, e in exact if a <= s and e <= b}
         found.append((m[0], gold))
@@ -200,13 +214,14 @@ def personal_data_udf(field: Field):
         exact, everything = [], []
         for text in texts.to_pylist():
             base = exact_spans(text) if text else []
-            added = []
-            for m in STRETCH.finditer(text or ""):
-                inside = [s for s in base if s[0] < m.end() and s[2] > m.start()]
-                if inside and inside[0][0] <= m.start() and inside[0][2] >= m.end():
-                    continue
-                added += [(s + m.start(), k, e + m.start()) for s, k, e in field.decode(m[0])
-                          if all(e + m.start() <= x[0] or s + m.start() >= x[2] for x in inside)]
+            text, added = text or "", []
+            taken = bytearray(len(text))
+            for start, _, end in base:
+                taken[start:end] = b"\1" * (end - start)
+            for m in STRETCH.finditer(text):
+                if taken.find(0, m.start(), m.end()) >= 0:
+                    added += [(s + m.start(), k, e + m.start()) for s, k, e in field.decode(m[0])
+                              if taken.find(1, s + m.start(), e + m.start()) < 0]
             exact.append([{"kind": KINDS[k], "start": s, "end": e} for s, k, e in base])
             everything.append([{"kind": KINDS[k], "start": s, "end": e} for s, k, e in sorted(base + added)])
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))

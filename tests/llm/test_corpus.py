@@ -193,6 +193,22 @@ def test_field_adds_phone_numbers_without_country_code(spark):
     assert got == {1: [("phone", 5, 19)], 2: [], 3: [], 4: []}
 
 
+def test_field_reads_long_runs_of_numbers_whole(spark):
+    # Made-up numbers of nine digits.
+    rng = random.Random(2)
+
+    def number():
+        return f"{rng.randrange(600, 699)}-{rng.randrange(100, 999)}-{rng.randrange(100, 999)}"
+
+    rows = [(i, f"call +34 {number()} now, id {rng.randrange(10**8, 10**9)}") for i in range(300)]
+    field = personal_data.train_field(spark.createDataFrame(rows, "doc_id long, text string"))
+    numbers = [number() for _ in range(200)]
+    numbers[100] = "+34 " + numbers[100]  # an exact span amid the run stays, and so do its neighbours
+    line = " ".join(numbers)
+    got = personal_data.find_personal_data(spark.createDataFrame([(1, line)], "doc_id long, text string"), field).first()
+    assert [line[s.start : s.end] for s in got.spans] == numbers and {s.kind for s in got.spans} == {"phone"}
+
+
 def test_digests_of_a_conversation(spark):
     row = chat.chat_digests(spark.createDataFrame([(1, 1, "assistant", "é<|x"), (1, 0, "user", None)],
                                                   "conv_id int, turn int, role string, text string")).first()
