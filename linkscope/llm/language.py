@@ -2,9 +2,10 @@
 
 Each language gets an interpolated Kneser-Ney model over runs of four letters.
 All models share sorted arrays of packed character runs, so one binary search
-per character gives its probability in every language.  The language with the
-lowest cross-entropy per character wins.  How sure that is, and which texts look
-like none of the languages, is calibrated on documents that the models were not
+per distinct run finds it in every language.  A model keeps every run of its
+language's sample, whatever the others hold.  The language with the lowest
+cross-entropy per character wins.  How sure that is, and which texts look like
+none of the languages, is calibrated on documents that the models were not
 fitted on.
 
 Text is compared in lower case with everything but letters as a single space.  A
@@ -33,14 +34,15 @@ ORDER = 4
 UNKNOWN = "und"
 #: Labelled documents that each language's model is fitted and calibrated on, at most.
 SAMPLE_ROWS = 1000
-#: Distinct character runs that the fit keeps, the most frequent first.
-MAX_RUNS = 1_000_000
 DISCOUNT = 0.75
 #: Confidence below which, and share of typical texts beyond whose entropy, a guess is not accepted.
 MIN_CONFIDENCE = 0.6
 TYPICAL = 0.995
 
 SPACE = 32
+#: Arrays of a fitted model and their types, and the row that carries them.
+MODEL_ARRAYS = {"runs": np.uint64, "log_p": np.float32, "contexts": np.uint64, "log_backoff": np.float32}
+MODEL = ", ".join(["lang string", *(f"{name} array<binary>" for name in MODEL_ARRAYS)])
 RESULT = "struct<lang_pred:string,score:double,accepted:boolean,cross_entropy:double>"
 
 
@@ -96,49 +98,70 @@ def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class KneserNey:
-    """Discounted probabilities and back-off weights of one language; index k holds runs of k + 1."""
+    """Log probabilities and back-off weights of one language; index k holds runs of k + 1."""
 
     runs: list[np.ndarray] = field(default_factory=list)
-    discounted: list[np.ndarray] = field(default_factory=list)
+    log_p: list[np.ndarray] = field(default_factory=list)
     contexts: list[np.ndarray] = field(default_factory=list)
-    backoff: list[np.ndarray] = field(default_factory=list)
+    log_backoff: list[np.ndarray] = field(default_factory=list)
 
     @classmethod
     def fit(cls, runs: np.ndarray, counts: np.ndarray) -> KneserNey:
-        model = cls()
+        levels = []
         for k in reversed(range(ORDER)):
             context, own = np.unique(runs >> np.uint64(16), return_inverse=True)
             total = np.bincount(own, counts)
-            model.runs.insert(0, runs)
-            model.discounted.insert(0, np.maximum(counts - DISCOUNT, 0) / total[own])
-            model.contexts.insert(0, context)
-            model.backoff.insert(0, DISCOUNT * np.bincount(own) / total)
+            discounted, backoff = np.maximum(counts - DISCOUNT, 0) / total[own], DISCOUNT * np.bincount(own) / total
             # A shorter run counts once for each character seen before it.
-            runs, counts = np.unique(runs & np.uint64((1 << 16 * k) - 1), return_counts=True)
+            shorter, ending, n = np.unique(runs & np.uint64((1 << 16 * k) - 1), return_inverse=True, return_counts=True)
+            levels.append((runs, discounted, own, ending, context, backoff))
+            runs, counts = shorter, n
+        model, p = cls(), np.array([1 / (len(levels[-1][0]) + 1)])
+        for runs, discounted, own, ending, context, backoff in reversed(levels):
+            p = discounted + backoff[own] * p[ending]
+            model.runs.append(runs)
+            model.log_p.append(np.log(p).astype(np.float32))
+            model.contexts.append(context)
+            model.log_backoff.append(np.log(backoff).astype(np.float32))
         return model
 
-    def probability(self, runs: np.ndarray, k: int) -> np.ndarray:
-        """Interpolated probability of each run's last character after the others."""
-        if k < 0:
-            return np.full(len(runs), 1 / (len(self.runs[0]) + 1))
-        at, there = find(self.runs[k], runs)
-        own = np.where(there, self.discounted[k][at], 0.0)
-        return own + self.weight(runs, k) * self.probability(runs & np.uint64((1 << 16 * k) - 1), k - 1)
 
-    def weight(self, runs: np.ndarray, k: int) -> np.ndarray:
-        at, there = find(self.contexts[k], runs >> np.uint64(16))
-        return np.where(there, self.backoff[k][at], 1.0)
+@dataclass
+class SharedKeys:
+    """Values of sorted keys in the languages that have them; key i owns places bounds[i] to bounds[i + 1]."""
+
+    keys: np.ndarray
+    bounds: np.ndarray
+    languages: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def join(cls, keys: list[np.ndarray], values: list[np.ndarray]) -> SharedKeys:
+        every = np.concatenate(keys)
+        order = np.argsort(every, kind="stable")
+        distinct, first = np.unique(every[order], return_index=True)
+        languages = np.repeat(np.arange(len(keys), dtype=np.int32), [len(x) for x in keys])
+        return cls(distinct, np.append(first, len(every)), languages[order], np.concatenate(values)[order])
+
+    def look_up(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Index of the wanted key, language and value of everything found."""
+        at, there = find(self.keys, wanted)
+        rows, at = np.flatnonzero(there), at[there]
+        count = self.bounds[at + 1] - self.bounds[at]
+        places = np.arange(count.sum()) + np.repeat(self.bounds[at] - np.cumsum(count) + count, count)
+        return np.repeat(rows, count), self.languages[places], self.values[places]
 
 
 @dataclass
 class LanguageModels:
-    """Log probabilities of known runs and back-off weights of known contexts, a column per language."""
+    """All languages' models: a table of single letters, a column per language, and shared keys for longer runs."""
 
     languages: list[str]
-    runs: list[np.ndarray] = field(default_factory=list)
-    log_p: list[np.ndarray] = field(default_factory=list)
-    contexts: list[np.ndarray] = field(default_factory=list)
-    log_backoff: list[np.ndarray] = field(default_factory=list)
+    letters: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
+    log_letters: np.ndarray = field(default_factory=lambda: np.zeros((0, 0), np.float32))
+    log_unseen: np.ndarray = field(default_factory=lambda: np.zeros(0, np.float32))
+    runs: list[SharedKeys] = field(default_factory=list)
+    contexts: list[SharedKeys] = field(default_factory=list)
     slope: float = 1.0
     offset: float = 0.0
     limits: np.ndarray = field(default_factory=lambda: np.zeros(0))
@@ -147,35 +170,44 @@ class LanguageModels:
     def join(cls, models: dict[str, KneserNey]) -> LanguageModels:
         joined = cls(sorted(models))
         each = [models[x] for x in joined.languages]
-        for k in range(ORDER if each else 0):
-            runs = np.unique(np.concatenate([m.runs[k] for m in each]))
-            contexts = np.unique(np.concatenate([m.contexts[k] for m in each]))
-            joined.runs.append(runs)
-            joined.contexts.append(contexts)
-            joined.log_p.append(np.log([m.probability(runs, k) for m in each]).T.astype(np.float32))
-            joined.log_backoff.append(np.log([m.weight(contexts << np.uint64(16), k) for m in each]).T.astype(np.float32))
         joined.limits = np.full(len(each), np.inf)
+        if not each:
+            return joined
+        joined.letters = np.unique(np.concatenate([m.runs[0] for m in each]))
+        backoff = np.array([m.log_backoff[0][0] for m in each])
+        joined.log_unseen = (backoff - np.log(len(joined.letters) + 1)).astype(np.float32)
+        # A letter of other languages only is as likely as any that the language's own sample lacks.
+        own_unseen = backoff - np.log([len(m.runs[0]) + 1 for m in each])
+        joined.log_letters = np.tile(own_unseen.astype(np.float32), (len(joined.letters), 1))
+        for i, m in enumerate(each):
+            joined.log_letters[np.searchsorted(joined.letters, m.runs[0]), i] = m.log_p[0]
+        for k in range(1, ORDER):
+            joined.runs.append(SharedKeys.join([m.runs[k] for m in each], [m.log_p[k] for m in each]))
+            joined.contexts.append(SharedKeys.join([m.contexts[k] for m in each], [m.log_backoff[k] for m in each]))
         return joined
 
-    def log_probability(self, runs: np.ndarray, k: int = ORDER - 1) -> np.ndarray:
-        if k < 0:
-            return np.full((len(runs), len(self.languages)), -np.log(len(self.runs[0]) + 1.0), np.float32)
-        at, there = find(self.runs[k], runs)
-        found = self.log_p[k][at]
-        rest = np.flatnonzero(~there)
-        if len(rest):
-            at, there = find(self.contexts[k], runs[rest] >> np.uint64(16))
-            shorter = self.log_probability(runs[rest] & np.uint64((1 << 16 * k) - 1), k - 1)
-            found[rest] = shorter + np.where(there[:, None], self.log_backoff[k][at], 0)
+    def log_probability(self, runs: np.ndarray) -> np.ndarray:
+        """Log probability of each run's last character after the others, a column per language."""
+        at, there = find(self.letters, runs & np.uint64(0xFFFF))
+        found = np.where(there[:, None], self.log_letters[at], self.log_unseen)
+        for k in range(1, ORDER):
+            own = runs & np.uint64((1 << 16 * (k + 1)) - 1)
+            row, language, log_backoff = self.contexts[k - 1].look_up(own >> np.uint64(16))
+            found[row, language] += log_backoff
+            row, language, log_p = self.runs[k - 1].look_up(own)
+            found[row, language] = log_p
         return found
 
     def entropies(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """Cross-entropy per character of each text in each language, and the texts' lengths."""
         codes, bounds = letters(block)
-        sums = np.zeros((len(codes) + 1, len(self.languages)))
-        np.cumsum(self.log_probability(packed_runs(codes, bounds)), axis=0, dtype=np.float64, out=sums[1:])
-        length = np.diff(bounds)
-        return (sums[bounds[:-1]] - sums[bounds[1:]]) / np.maximum(length, 1)[:, None], length
+        runs, own = np.unique(packed_runs(codes, bounds), return_inverse=True)
+        log_p, length = self.log_probability(runs), np.diff(bounds)
+        entropy, sums = np.zeros((len(length), len(self.languages))), np.zeros(len(codes) + 1)
+        for i in range(len(self.languages)):
+            np.cumsum(log_p[:, i][own], dtype=np.float64, out=sums[1:])
+            entropy[:, i] = (sums[bounds[:-1]] - sums[bounds[1:]]) / np.maximum(length, 1)
+        return entropy, length
 
     def best(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Best language's number, its entropy, its lead weighted by length, and the length."""
@@ -201,7 +233,16 @@ def count_runs(batches):
                     {"lang": pa.array([lang] * len(found), pa.string()), "run": found.view(np.int64), "n": counts})
 
 
-def train_languages(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, max_runs: int = MAX_RUNS) -> LanguageModels:
+def fit_language(counted: pa.Table) -> pa.Table:
+    """One row with the arrays of the model of one language's counted runs."""
+    runs = counted["run"].to_numpy().view(np.uint64)
+    order = np.argsort(runs)
+    model = KneserNey.fit(runs[order], counted["n"].to_numpy()[order])
+    arrays = {name: pa.array([[x.tobytes() for x in part]], pa.list_(pa.binary())) for name, part in vars(model).items()}
+    return pa.table({"lang": counted["lang"][:1].cast(pa.string()), **arrays})
+
+
+def train_languages(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModels:
     """Fit on ``text`` and ``lang`` of at most ``sample_rows`` documents a language outside the held-out fold."""
     ensure_checkpoint_dir(docs.sparkSession)
     known = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & (linear.fold() != linear.HELD_OUT_FOLD))
@@ -210,14 +251,13 @@ def train_languages(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, max_runs: i
               .filter(F.col("_n") <= sample_rows).select("doc_id").distinct())
     sample = known.select("doc_id", "lang", F.col("text").cast("binary").alias("text")).join(sized(chosen), "doc_id")
     calibrating = linear.fold() == linear.CALIBRATION_FOLD
-    counted = (sample.filter(~calibrating).select("lang", "text")
-               .mapInArrow(count_runs, "lang string, run bigint, n bigint")
-               .groupBy("lang", "run").agg(F.sum("n").alias("n"))
-               .orderBy(F.desc("n"), "lang", "run").limit(max_runs).toPandas())
-    fitted = {}
-    for lang, part in counted.groupby("lang"):
-        part = part.assign(run=part["run"].to_numpy().view(np.uint64)).sort_values("run")
-        fitted[lang] = KneserNey.fit(part["run"].to_numpy(), part["n"].to_numpy())
+    # Each language is fitted in its own group, so the driver holds finished models only.
+    rows = (sample.filter(~calibrating).select("lang", "text")
+            .mapInArrow(count_runs, "lang string, run bigint, n bigint")
+            .groupBy("lang", "run").agg(F.sum("n").alias("n"))
+            .groupBy("lang").applyInArrow(fit_language, MODEL).collect())
+    fitted = {row["lang"]: KneserNey(*([np.frombuffer(x, kind) for x in row[name]] for name, kind in MODEL_ARRAYS.items()))
+              for row in rows}
     models = LanguageModels.join(fitted)
     if not fitted:
         return models

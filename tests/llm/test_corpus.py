@@ -148,6 +148,18 @@ def test_classifiers_take_odd_rows_and_empty_tables(spark, docs, empty):
     assert language.identify_languages(docs, language.train_languages(empty)).filter("lang_pred = 'und'").count() == n
 
 
+def test_a_small_language_is_kept_beside_one_with_many_runs(spark):
+    # Made-up texts: random ideographs and a few short lines of random letters, so that hardly a run comes twice.
+    rng = np.random.default_rng(4)
+    rows = [(i, rng.integers(0x4E00, 0x9FA0, 20_000, np.uint32).tobytes().decode("utf-32-le"), "aa") for i in range(100)]
+    rows += [(1000 + i, chr(97 + i) + "".join(map(chr, rng.integers(97, 123, 30))), "zz") for i in range(20)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(8)
+    models = language.train_languages(table)
+    assert models.languages == ["aa", "zz"]
+    found = language.identify_languages(table.filter("lang = 'zz'"), models)
+    assert {r.lang_pred for r in found.collect()} == {"zz"}
+
+
 def test_text_statistics(spark):
     text = "a b c d e f g h x\na b c d e f g h y\n#é|\n#é|\n\n"
     row = quality.judge_quality(spark.createDataFrame([(1, text)], "doc_id int, text string"),
