@@ -6,14 +6,9 @@ five words.  The steps, all in DataFrame functions:
 1. Runs shared with an item show where it may lie.  A window that reaches the
    threshold shares at least ``2 t / (1 + t)`` of the item's runs, so documents with
    fewer are out; the best window lies on, or between, the alignments of shared runs.
-2. Each such window gets a SimHash fingerprint.  Fingerprints are cut into one block
-   more than ``RADIUS``, so any two within that distance agree in a block, and an
-   equality join on the blocks finds them all.  An index entry names its item too,
-   because a window needs comparing only with items that it shares runs with.
-3. The similarity of the remaining pairs is computed exactly.
+2. The similarity of each such window and its item is computed exactly.
 
-Two texts at similarity 0.8 differ in 10 of 63 bits on average, and in more than
-``RADIUS`` with a probability below 0.0005; exact copies differ in none.
+No step drops a pair that reaches the threshold.
 
 Words are split at ASCII white space and compared in lower case.  Items with fewer
 than five words have no run and match nothing, nor do null or short texts.  Repeated
@@ -32,9 +27,6 @@ from linkscope.sources.tables import read_table
 
 WORDS_PER_RUN = 5
 SIMILARITY = 0.8
-RADIUS = 20
-#: Fingerprint bits: three for each block.
-BITS = 63
 #: Most rows of a side that is broadcast; larger ones are joined by a shuffle.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -58,27 +50,6 @@ def run_hashes(word_list: Column) -> Column:
     return let(word_list, hashed)
 
 
-def fingerprint(runs: str) -> Column:
-    """The SimHash of an array of hashes: each bit is what most hashes have there."""
-    zero = F.lit(0).cast("bigint")
-
-    def with_bit(found: Column, bit: Column) -> Column:
-        ones = F.aggregate(runs, F.lit(0), lambda total, x: total + F.getbit(x, bit).cast("int"))
-        return found.bitwiseOR(F.call_function("shiftleft", (ones * 2 > F.size(runs)).cast("bigint"), bit))
-
-    return F.aggregate(F.sequence(F.lit(0), F.lit(BITS - 1)), zero, with_bit)
-
-
-def index_blocks(value: str) -> Column:
-    """The fingerprint's blocks, each with its number, as one array."""
-    width = BITS // (RADIUS + 1)
-
-    def block(b: Column) -> Column:
-        return (F.call_function("shiftright", F.col(value), b * width) % (1 << width)) * (RADIUS + 1) + b
-
-    return F.transform(F.sequence(F.lit(0), F.lit(RADIUS)), block)
-
-
 def counted_runs(runs: str) -> Column:
     """The runs with the k-th occurrence of a hash made distinct, so that sets of them act as multisets."""
     return let(F.array_sort(runs), lambda ordered: F.transform(
@@ -117,18 +88,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
         .withColumn("start", F.greatest("start", F.lit(0))).distinct()
         .withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"}))
 
-    # Fingerprints of these windows, looked up in the index of the items' fingerprints.
+    # These windows, each compared with its item.
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
     own_words = F.slice(words(F.col("text")), F.col("start") + 1, F.col("n") + WORDS_PER_RUN - 1)
     texts = docs.join(windows, same).select(*key, "item", "start", run_hashes(own_words).alias("runs"))
-    seen = (texts.withColumn("print", fingerprint("runs")).filter(F.size("runs") > 0)
-            .withColumn("block", F.explode(index_blocks("print"))))
-    index = items.withColumn("item_print", fingerprint("item_runs")).select(
-        "item", "item_runs", "item_print", F.explode(index_blocks("item_print")).alias("block"))
-    distance = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print")))
-    near = seen.join(index, ["item", "block"]).filter(distance <= RADIUS).dropDuplicates([*key, "item", "start"])
-
-    exact = (near.withColumn("a", counted_runs("runs")).withColumn("b", counted_runs("item_runs"))
+    exact = (texts.filter(F.size("runs") > 0).join(items, "item")
+             .withColumn("a", counted_runs("runs")).withColumn("b", counted_runs("item_runs"))
              .withColumn("both", F.size(F.array_intersect("a", "b"))))
     scored = exact.withColumn("similarity", F.col("both") / (F.size("a") + F.size("b") - F.col("both")))
     best = F.max(F.struct("similarity", (-F.col("start")).alias("start"))).alias("best")

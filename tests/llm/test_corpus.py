@@ -134,6 +134,18 @@ def test_leaks_are_found_and_clean_documents_left(spark, docs, empty):
     assert decontamination.drop_leaks(empty, bench).count() == 0
 
 
+def test_every_leak_over_the_threshold_is_found(spark):
+    items, rows = [], []
+    for i in range(40):
+        listed = prose(500 + i, 80).split()
+        items.append((i, " ".join(listed)))
+        listed[10:70:12] = ["changed"] * 5  # leaves 51 of 76 runs, a similarity of 51 / 101
+        rows.append((i, " ".join(listed)))
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string"), 0.5).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(40)}
+
+
 def test_classifiers_take_odd_rows_and_empty_tables(spark, docs, empty):
     labels = spark.createDataFrame([(i, int(i != 10), int(i == 3)) for i in range(11)] + [(None, 1, 0), (1, None, None)],
                                    "doc_id long, quality int, toxic int")
