@@ -134,7 +134,15 @@ def id_keyed_table(spark: SparkSession, tables: str, out: str) -> None:
     dictionaries.load_id_table(spark, tables, out)
 
 
+def contact_graph(spark: SparkSession, tables: str, out: str, hub_limit: int | None = HUB_LIMIT) -> None:
+    """Publish the contact graph at ``out`` as a new release, and print its manifest."""
+    release = contacts.publish_contact_graph(spark, tables, out, hub_limit)
+    for row in release.table("manifest").orderBy("table_name").collect():
+        print(f"{row.table_name}: {row.records} rows, {row['keys']} keys")
+
+
 EXPORTS = {
+    "contact_graph_release": contact_graph,
     "ranked_contact_lists": ranked_lists_packed,
     "inverted_contact_lists": inverted_lists_packed,
     "uin_owner_lists": uin_owner_lists_packed,

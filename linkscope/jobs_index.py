@@ -1,6 +1,6 @@
 """Job name -> job function, for the command line."""
 
-from linkscope.plans import accounts, cases, cells, contacts, dictionaries, record_files, seeds, sketches, traffic
+from linkscope.plans import accounts, app_logs, cases, cells, contacts, dictionaries, record_files, seeds, sketches, traffic
 from linkscope.streaming import jobs
 
 JOBS = {
@@ -16,6 +16,8 @@ JOBS = {
     "case_match_summary": cases.case_match_summary,
     "case_phone_matches": cases.case_phone_matches,
     "case_result_lines": cases.case_result_lines,
+    "contact_communities": contacts.contact_communities,
+    "contact_graph_release": contacts.contact_graph_release,
     "contact_degrees": contacts.contact_degrees,
     "crm_phone_current_owner": cases.crm_phone_current_owner,
     "daily_host_hits": traffic.daily_host_hits,
@@ -69,6 +71,7 @@ JOBS = {
     # jobs checked by other means than reference SQL
     "contact_rank_scores": seeds.contact_rank_scores,
     "identity_clusters": seeds.identity_clusters,
+    "app_log_hourly_health": app_logs.app_log_hourly_health,
     "approx_distinct_contacts": sketches.approx_distinct_contacts,
     "approx_degree_quantiles": sketches.approx_degree_quantiles,
     "approx_top_hosts": sketches.approx_top_hosts,

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkscope.operators.relational import rank_groups, rank_within
-from linkscope.session import ensure_checkpoint_dir, scratch_path
-from linkscope.sources.versioned import BucketedTable
+from linkscope.operators.stored_edges import PART_EDGES, StoredEdges
+from linkscope.session import ensure_checkpoint_dir
 
 
 # ---------------------------------------------------------------- building edges
@@ -213,7 +213,7 @@ def k_hop_reach(edges: DataFrame, seeds: DataFrame, k: int = 3) -> DataFrame:
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 2e-8,
                       max_iter: int = 300, check_every: int = 3,
-                      checkpoint_every: int = 1) -> DataFrame:
+                      checkpoint_every: int = 1, part_edges: int = PART_EDGES) -> DataFrame:
     """Call-weighted PageRank: s = (1-d)/N + d * P^T s, P(u,v) = w(u,v)/W(u).
 
     Solves the linear system (I - d P^T) s = (1-d)/N with Chebyshev iteration.
@@ -221,7 +221,7 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 2e-8
     [1-d, 1+d], so Chebyshev needs no inner products and converges at about
     0.56 per step for d = 0.85, against 0.85 for power iteration: roughly a
     third of the steps.  Each step is one join of the search direction with
-    the transition rows (stored bucketed on src, so they are not moved) and a
+    the transition rows (``StoredEdges``: not moved, and hubs are split) and a
     single aggregation by node that also carries the node's state
     (Pregel-style).  The state is
     checkpointed to shared storage every ``checkpoint_every`` steps, which cuts
@@ -233,26 +233,23 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 2e-8
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    out_w = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    # The transition rows never change: store them once as a table bucketed on
-    # src, so each step's join reads them in place and shuffles only the
-    # (much smaller) per-node state.
-    table = BucketedTable(spark, scratch_path(spark, "pagerank-transitions"), ["src"],
-                          "src STRING, dst STRING, p DOUBLE")
-    table.write(edges.join(out_w, "src")
-                .select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")), note="transitions")
-    trans = table.read()
-    nodes = out_w.select(F.col("src").alias("node")).checkpoint()
-    n = nodes.count()
+    edges = edges.select("src", "dst", "weight").checkpoint()
+    out_w = edges.groupBy("src").agg(F.sum("weight").alias("_out")).checkpoint()
+    # The transition rows never change: they are stored once, and each step
+    # shuffles only the (much smaller) per-node state.
+    trans = StoredEdges(edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")), "p",
+                        part_edges)
+    n = out_w.count()
     if n == 0:
-        return nodes.select("node", F.lit(0.0).alias("score"))
+        trans.drop()
+        return out_w.select(F.col("src").alias("node"), F.lit(0.0).alias("score"))
     b = (1.0 - damping) / n
     zero = F.lit(0.0)
 
     def spread(state: DataFrame, col: str) -> DataFrame:
         """Rows (node, x, r, d, _pt): the state itself plus, for every edge
         u -> v, the contribution p(u,v) * col(u) addressed to v."""
-        contrib = (state.select(F.col("node").alias("src"), col).join(trans, "src")
+        contrib = (trans.join(state.select(F.col("node").alias("src"), col))
                    .select(F.col("dst").alias("node"), F.lit(None).cast("double").alias("x"),
                            F.lit(None).cast("double").alias("r"), F.lit(None).cast("double").alias("d"),
                            (F.col("p") * F.col(col)).alias("_pt")))
@@ -301,9 +298,35 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 2e-8
                 break
     else:
         raise RuntimeError(f"PageRank did not converge in {max_iter} steps")
+    trans.drop()
     return state.select("node", F.col("x").alias("score"))
 
 
+def label_communities(edges: DataFrame, rounds: int = 10, part_edges: int = PART_EDGES) -> DataFrame:
+    """Communities of a weighted graph by synchronous label propagation: (node, label).
+
+    Every node starts with itself as its label.  In a round, each neighbour votes for its
+    own label with the weight of the shared edge, and the node for its own label with that
+    of its heaviest edge; the label with most votes wins, the smallest one in a tie.
+    Without the node's own vote, two halves of a star would swap labels for ever.
+
+    ``edges`` holds each edge in both directions; edges from a node to itself don't count.
+    Votes are summed per node and label before they meet, so a hub's are spread over tasks.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    edges = edges.filter(F.col("src") != F.col("dst")).select("src", "dst", "weight").checkpoint()
+    own = edges.groupBy("src").agg(F.max("weight").alias("weight")).select("src", F.col("src").alias("dst"), "weight")
+    voters = StoredEdges(edges.unionByName(own), "weight", part_edges)
+    labels = own.select(F.col("src").alias("node"), F.col("src").alias("label")).checkpoint()
+    for _ in range(rounds):
+        votes = (voters.join(labels.select(F.col("node").alias("src"), "label"))
+                 .groupBy(F.col("dst").alias("node"), "label").agg(F.sum("weight").alias("votes")))
+        first = F.min(F.struct((-F.col("votes")).alias("votes"), "label")).alias("first")
+        labels = votes.groupBy("node").agg(first).select("node", "first.label").checkpoint()
+    voters.drop()
+    return labels
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Label every node of an undirected graph with the smallest node of its
     connected component.

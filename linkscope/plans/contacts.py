@@ -3,19 +3,21 @@ degrees, hubs, inversion, snapshots and delivery audits."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkscope.functions import ALLOWED_PREFIXES, normalise_phone
 from linkscope.functions.times import utc_date
-from linkscope.operators.graph import (hubs, invert_lists, list_degrees, merge_edges,
-                                       ranked_lists)
-from linkscope.operators.relational import one_per_record, rank_within
+from linkscope.operators.graph import (hubs, invert_lists, label_communities, list_degrees,
+                                       merge_edges, ranked_lists)
+from linkscope.operators.relational import one_per_record, rank_within, with_group_count
 from linkscope.plans.inputs import HUB_LIMIT, period_edges, seeds
 from linkscope.sources.packed import pack_lists, split_key_line, unpack_lists
 from linkscope.session import ensure_checkpoint_dir, scratch_path
 from linkscope.sources.tables import read_table
-from linkscope.sources.versioned import BucketedTable
+from linkscope.sources.versioned import BucketedTable, TableRelease
 
 
 def call_contact_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -246,3 +248,49 @@ def packed_contact_lists(spark: SparkSession, folder: str) -> DataFrame:
     ``src TAB dst:weight|dst:weight|...`` in rank order (hubs dropped)."""
     packed = pack_lists(ranked_contact_lists(spark, folder))
     return packed.select("src", "line")
+
+
+def contact_communities(spark: SparkSession, folder: str, rounds: int = 10) -> DataFrame:
+    """Groups of subscribers who mainly call each other, with each group's size."""
+    labels = label_communities(merged_edges(spark, folder), rounds)
+    named = labels.select(F.col("node").alias("subscriber"), F.col("label").alias("community"))
+    return with_group_count(named, "community", "size").select("subscriber", "community", "size")
+
+
+# --------------------------------------------------------- the graph as a release
+
+#: Per table of a release: its key column and the column that its total sums.
+RELEASE_TABLES = {"edges": ("src", "weight"), "merged": ("src", "weight"), "lists": ("src", "weight"),
+                  "inverse": ("key", "weight"), "degrees": ("node", "degree")}
+
+
+def release_manifest(read) -> DataFrame:
+    """Rows, distinct keys and total of every table of a release."""
+    sizes = [read(name).agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("records"),
+                            F.countDistinct(key).alias("keys"),
+                            F.coalesce(F.sum(value), F.lit(0)).cast("long").alias("total"))
+             for name, (key, value) in RELEASE_TABLES.items()]
+    return reduce(DataFrame.unionByName, sizes)
+
+
+def publish_contact_graph(spark: SparkSession, folder: str, path: str, hub_limit: int | None = HUB_LIMIT) -> TableRelease:
+    """Build all contact-graph tables from the call records and publish them at ``path`` as one release.
+
+    Each table is built from the stored one before it, so the records are read once.
+    The last table, ``manifest``, states the sizes of the others.
+    """
+    release = TableRelease(spark, path)
+    release.publish({
+        "edges": lambda read: call_contact_edges(spark, folder),
+        "merged": lambda read: merge_edges(read("edges")),
+        "lists": lambda read: ranked_lists(read("merged"), hub_limit),
+        "inverse": lambda read: invert_lists(read("lists"), hub_limit),
+        "degrees": lambda read: list_degrees(read("merged"), hub_limit),
+        "manifest": release_manifest,
+    })
+    return release
+
+
+def contact_graph_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the contact graph to a new folder and return the release's manifest."""
+    return publish_contact_graph(spark, folder, scratch_path(spark, "contact-graph")).table("manifest")

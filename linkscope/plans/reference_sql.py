@@ -444,6 +444,29 @@ SELECT subscriber, min(ts) AS started_at, max(ts) AS ended_at, count(*)::BIGINT
        count(DISTINCT host)::BIGINT AS hosts, sum(bytes_down)::BIGINT AS bytes FROM s GROUP BY subscriber, session"""
 
 
+CONTACT_COMMUNITIES = _with(CALL_CTES).replace("WITH", "WITH RECURSIVE", 1) + """,
+links AS (SELECT src, dst, weight FROM merged WHERE src <> dst),
+voters AS (SELECT * FROM links UNION ALL SELECT src, src, max(weight) FROM links GROUP BY src),
+rounds AS (
+  SELECT 0 AS round, src AS node, src AS label FROM (SELECT DISTINCT src FROM links)
+  UNION ALL
+  SELECT round + 1, node, label FROM (
+    SELECT round, dst AS node, label, row_number() OVER (PARTITION BY dst ORDER BY sum(weight) DESC, label) AS rn
+    FROM rounds JOIN voters ON src = node WHERE round < 10 GROUP BY round, dst, label) WHERE rn = 1)
+SELECT node AS subscriber, label AS community, count(*) OVER (PARTITION BY label)::BIGINT AS size
+FROM rounds WHERE round = 10"""
+
+CONTACT_GRAPH_RELEASE = _with(CALL_CTES, """
+inverted AS (SELECT dst AS key, src AS item, weight FROM lists
+             WHERE dst NOT IN (SELECT dst FROM lists GROUP BY dst HAVING count(*) > 200)),
+degrees AS (SELECT src AS node, count(*) AS degree FROM merged GROUP BY src HAVING count(*) <= 200)""") + """
+SELECT 'edges' AS table_name, count(*)::BIGINT AS records, count(DISTINCT src)::BIGINT AS keys, coalesce(sum(weight), 0)::BIGINT AS total FROM pedges
+UNION ALL SELECT 'merged', count(*), count(DISTINCT src), coalesce(sum(weight), 0) FROM merged
+UNION ALL SELECT 'lists', count(*), count(DISTINCT src), coalesce(sum(weight), 0) FROM lists
+UNION ALL SELECT 'inverse', count(*), count(DISTINCT key), coalesce(sum(weight), 0) FROM inverted
+UNION ALL SELECT 'degrees', count(*), count(DISTINCT node), coalesce(sum(degree), 0) FROM degrees"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every job the SQL can state exactly."""
     return {name.lower(): sql for name, sql in globals().items()

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -112,6 +113,7 @@ class BucketedTable(VersionedTable):
         self.schema = schema
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._tag = hashlib.md5(self.path.encode()).hexdigest()[:12]
+        self._written: list[str] = []
 
     def _name(self, folder: str) -> str:
         return f"versioned_{self._tag}_{folder.replace('-', '_')}"
@@ -138,5 +140,41 @@ class BucketedTable(VersionedTable):
         (df.repartition(self.buckets, *self.keys).write.mode("errorifexists")
          .bucketBy(self.buckets, *self.keys).sortBy(*self.keys)
          .option("path", f"{self.path}/{folder}").saveAsTable(self._name(folder)))
+        self._written.append(folder)
         self.log_version(version, folder, note, self.buckets)
         return version
+
+    def drop_written(self) -> None:
+        """Remove the versions that this object wrote, for tables that serve one run only."""
+        for folder in self._written:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._name(folder)}")
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{folder}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        self._written = []
+
+
+class TableRelease(VersionedTable):
+    """Several tables that are published together.
+
+    A release is a folder with one sub-folder per table.  It is logged once all of
+    them are written, so readers see either the whole new release or the previous one.
+    """
+
+    def publish(self, tables: dict[str, Callable[[Callable[[str], DataFrame]], DataFrame]], note: str = "") -> int:
+        """Build and write the tables in order.  Each builder gets a reader of the tables before it."""
+        current = self.current_version()
+        version = 1 if current is None else current + 1
+        folder = self.new_folder(version)
+
+        def written(name: str) -> DataFrame:
+            return self.spark.read.parquet(f"{self.path}/{folder}/{name}")
+
+        for name, build in tables.items():
+            build(written).write.mode("errorifexists").parquet(f"{self.path}/{folder}/{name}")
+        self.log_version(version, folder, note)
+        return version
+
+    def table(self, name: str, version: int | None = None) -> DataFrame | None:
+        """A table of a release (default: the latest); None when nothing is published."""
+        version = self.current_version() if version is None else version
+        return None if version is None else self.spark.read.parquet(f"{self.version_path(version)}/{name}")
