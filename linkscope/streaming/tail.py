@@ -1,30 +1,34 @@
 """Tail growing log files as a stream of completed lines.
 
 Spark's file stream source ignores bytes appended to a file it has already
-listed, so tailing needs its own source.  Offsets are byte positions per file
-that always sit just after an LF, so a partial last line is never delivered and
-is picked up whole once its LF arrives.  Executors read the byte ranges; the
-driver only lists files and, to honour the per-batch line cap, scans forward
-from the previous position over at most ``max_lines`` lines per file.
+listed, so tailing needs its own source.  The driver lists files and their
+sizes but reads none of them: an offset is a size per file, and the tasks find
+the line ends.  A line belongs to the batch in whose bytes its LF lies, so a
+partial last line is never delivered and is picked up whole once its LF arrives.
+
+With a cap on lines per file and batch, where a batch ends depends on the lines
+before it.  Each task then leaves the position it reached in ``positions_dir``,
+one small record per log file, and the next batch starts there.  A record also
+keeps where its own batch started, so a repeated batch delivers the same lines.
 
 Exactly-once delivery comes from Spark: offsets are logged before a batch runs
 and committed after the sink commits, and a restarted query replays the logged
-range.  The reader also writes its latest planned positions to
-``positions_file`` so that, after a restart, the cap is counted from there and
-an offset can never move backwards.  Without that file the first batch after a
-start has no cap.
+batch.
 
-The log folder must be visible to the driver and every executor as a POSIX
-path (a shared mount), since lines are read with ordinary file I/O.
+The log folder and ``positions_dir`` must be visible to the driver and every
+executor as POSIX paths (a shared mount), since ordinary file I/O is used.
 """
 
 from __future__ import annotations
 
 import codecs
 import fnmatch
+import hashlib
 import json
 import os
 import sys
+import uuid
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -38,8 +42,10 @@ SCHEMA = "file_name string, line_offset bigint, raw binary"
 
 
 class _Range(InputPartition):
-    def __init__(self, root: str, name: str, start: int, end: int):
-        self.root, self.name, self.start, self.end = root, name, start, end
+    """Work of one task: a file from offset ``start`` to ``end``, each a pair of turn and size."""
+
+    def __init__(self, name: str, start: list[int], end: list[int]):
+        self.name, self.start, self.end = name, start, end
 
 
 def _list_files(root: str, pattern: str) -> dict[str, int]:
@@ -59,108 +65,101 @@ def _list_files(root: str, pattern: str) -> dict[str, int]:
     return found
 
 
-def _line_end(path: str, start: int, size: int, max_lines: int | None,
-              block: int = 1 << 16) -> int:
-    """Position just after the last LF in [start, size), or after the
-    ``max_lines``-th LF when that comes first.  Returns ``start`` when no LF."""
-    if size <= start:
-        return start
-    with open(path, "rb") as fh:
-        if max_lines is None:
-            # Scan backwards from the end for the last LF: one line at most.
-            pos = size
-            while pos > start:
-                step = min(block, pos - start)
-                fh.seek(pos - step)
-                chunk = fh.read(step)
-                idx = chunk.rfind(b"\n")
-                if idx >= 0:
-                    return pos - step + idx + 1
-                pos -= step
-            return start
-        fh.seek(start)
-        pos, seen, last = start, 0, start
-        while pos < size and seen < max_lines:
-            chunk = fh.read(min(block, size - pos))
-            if not chunk:
-                break
-            i = -1
-            while seen < max_lines:
-                i = chunk.find(b"\n", i + 1)
-                if i < 0:
-                    break
-                seen += 1
-                last = pos + i + 1
-            pos += len(chunk)
-        return last
+def _line_start(fh, pos: int, block: int = 1 << 16) -> int:
+    """Start of the line that holds byte ``pos``."""
+    while pos > 0:
+        step = min(block, pos)
+        fh.seek(pos - step)
+        found = fh.read(step).rfind(b"\n")
+        if found >= 0:
+            return pos - step + found + 1
+        pos -= step
+    return 0
+
+
+def _completed(fh, pos: int, size: int):
+    """(position, line with its LF) of the lines from ``pos`` on that end within ``size`` bytes."""
+    fh.seek(pos)
+    while True:
+        line = fh.readline()
+        if not line.endswith(b"\n") or pos + len(line) > size:
+            return
+        yield pos, line
+        pos += len(line)
 
 
 class TailReader(DataSourceStreamReader):
+    """Offsets are ``{file: [turn, size]}``.  The turn counts a file's batches if lines are capped, else it stays 0."""
+
     def __init__(self, options: dict):
         self.root = options["path"]
         self.pattern = options.get("pattern", "*")
-        cap = int(options.get("maxLinesPerFile", "100"))
-        self.max_lines = cap if cap > 0 else None
-        self.positions_file = options.get("positionsFile")
-        self.planned = self._load_positions()
-        self.started = False
-
-    def _load_positions(self) -> dict:
-        if self.positions_file and os.path.exists(self.positions_file):
-            with open(self.positions_file) as fh:
-                return json.load(fh)
-        return {}
+        self.positions = options.get("positionsDir")
+        self.max_lines = int(options.get("maxLinesPerFile", "100")) if self.positions else 0
+        self.planned: dict[str, list[int]] = {}
+        self.records: dict[str, dict] = {}
 
-    def _save_positions(self) -> None:
-        if not self.positions_file:
-            return
-        tmp = self.positions_file + ".tmp"
-        with open(tmp, "w") as fh:
-            json.dump(self.planned, fh)
-        os.replace(tmp, self.positions_file)
+    def _record_path(self, name: str) -> str:
+        return os.path.join(self.positions, hashlib.md5(name.encode()).hexdigest() + ".json")
+
+    def _record(self, name: str) -> dict | None:
+        """The position a file's last batch left: its turn, from, to and size, and whether more lines were there."""
+        try:
+            with open(self._record_path(name), encoding="utf-8") as fh:
+                return json.load(fh)
+        except FileNotFoundError:
+            return None
+
+    def _next_turn(self, name: str, size: int) -> list[int]:
+        record = self.records.get(name)
+        if record is None or record["turn"] < self.planned.get(name, [0])[0]:
+            record = self.records[name] = self._record(name)
+        if record is None:
+            return [1, size]
+        if record["more"] or size != record["size"]:
+            return [record["turn"] + 1, size]
+        return [record["turn"], size]
 
     def initialOffset(self) -> dict:
         return {"files": {}}
 
     def latestOffset(self) -> dict:
-        files = _list_files(self.root, self.pattern)
-        # Without stored positions a restarted reader can't tell how far the stream
-        # got.  Planning to each file's last line end never falls short of that.
-        cap = self.max_lines if self.positions_file or self.started else None
-        self.started = True
-        out = dict(self.planned)
-        for rel, size in files.items():
-            start = out.get(rel, 0)
-            if size < start:
-                # Truncated in place: start over from the beginning.
-                start = 0
-            out[rel] = _line_end(os.path.join(self.root, rel), start, size, cap)
-        self.planned = out
-        self._save_positions()
-        return {"files": out}
+        for name, size in _list_files(self.root, self.pattern).items():
+            self.planned[name] = self._next_turn(name, size) if self.max_lines else [0, size]
+        return {"files": dict(self.planned)}
 
     def partitions(self, start: dict, end: dict):
         begin = start.get("files", {})
-        parts = []
-        for rel, stop in sorted(end.get("files", {}).items()):
-            first = begin.get(rel, 0)
-            if first > stop:
-                first = 0
-            if stop > first:
-                parts.append(_Range(self.root, rel, first, stop))
-        return parts
+        return [_Range(name, begin.get(name, [0, 0]), stop) for name, stop in sorted(end.get("files", {}).items())
+                if stop != begin.get(name, [0, 0])]
 
     def read(self, partition: _Range):
-        with open(os.path.join(partition.root, partition.name), "rb") as fh:
-            fh.seek(partition.start)
-            data = fh.read(partition.end - partition.start)
-        pos = partition.start
-        if pos == 0 and data.startswith(BOM):
-            data = data[len(BOM):]
-            pos = len(BOM)
-        for piece in data.split(b"\n")[:-1]:
-            yield (partition.name, pos, bytearray(piece))
-            pos += len(piece) + 1
+        (_, done), (turn, size) = partition.start, partition.end
+        with open(os.path.join(self.root, partition.name), "rb") as fh:
+            if self.max_lines:
+                lines = self._capped(fh, partition.name, turn, size)
+            else:
+                # A file that shrank was started anew.
+                lines = _completed(fh, _line_start(fh, done) if done <= size else 0, size)
+            for pos, line in lines:
+                mark = len(BOM) if pos == 0 and line.startswith(BOM) else 0
+                yield (partition.name, pos + mark, bytearray(line[mark:-1]))
+
+    def _capped(self, fh, name: str, turn: int, size: int) -> list[tuple[int, bytes]]:
+        record = self._record(name) or {"turn": 0, "to": 0}
+        first = record["to"] if record["turn"] < turn else record["from"]
+        if size < first:
+            first = 0
+        found = _completed(fh, first, size)
+        lines = list(islice(found, self.max_lines))
+        last = lines[-1][0] + len(lines[-1][1]) if lines else first
+        os.makedirs(self.positions, exist_ok=True)
+        path = self._record_path(name)
+        draft = f"{path}.{uuid.uuid4().hex}"
+        with open(draft, "w", encoding="utf-8") as out:
+            json.dump({"turn": turn, "from": first, "to": last, "size": size, "more": next(found, None) is not None}, out)
+        os.replace(draft, path)
+        return lines
 
     def commit(self, end: dict) -> None:
         return None
@@ -182,13 +181,17 @@ class TailDataSource(DataSource):
 
 
 def tail_lines(spark: SparkSession, directory: str, pattern: str = "*",
-               max_lines_per_file: int = 100, positions_file: str | None = None) -> DataFrame:
-    """Streaming DataFrame of completed lines: file_name, line_offset, raw."""
+               max_lines_per_file: int = 100, positions_dir: str | None = None) -> DataFrame:
+    """Streaming DataFrame of completed lines: file_name, line_offset, raw.
+
+    A batch holds at most ``max_lines_per_file`` lines of a file; this needs ``positions_dir``,
+    without which it holds all completed ones.
+    """
     spark.dataSource.register(TailDataSource)
     reader = (spark.readStream.format(SOURCE_NAME).option("path", directory)
               .option("pattern", pattern).option("maxLinesPerFile", str(max_lines_per_file)))
-    if positions_file:
-        reader = reader.option("positionsFile", positions_file)
+    if positions_dir:
+        reader = reader.option("positionsDir", positions_dir)
     return reader.load()
 
 

@@ -15,7 +15,7 @@ POLL = {"processingTime": "200 milliseconds"}
 
 def _tail_once(spark, base, cap=100):
     lines = with_text(tail_lines(spark, f"{base}/logs", max_lines_per_file=cap,
-                                 positions_file=f"{base}/positions.json"))
+                                 positions_dir=f"{base}/positions"))
     run_append(lines, f"{base}/out", f"{base}/ckpt", trigger=POLL)
     return sorted((r.file_name, r.line_offset, bytes(r.raw), r.text)
                   for r in spark.read.parquet(f"{base}/out").collect())
@@ -158,3 +158,31 @@ def test_spooled_line_numbers_across_splits(spark):
     rows = read_spooled(spark, f"{base}/out").collect()
     assert len(rows) == 60000
     assert all(r.text == "row %06d" % r.line_no for r in rows)
+
+
+def test_tail_reads_no_log_on_the_driver_and_keeps_the_cap(tmp_path, monkeypatch):
+    from linkscope.streaming import tail
+    log = tmp_path / "logs" / "a.log"
+    _append(str(log), b"".join(b"%d\n" % i for i in range(250)) + b"rest")
+    reader = tail.TailReader({"path": str(log.parent), "maxLinesPerFile": "100", "positionsDir": str(tmp_path / "positions")})
+
+    def opened(path, *args, **kwargs):
+        assert str(path) != str(log)
+        return open(path, *args, **kwargs)
+
+    def poll():
+        with monkeypatch.context() as patch:
+            patch.setattr(tail, "open", opened, raising=False)
+            return reader.latestOffset()
+
+    start, sizes, seen = reader.initialOffset(), [], []
+    while (end := poll()) != start:
+        for attempt in range(2):  # a repeated batch delivers the same lines
+            rows = [row for part in reader.partitions(start, end) for row in reader.read(part)]
+            seen += rows if attempt else []
+        sizes.append(len(rows))
+        start = end
+    assert sizes == [100, 100, 50] and [bytes(raw) for _, _, raw in seen] == [b"%d" % i for i in range(250)]
+    _append(str(log), b" of it\n")
+    part, = reader.partitions(start, poll())
+    assert [bytes(raw) for _, _, raw in reader.read(part)] == [b"rest of it"]
