@@ -3,6 +3,7 @@
     python -m linkscope.cli call-edges --input DIR [DIR ...] --output DIR --settings FILE
     python -m linkscope.cli merge-edges --input DIR [DIR ...] --output DIR
     python -m linkscope.cli case-matches --requests FILE --register DIR --output DIR --settings FILE
+    python -m linkscope.cli lookup --keys FILE --table DIR --output DIR
     python -m linkscope.cli export NAME --tables DIR --output DIR
     python -m linkscope.cli run NAME --tables DIR --output DIR
 
@@ -25,9 +26,10 @@ from linkscope.functions.times import parse_utc
 from linkscope.operators.graph import contact_edges, merge_edges
 from linkscope.plans.inputs import period_of
 from linkscope.session import build_session
+from linkscope.sources.keyed import KeyedTable
 from linkscope.sources.sinks import write_delimited
 from linkscope.sources.requests import parse_requests, skipped_requests
-from linkscope.sources.text import Layout, java_split, read_delimited, read_lines
+from linkscope.sources.text import Layout, java_split, read_delimited, read_keys, read_lines
 
 CALL_SETTINGS = ("idIndex", "callingIndex", "calledIndex", "timeIndex")
 
@@ -140,6 +142,12 @@ def case_matches_from_text(spark: SparkSession, requests_path: str, register_pat
     return skipped
 
 
+def lookup_from_text(spark: SparkSession, keys, table: str, output: str) -> None:
+    """Look up the keys of a text file, one a line, in a stored keyed table; writes ``key TAB value`` lines."""
+    found = KeyedTable(spark, table).lookup(read_keys(read_lines(spark, keys)))
+    write_delimited(found, output, columns=["key", "value"], sort_by=["key"])
+
+
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="linkscope")
     sub = parser.add_subparsers(dest="cmd", required=True)
@@ -147,6 +155,10 @@ def main(argv=None) -> int:
     ce.add_argument("--input", nargs="+", required=True)
     ce.add_argument("--output", required=True)
     ce.add_argument("--settings", required=True)
+    lo = sub.add_parser("lookup")
+    lo.add_argument("--keys", required=True)
+    lo.add_argument("--table", required=True)
+    lo.add_argument("--output", required=True)
     me = sub.add_parser("merge-edges")
     me.add_argument("--input", nargs="+", required=True)
     me.add_argument("--output", required=True)
@@ -167,6 +179,8 @@ def main(argv=None) -> int:
     hubs = {} if getattr(args, "hub_limit", None) is None else {"hub_limit": args.hub_limit or None}
     if args.cmd == "call-edges":
         call_edges_from_text(spark, args.input, args.output, args.settings)
+    elif args.cmd == "lookup":
+        lookup_from_text(spark, args.keys, args.table, args.output)
     elif args.cmd == "merge-edges":
         merge_edge_files(spark, args.input, args.output, args.partitions)
     elif args.cmd == "case-matches":

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkscope.operators.relational import rank_groups, rank_within
+from linkscope.operators.relational import HOT_GROUP_ROWS, rank_groups, rank_within
 from linkscope.operators.stored_edges import PART_EDGES, StoredEdges
 from linkscope.session import ensure_checkpoint_dir
 
@@ -159,7 +159,8 @@ def shared_neighbour_scores(seed_contacts: DataFrame, candidates: DataFrame,
             .withColumn("score", F.round("score", 6)))
 
 
-def linked_owners(pairs: DataFrame, seeds: DataFrame, owners_per_id: int = 2) -> DataFrame:
+def linked_owners(pairs: DataFrame, seeds: DataFrame, owners_per_id: int = 2,
+                  hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Subscribers sharing a seed's identifiers.
 
     pairs: (subscriber, ident, n).  A seed's identifiers are numbered 1..k by n
@@ -167,14 +168,14 @@ def linked_owners(pairs: DataFrame, seeds: DataFrame, owners_per_id: int = 2) ->
     each seed identifier the first of its top ``owners_per_id`` owners that is
     not the seed is linked; per (seed, linked) the largest position is kept, and
     links are numbered from 0 by that position descending, then linked.
-    Seed positions use ``rank_groups`` (a seed may hold very many ids); an
-    identifier's owners need only its top few, which a group limit keeps
-    map-side.
+    A seed may hold very many ids and links, so both are numbered by ``rank_groups``,
+    which shares groups of more than ``hot_rows`` rows among tasks; an identifier's
+    owners need only its top few, which a group limit keeps map-side.
     Output: seed, rank, linked, position.
     """
     seed_ids = rank_groups(
         pairs.join(seeds.select(F.col("seed").alias("subscriber")), "subscriber", "left_semi"),
-        "subscriber", [("n", True), ("ident", False)], "position")
+        "subscriber", [("n", True), ("ident", False)], "position", hot_rows)
     owners = rank_within(pairs, "ident", [F.col("n").desc(), F.col("subscriber").asc()], "orank",
                          limit=owners_per_id)
     joined = (seed_ids.select(F.col("subscriber").alias("seed"), "ident", "position")
@@ -183,8 +184,8 @@ def linked_owners(pairs: DataFrame, seeds: DataFrame, owners_per_id: int = 2) ->
     first_other = joined.groupBy("seed", "position").agg(
         F.min_by("owner", "orank").alias("linked"))
     best = first_other.groupBy("seed", "linked").agg(F.max("position").alias("position"))
-    return rank_within(best, "seed", [F.col("position").desc(), F.col("linked").asc()],
-                       "rank", start=0).select("seed", "rank", "linked", "position")
+    ranked = rank_groups(best, "seed", [("position", True), ("linked", False)], hot_rows=hot_rows)
+    return ranked.select("seed", (F.col("rank") - 1).alias("rank"), "linked", "position")
 
 
 def k_hop_reach(edges: DataFrame, seeds: DataFrame, k: int = 3) -> DataFrame:

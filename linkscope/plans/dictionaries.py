@@ -4,6 +4,7 @@ key-range planning."""
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from linkscope.functions import check_char, java_trim
 from linkscope.operators.keyspace import (digest_dictionary, id_numbers, prefix_numbers,
                                           range_skew, salted_keys, sample_prefix_numbers,
                                           split_points)
-from linkscope.operators.relational import latest_per_key, one_per_record, split_hits
-from linkscope.session import scratch_path
+from linkscope.operators.relational import latest_per_key, lookup, one_per_record, split_hits
+from linkscope.session import checkpoint_root, ensure_checkpoint_dir, scratch_path
 from linkscope.sources.keyed import KeyedTable, even_hex_splits
 from linkscope.sources.tables import read_table
 
@@ -76,6 +77,30 @@ def keyed_rows(dictionary: DataFrame) -> DataFrame:
         F.max(dictionary.columns[1]).alias("value"))
 
 
+def stored_dictionary(spark: SparkSession, dictionary: DataFrame, *made_from: object) -> KeyedTable:
+    """A dictionary as a keyed table below the checkpoint folder, written by the first lookup that needs it.
+
+    ``made_from`` are the small inputs that determine its rows; other inputs give another table.
+    """
+    tag = hashlib.md5(repr(made_from).encode()).hexdigest()
+    table = KeyedTable(spark, f"{checkpoint_root(spark)}/dictionary-{tag}", even_hex_splits(KEYED_RANGES))
+    if table.table.current_version() is None:
+        table.write(keyed_rows(dictionary))
+    return table
+
+
+def stored_id_numbers(spark: SparkSession, folder: str) -> KeyedTable:
+    """MD5 digest to identity number.  The region codes are a fixed, short list."""
+    codes = sorted(r.region for r in regions(spark, folder).collect())
+    return stored_dictionary(spark, id_number_md5_dictionary(spark, folder), "identity numbers", codes, BIRTH_START, BIRTH_END)
+
+
+def stored_phones(spark: SparkSession, folder: str) -> KeyedTable:
+    """MD5 digest to phone number.  The number blocks are a fixed, short list."""
+    prefixes = sorted(r.prefix for r in read_table(spark, folder, "phone_blocks", ["prefix"]).distinct().collect())
+    return stored_dictionary(spark, phone_md5_dictionary(spark, folder), "phones", prefixes)
+
+
 def load_id_table(spark: SparkSession, folder: str, path: str) -> KeyedTable:
     """Write the MD5 identity dictionary as a keyed table at ``path``."""
     table = KeyedTable(spark, path, even_hex_splits(KEYED_RANGES))
@@ -104,38 +129,38 @@ def probe_keys(spark: SparkSession, folder: str) -> DataFrame:
     (key, digest)."""
     probes = read_table(spark, folder, "digest_probes", ["probe_id", "digest", "submitted_at"])
     norm = probes.withColumn("key", F.lower(java_trim("digest"))).filter(F.col("key") != "")
-    return latest_per_key(norm, "key", ["submitted_at", "probe_id"], ["digest"])
+    ensure_checkpoint_dir(spark)
+    # Staged: read by the lookup and by the join with its result.
+    return latest_per_key(norm, "key", ["submitted_at", "probe_id"], ["digest"]).checkpoint()
 
 
 def digest_lookup_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Submitted digests found in the identity dictionary, with the number."""
-    d = id_number_md5_dictionary(spark, folder).withColumnRenamed("digest", "key")
-    return probe_keys(spark, folder).join(d, "key").select("digest", "id_number")
+    probes = probe_keys(spark, folder)
+    found = stored_id_numbers(spark, folder).lookup(probes)
+    return lookup(probes, found).select("digest", F.col("value").alias("id_number"))
 
 
 def digest_lookup_all(spark: SparkSession, folder: str) -> DataFrame:
     """Every submitted digest with its number, or '' for a miss."""
-    d = id_number_md5_dictionary(spark, folder).withColumnRenamed("digest", "key")
-    return (probe_keys(spark, folder).join(d, "key", "left")
-            .select("digest", F.coalesce("id_number", F.lit("")).alias("id_number")))
+    probes = probe_keys(spark, folder)
+    found = stored_id_numbers(spark, folder).lookup(probes)
+    return lookup(probes, found, how="left").select("digest", F.col("value").alias("id_number"))
 
 
 def digest_probe_split(spark: SparkSession, folder: str) -> DataFrame:
     """Every probe tagged hit or miss by exact digest; a hit carries the
     number, a miss its probe id."""
     probes = one_per_record(read_table(spark, folder, "digest_probes", ["probe_id", "digest"]), "probe_id")
-    d = id_number_md5_dictionary(spark, folder).withColumnRenamed("digest", "key") \
-        .withColumnRenamed("id_number", "value")
-    return split_hits(probes, d).select("probe_id", "digest", "hit", "value")
+    found = stored_id_numbers(spark, folder).lookup(probes.select(F.col("digest").alias("key")))
+    return split_hits(probes, found).select("probe_id", "digest", "hit", "value")
 
 
 def keyed_scan_by_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the keyed identity table whose key is in the probe key list
     (trimmed, exact case)."""
-    table = load_id_table(spark, folder, scratch_path(spark, "id_keyed_table"))
-    keys = read_table(spark, folder, "digest_probes", ["digest"]) \
-        .select(java_trim("digest").alias("key")).distinct()
-    return table.scan().join(keys, "key", "left_semi")
+    keys = read_table(spark, folder, "digest_probes", ["digest"]).select(java_trim("digest").alias("key"))
+    return stored_id_numbers(spark, folder).lookup(keys)
 
 
 def phone_split_points(spark: SparkSession, folder: str, samples: int = 5000, ranges: int = 10,
@@ -163,5 +188,6 @@ def phone_digest_lookup(spark: SparkSession, folder: str) -> DataFrame:
     up to U+0020 trimmed, lower case, empty ignored) and shown with the
     spelling of the latest probe.  Output: digest, phone.
     """
-    d = phone_md5_dictionary(spark, folder).withColumnRenamed("digest", "key")
-    return probe_keys(spark, folder).join(d, "key").select("digest", "phone")
+    probes = probe_keys(spark, folder)
+    found = stored_phones(spark, folder).lookup(probes)
+    return lookup(probes, found).select("digest", F.col("value").alias("phone"))
