@@ -2,7 +2,8 @@
 
 Every document of a source is expected ``target / source size`` times in the mix.
 Running totals of these expectations, shifted by one random offset per source,
-cross an integer each time a copy is due.  Documents are taken in order of size, so
+cross an integer each time a copy is due.  Of ``OFFSETS`` evenly spaced offsets, the first
+of them random, the one is used whose taken words come nearest the target.  Documents are taken in order of size, so
 copies spread evenly over short and long documents and the taken words come near
 the target.  A document's copies never exceed its expectation rounded up.
 
@@ -20,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkscope.session import ensure_checkpoint_dir
 from linkscope.sources.tables import read_table
 
 WEIGHTS = (5, 2, 1)
@@ -28,6 +30,7 @@ MAX_REPEATS = 3
 CLASS_FACTOR = 1.25
 #: A size class of a source is cut into parts, and these again, so that no task counts through many rows.
 PARTS, SUBPARTS = 16, 256
+OFFSETS = 64
 
 
 def word_count(text: Column) -> Column:
@@ -65,48 +68,57 @@ def mix_sources(docs: DataFrame, size: Column, weights: tuple[int, ...] = WEIGHT
     Counts are added up in two levels, over the parts of a source and over the
     subparts of a part; the documents themselves are shuffled once, evenly.
     """
-    # The names of the columns are fixed first, so that extra columns can't clash.
-    keyed = (docs.withColumn("size", size)
-             .withColumn("_source", F.when(F.col("source").isNotNull(), F.concat(F.lit("="), "source")).otherwise(""))
-             .withColumn("_class", F.floor(F.log(F.col("size") + 1.0) / F.log(F.lit(CLASS_FACTOR))).cast("int"))
-             .withColumn("_hash", F.xxhash64("doc_id", "text", F.lit(seed)))
-             .withColumn("_part", F.pmod("_hash", F.lit(PARTS)).cast("int"))
-             .withColumn("_sub", F.pmod(F.shiftright("_hash", 32), F.lit(SUBPARTS)).cast("int")))
-    part = ["_source", "_class", "_part"]
-    group = [*part, "_sub"]
-    count, words, name = F.sum("_n").alias("_n"), F.sum("_words").alias("_words"), F.first("source").alias("source")
-    groups = keyed.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"), F.sum("size").alias("_words"), name)
+    ensure_checkpoint_dir(docs.sparkSession)
+    # Given columns travel in one struct, so their names can't clash with those used here.
+    keyed = (docs.select(F.struct("*").alias("given"), "source", "doc_id", size.alias("size"), F.xxhash64("doc_id", "text", F.lit(seed)).alias("hash"))
+             .withColumn("key", F.when(F.col("source").isNotNull(), F.concat(F.lit("="), "source")).otherwise(""))
+             .withColumn("class", F.floor(F.log(F.col("size") + 1.0) / F.log(F.lit(CLASS_FACTOR))).cast("int"))
+             .withColumn("part", F.pmod("hash", F.lit(PARTS)).cast("int"))
+             .withColumn("sub", F.pmod(F.shiftright("hash", 32), F.lit(SUBPARTS)).cast("int")))
+    narrow = keyed.drop("given").checkpoint()
+    part = ["key", "class", "part"]
+    group = [*part, "sub"]
+    count, words, name = F.sum("n").alias("n"), F.sum("words").alias("words"), F.first("source").alias("source")
+    groups = narrow.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("words"), name)
     parts = groups.groupBy(*part).agg(count, words, name)
-    sizes = parts.groupBy("_source").agg(F.first("source").alias("source"), F.sum("_words").alias("source_size"))
-    targets = source_targets(sizes.drop("_source"), weights, max_repeats).withColumnRenamed("source", "_name")
+    sizes = parts.groupBy("key").agg(F.first("source").alias("source"), F.sum("words").alias("source_size"))
+    targets = source_targets(sizes.drop("key"), weights, max_repeats).withColumnRenamed("source", "name")
 
     def before(over: list[str], order: list[str]) -> Column:
         earlier = Window.partitionBy(*over).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+        return F.coalesce(F.sum("n").over(earlier), F.lit(0))
 
-    part_starts = (parts.withColumn("_before", before(["_source"], ["_class", "_part"]))
-                   .join(targets, F.col("source").eqNullSafe(F.col("_name")))
-                   .select(*part, "_before", "source_size", "target"))
-    starts = (groups.withColumn("_within", before(part, ["_sub"])).join(part_starts, part)
-              .select(*group, (F.col("_before") + F.col("_within")).alias("_first"), "source_size", "target"))
-
-    order = Window.partitionBy(*group).orderBy("size", "_hash", "doc_id")
-    kept = keyed.drop("source_size", "target", "copies").withColumn("_own", F.row_number().over(order))
     rate = F.coalesce(F.col("target") / F.when(F.col("source_size") > 0, F.col("source_size")), F.lit(0.0))
-    offset = F.pmod(F.xxhash64("_source", F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    place = F.col("_first") + F.col("_own")
-    crossed = F.floor(place * F.col("_rate") + F.col("_offset")) - F.floor((place - 1) * F.col("_rate") + F.col("_offset"))
-    return (kept.join(starts, group).withColumn("_rate", rate).withColumn("_offset", offset)
-            # Rounding of large products must not add a copy.
-            .withColumn("copies", F.least(crossed, F.ceil("_rate")).cast("int"))
-            .select(*[c for c in docs.columns if c not in ("size", "source_size", "target", "copies")],
-                    "size", "source_size", "target", "copies"))
+    part_starts = (parts.withColumn("before", before(["key"], ["class", "part"]))
+                   .join(targets, F.col("source").eqNullSafe(F.col("name")))
+                   .select(*part, "before", "source_size", "target", rate.alias("rate")))
+    starts = (groups.withColumn("within", before(part, ["sub"])).join(part_starts, part)
+              .select(*group, (F.col("before") + F.col("within")).alias("first"), "source_size", "target", "rate").checkpoint())
+
+    order = Window.partitionBy(*group).orderBy("size", "hash", "doc_id")
+
+    def placed(rows: DataFrame) -> DataFrame:
+        """Rows with their number within their source."""
+        return rows.withColumn("own", F.row_number().over(order)).join(starts, group).withColumn("place", F.col("first") + F.col("own"))
+
+    crossed = F.floor(F.col("place") * F.col("rate") + F.col("offset")) - F.floor((F.col("place") - 1) * F.col("rate") + F.col("offset"))
+    copies = F.least(crossed, F.ceil("rate")).cast("int")  # rounding of large products must not add a copy
+
+    # The words that each offset would take, and the offset that comes nearest the target.
+    random = F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    tried = F.explode(F.transform(F.sequence(F.lit(0), F.lit(OFFSETS - 1)), lambda k: (random + k / OFFSETS) % 1.0)).alias("offset")
+    taken = placed(narrow).select("key", "target", "place", "rate", "size", tried).groupBy("key", "target", "offset").agg(F.sum(copies * F.col("size")).alias("taken"))
+    offsets = taken.groupBy("key").agg(F.min(F.struct(F.abs(F.col("taken") - F.col("target")), "offset")).alias("best")).select("key", "best.offset")
+
+    results = ("size", "source_size", "target", "copies")
+    return (placed(keyed).join(offsets, "key").withColumn("copies", copies)
+            .select(*[F.col("given")[c].alias(c) for c in docs.columns if c not in results], *results))
 
 
 def repeat_rows(mixed: DataFrame) -> DataFrame:
     """Each row as often as ``copies`` says."""
     return (mixed.filter(F.col("copies") > 0)
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("_copy"))
+            .select(F.explode(F.array_repeat(F.struct("*"), F.col("copies"))).alias("row")).select("row.*"))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

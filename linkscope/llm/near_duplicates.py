@@ -246,11 +246,10 @@ def near_duplicate_groups(docs: DataFrame, words_per_run: int = WORDS_PER_RUN, s
 def drop_near_duplicates(docs: DataFrame, words_per_run: int = WORDS_PER_RUN, similarity: int = SIMILARITY) -> DataFrame:
     """The rows of ``docs`` whose id is the smallest of its group, each once; blank texts stay."""
     kept = (near_duplicate_groups(docs, words_per_run, similarity)
-            .filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "text_hash").distinct()
-            .withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"}))
-    hashed = docs.withColumn("_text", F.xxhash64("text"))
-    return (hashed.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_hash")), "left_semi")
-            .dropDuplicates(["doc_id", "_text"]).drop("_text"))
+            .filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "text_hash").distinct())
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    return (rows.join(kept, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")), "left_semi")
+            .dropDuplicates(["id", "hash"]).select("row.*"))
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:

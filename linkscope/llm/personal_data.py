@@ -73,7 +73,7 @@ def exact_spans(text: str) -> list[Span]:
             if start < m.start():
                 found.append((start, 0, m.end()))
                 free = m.end()
-    found += [(m.start(), 1, m.end()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    found += [(m.start(), 1, m.end()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split("."))]
     for m in CARD.finditer(text):
         digits = only_digits(m[0])
         if 14 <= len(digits) <= 19 and luhn(digits):

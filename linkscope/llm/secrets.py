@@ -14,6 +14,8 @@ rows are scanned alike.  An empty table stays empty; extra columns are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,31 @@ SCOPE = 200
 SPAN = "struct<start:int,rank:int,kind:string,end:int>"
 
 
+def running_sums(lengths: Column) -> Column:
+    """For each number of an array, the sum of those before it.
+
+    Spark copies an array to append to it.  Sums are therefore built in about sqrt(n) parts of sqrt(n)
+    numbers, each from the sum of the parts before, so long arrays take far less than n * n steps.
+    """
+    numbers = F.array().cast("array<int>")
+
+    def sums(part: Column, first: Column) -> Column:
+        def step(state: Column, x: Column) -> Column:
+            return F.struct((state["at"] + x).alias("at"), F.concat(state["listed"], F.array(state["at"])).alias("listed"))
+
+        return F.aggregate(part, F.struct(first.alias("at"), numbers.alias("listed")), step, lambda state: state["listed"])
+
+    def joined(parts: Column) -> Column:
+        totals = F.transform(parts, lambda part: F.aggregate(part, F.lit(0), lambda total, x: total + x))
+        return let(sums(totals, F.lit(0)), lambda firsts: F.flatten(F.transform(parts, lambda part, k: sums(part, F.get(firsts, k)))))
+
+    def cut(listed: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(listed))).cast("int")
+        return let(F.transform(F.sequence(F.lit(0), width), lambda k: F.slice(listed, k * width + 1, F.greatest(width, F.lit(1)))), joined)
+
+    return let(lengths, cut)
+
+
 def spans(text: Column, kind: str) -> Column:
     """The matches of a kind's pattern as an array of (start, rank of the kind, kind, end).
 
@@ -48,20 +75,21 @@ def spans(text: Column, kind: str) -> Column:
     none = F.array().cast(f"array<{SPAN}>")
 
     def locate(found: Column) -> Column:
-        def each(between: Column) -> Column:
-            def step(state: Column, i: Column) -> Column:
-                start = state["at"] + F.length(F.get(between, i))
-                end = start + F.length(F.get(found, i))
-                span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"))
-                kept = F.lit(True) if kind != "assign" else (
-                    F.length(F.regexp_extract(F.get(found, i), ASSIGN, 2)) >= SHORTEST_VALUE)
-                listed = F.when(kept, F.concat(state["spans"], F.array(span).cast(f"array<{SPAN}>"))).otherwise(state["spans"])
-                return F.struct(end.alias("at"), listed.alias("spans"))
-
-            begin = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-            return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), begin, step, lambda state: state["spans"])
-
-        return F.when(F.size(found) > 0, let(F.split(text, pattern, -1), each)).otherwise(none)
+        def placed(between: Column) -> Column:
+            def span(before: Column) -> Callable[[Column, Column], Column]:
+                def one(match: Column, i: Column) -> Column:
+                    start = F.get(before, i) + F.length(F.get(between, i))
+                    return F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"),
+                                    (start + F.length(match)).alias("end"))
+                return one
+
+            lengths = F.transform(found, lambda match, i: F.length(F.get(between, i)) + F.length(match))
+            listed = let(running_sums(lengths), lambda before: F.transform(found, span(before)))
+            if kind != "assign":
+                return listed
+            return F.filter(listed, lambda _, i: F.length(F.regexp_extract(F.get(found, i), ASSIGN, 2)) >= SHORTEST_VALUE)
+
+        return F.when(F.size(found) > 0, let(F.split(text, pattern, -1), placed)).otherwise(none)
 
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), locate)
 

@@ -83,12 +83,11 @@ def shard_rows(docs: DataFrame, shards: int = SHARDS, seed: int = 0) -> DataFram
             return pa.array([], pa.int64())
         return pa.array(permute(numbers.to_numpy(), totals[0].as_py(), seed))
 
-    keyed = docs.withColumn("_text_hash", F.xxhash64("text"))
-    numbered = number_rows(keyed, [F.col("doc_id"), F.col("_text_hash")])
-    placed = numbered.withColumn("_place", F.arrow_udf(place, "bigint")("_row", "_rows"))
-    return (placed.withColumn("shard", (F.col("_place") % shards).cast("int"))
-            .withColumn("slot", F.floor(F.col("_place") / shards).cast("bigint"))
-            .drop("_text_hash", "_row", "_rows", "_place"))
+    keyed = docs.select(F.struct("*").alias("given"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    numbered = number_rows(keyed, [F.col("doc_id"), F.col("text_hash")])
+    placed = numbered.withColumn("place", F.arrow_udf(place, "bigint")("_row", "_rows"))
+    return placed.select(*[F.col("given")[c].alias(c) for c in docs.columns if c not in ("shard", "slot")],
+                         (F.col("place") % shards).cast("int").alias("shard"), F.floor(F.col("place") / shards).cast("bigint").alias("slot"))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,8 +27,8 @@ from linkscope.sources.tables import read_table
 FEATURE_BITS = 20
 #: Labelled rows to learn from, at most; toxic documents are rare, so more than for other models.
 SAMPLE_ROWS = 6000
-#: Words kept as features: those most unevenly spread over toxic and other documents.
-KEPT_FEATURES = 2000
+#: Words are features if they spread this unevenly over toxic and other documents (chi squared, one degree of freedom).
+UNEVEN = 10.8
 MIN_DOCUMENTS = 3
 THRESHOLD = 0.5
 
@@ -101,8 +101,7 @@ def uneven_features(words: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
         toxic[present] += label
     rate = labels.mean()
     uneven = np.where(seen >= MIN_DOCUMENTS, (toxic - seen * rate) ** 2 / np.maximum(seen * rate * (1 - rate), 1e-9), 0)
-    best = np.argsort(-uneven, kind="stable")[:KEPT_FEATURES]
-    return np.sort(best[uneven[best] > 0])
+    return np.flatnonzero(uneven >= UNEVEN)
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, steps: int = 300,
