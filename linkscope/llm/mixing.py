@@ -97,7 +97,7 @@ def mix_sources(docs: DataFrame, size: Column, weights: tuple[int, ...] = WEIGHT
 
     order = Window.partitionBy(*group).orderBy("size", "hash", "doc_id")
 
-    def placed(rows: DataFrame) -> DataFrame:
+    def placed(rows: DataFrame, starts: DataFrame) -> DataFrame:
         """Rows with their number within their source."""
         return rows.withColumn("own", F.row_number().over(order)).join(starts, group).withColumn("place", F.col("first") + F.col("own"))
 
@@ -107,11 +107,12 @@ def mix_sources(docs: DataFrame, size: Column, weights: tuple[int, ...] = WEIGHT
     # The words that each offset would take, and the offset that comes nearest the target.
     random = F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
     tried = F.explode(F.transform(F.sequence(F.lit(0), F.lit(OFFSETS - 1)), lambda k: (random + k / OFFSETS) % 1.0)).alias("offset")
-    taken = placed(narrow).select("key", "target", "place", "rate", "size", tried).groupBy("key", "target", "offset").agg(F.sum(copies * F.col("size")).alias("taken"))
+    taken = placed(narrow, starts).select("key", "target", "place", "rate", "size", tried).groupBy("key", "target", "offset").agg(F.sum(copies * F.col("size")).alias("taken"))
     offsets = taken.groupBy("key").agg(F.min(F.struct(F.abs(F.col("taken") - F.col("target")), "offset")).alias("best")).select("key", "best.offset")
 
     results = ("size", "source_size", "target", "copies")
-    return (placed(keyed).join(offsets, "key").withColumn("copies", copies)
+    # Offsets join the starts, not the documents, which would meet by source.
+    return (placed(keyed, starts.join(offsets, "key")).withColumn("copies", copies)
             .select(*[F.col("given")[c].alias(c) for c in docs.columns if c not in results], *results))
 
 
