@@ -1,6 +1,7 @@
 """Job name -> job function, for the command line."""
 
-from linkscope.plans import accounts, app_logs, cases, cells, contacts, dictionaries, record_files, seeds, sketches, traffic
+from linkscope.plans import (accounts, app_logs, calling, cases, cells, contacts, customers, dictionaries, record_files, seeds,
+                             sketches, traffic)
 from linkscope.streaming import jobs
 
 JOBS = {
@@ -12,6 +13,13 @@ JOBS = {
     "accumulate_contact_edges": contacts.accumulate_contact_edges,
     "call_contact_edges": contacts.call_contact_edges,
     "call_record_validation": contacts.call_record_validation,
+    "caller_peak_reach": calling.caller_peak_reach,
+    "contact_tie_overlap": calling.contact_tie_overlap,
+    "customer_monthly_usage": customers.customer_monthly_usage,
+    "departed_subscriber_erasure": customers.departed_subscriber_erasure,
+    "exported_identifier_pairs": record_files.exported_identifier_pairs,
+    "host_user_retention": traffic.host_user_retention,
+    "case_phones_by_source": cases.case_phones_by_source,
     "case_first_five_phones": cases.case_first_five_phones,
     "case_match_summary": cases.case_match_summary,
     "case_phone_matches": cases.case_phone_matches,

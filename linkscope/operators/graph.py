@@ -378,3 +378,38 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     roots = e.select(F.col("u").alias("node"), F.col("u").alias("component")).distinct()
     leaves = e.select(F.col("v").alias("node"), F.col("u").alias("component"))
     return roots.unionByName(leaves)
+
+
+# ---------------------------------------------------------------- embedded ties
+
+def shared_contacts(edges: DataFrame) -> DataFrame:
+    """Per tie, how many nodes are contacts of both its ends:
+    (src, dst, weight, src_contacts, dst_contacts, shared), with src < dst.
+
+    edges: (src, dst, weight), both directions present; self-edges are ignored.  Every
+    tie is directed from the end with fewer contacts to the one with more.  A node
+    then points to at most sqrt(2 * ties) others, however many contacts it has, and
+    each triangle is found once, where the lists of a directed tie's ends meet.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    edges = edges.filter(F.col("src") != F.col("dst")).select("src", "dst", "weight").checkpoint()
+    contacts = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
+    ties = (edges.filter(F.col("src") < F.col("dst"))
+            .join(contacts.withColumnRenamed("n", "src_contacts"), "src")
+            .join(contacts.select(F.col("src").alias("dst"), F.col("n").alias("dst_contacts")), "dst")
+            .select("src", "dst", "weight", "src_contacts", "dst_contacts").checkpoint())
+    up = F.col("src_contacts") <= F.col("dst_contacts")
+    directed = ties.select(F.when(up, F.col("src")).otherwise(F.col("dst")).alias("low"),
+                           F.when(up, F.col("dst")).otherwise(F.col("src")).alias("high"))
+    lists = directed.groupBy("low").agg(F.collect_list("high").alias("highs"))
+    # An end with one tie upwards closes no triangle as the lowest corner.
+    meeting = (directed.join(lists.filter(F.size("highs") > 1), "low")
+               .join(lists.select(F.col("low").alias("high"), F.col("highs").alias("others")), "high")
+               .select("low", "high", F.array_intersect("highs", "others").alias("third")).filter(F.size("third") > 0))
+    sides = meeting.select(F.explode(F.concat(
+        F.array(F.struct(F.col("low").alias("a"), F.col("high").alias("b"), F.size("third").alias("n"))),
+        F.transform("third", lambda x: F.struct(F.col("low").alias("a"), x.alias("b"), F.lit(1).alias("n"))),
+        F.transform("third", lambda x: F.struct(F.col("high").alias("a"), x.alias("b"), F.lit(1).alias("n"))))).alias("s"))
+    shared = (sides.groupBy(F.least("s.a", "s.b").alias("src"), F.greatest("s.a", "s.b").alias("dst"))
+              .agg(F.sum("s.n").alias("shared")))
+    return ties.join(shared, ["src", "dst"], "left").withColumn("shared", F.coalesce("shared", F.lit(0)).cast("long"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linkscope.functions import normalise_phone
 from linkscope.operators.relational import (first_n_distinct, latest_per_key,
-                                            one_per_record)
+                                            one_per_record, rank_within, union_sources)
 from linkscope.plans.inputs import requests
 from linkscope.plans.seeds import identifier_linked_subscribers, similar_subscribers_top3
 from linkscope.session import scratch_path
@@ -53,6 +53,31 @@ def case_match_summary(spark: SparkSession, folder: str) -> DataFrame:
     return kept.agg(F.count_distinct("case_id").alias("cases"), F.count(F.lit(1)).alias("phones"))
 
 
+def phones_by_source(sources: dict[str, DataFrame], n: int = 5) -> DataFrame:
+    """Per case, the first ``n`` distinct phones of several sources, taken in the given order:
+    (case_id, ordinal, phone, source).
+
+    Each source holds (case_id, ordinal, phone), numbered by its own order.  A phone
+    counts for the first source that holds it.
+    """
+    names = F.array(*[F.lit(name) for name in sources])
+    place = F.struct("source_rank", F.col("ordinal").alias("position"))
+    first = (union_sources(*sources.values()).groupBy("case_id", "phone").agg(F.min(place).alias("first")))
+    return (rank_within(first, "case_id", ["first", "phone"], "ordinal", limit=n)
+            .select("case_id", "ordinal", "phone", F.get(names, F.col("first.source_rank")).alias("source")))
+
+
+def case_phones_by_source(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """At most ``n`` phones per case, those of the customer register before those named in requests."""
+    named = requests(spark, folder).filter(F.col("phone") != "")
+    # The first n of each source are enough: at most that many are taken from it,
+    # and a phone skipped as known already has its place.
+    return phones_by_source({
+        "register": case_first_five_phones(spark, folder, n),
+        "request": first_n_distinct(named, "case_id", "phone", ["received_at", "line_no"], n),
+    }, n)
+
+
 def owner_lines(crm: DataFrame) -> DataFrame:
     """Customer lines keyed by normalised phone, one per crm_id, with the
     fields an owner table keeps: phone, crm_id, id_number, active, updated_at."""

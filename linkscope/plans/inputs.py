@@ -29,14 +29,14 @@ def period_of(ts) -> F.Column:
     return F.when(day <= 10, 1).when(day <= 20, 2).otherwise(3)
 
 
-def kept_calls(spark: SparkSession, folder: str) -> DataFrame:
+def kept_calls(spark: SparkSession, folder: str, keep=()) -> DataFrame:
     """Call records usable for the contact graph, one row per cdr_id:
-    (cdr_id, a, b, period) with both numbers normalised to 11 characters and
+    (cdr_id, a, b, period, *keep) with both numbers normalised to 11 characters and
     carrying an allowed carrier prefix."""
     raw = read_table(spark, folder, "call_records", ["cdr_id", "calling", "called", "start_time"])
     a = normalise_phone("calling")
     b = normalise_phone("called")
-    calls = raw.select("cdr_id", a.alias("a"), b.alias("b"), period_of("start_time").alias("period"))
+    calls = raw.select("cdr_id", a.alias("a"), b.alias("b"), period_of("start_time").alias("period"), *keep)
     ok = (F.col("a").isNotNull() & F.col("b").isNotNull()
           & has_allowed_prefix("a") & has_allowed_prefix("b"))
     return one_per_record(calls.filter(ok), "cdr_id")

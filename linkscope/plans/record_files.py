@@ -7,10 +7,14 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkscope.plans.inputs import CHAT_MEDIA_HOSTS
+from linkscope.plans.traffic import identifier_pairs
 from linkscope.sources.tables import read_table
 from linkscope.sources.text import java_split
 
 MAX_RECORD_BYTES = 2_147_483_647
+#: Exported files also hold traffic of a third chat-media service.
+EXPORT_HOSTS = (*CHAT_MEDIA_HOSTS, "cdnhub.example")
 TRAFFIC_TEXTS = ("subscriber", "device_id", "host", "url", "referer")
 
 
@@ -86,3 +90,9 @@ def named_field_counts(spark: SparkSession, folder: str, field: str = "name",
 def delimited_traffic_load(spark: SparkSession, folder: str, delimiter: str = "\t") -> DataFrame:
     """Exported traffic files of any column order and record separator as one typed table."""
     return typed_traffic(records(spark, folder, delimiter=delimiter))
+
+
+def exported_identifier_pairs(spark: SparkSession, folder: str, delimiter: str = "\t", hosts=EXPORT_HOSTS,
+                              encoded_referers: bool = False) -> DataFrame:
+    """Handsets, messaging ids and MACs seen with each subscriber in exported files, with counts."""
+    return identifier_pairs(delimited_traffic_load(spark, folder, delimiter), hosts, encoded_referers)

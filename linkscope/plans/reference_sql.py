@@ -467,6 +467,86 @@ UNION ALL SELECT 'inverse', count(*), count(DISTINCT key), coalesce(sum(weight),
 UNION ALL SELECT 'degrees', count(*), count(DISTINCT node), coalesce(sum(degree), 0) FROM degrees"""
 
 
+HOST_USER_RETENTION = """
+WITH d AS (SELECT DISTINCT lower(host) AS host, right(subscriber, 11) AS u, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day
+           FROM web_traffic WHERE length(subscriber) >= 11),
+f AS (SELECT *, min(day) OVER (PARTITION BY host, u) AS first_day FROM d)
+SELECT host, first_day, (day - first_day)::INTEGER AS days_after, count(*)::BIGINT AS users FROM f GROUP BY ALL"""
+
+EXPORTED_IDENTIFIER_PAIRS = f"""
+WITH t AS ({DELIMITED_TRAFFIC_LOAD}),
+found AS (
+  SELECT file_name, record_no, 'device' AS kind, subscriber, device_id AS identifier FROM t WHERE subscriber <> ''
+  UNION
+  SELECT file_name, record_no, 'uin', subscriber, regexp_extract(referer, 'uin=([^&]*)', 1) FROM t
+  WHERE subscriber NOT IN ('', 'none') AND ({_HOSTS} OR contains(host, 'cdnhub.example'))
+    AND contains(referer, 'uin=') AND NOT contains(referer, 'uin=&')
+  UNION
+  SELECT file_name, record_no, 'mac', subscriber, lower(regexp_replace(regexp_extract(url, '{_MAC}', 1), '[:-]', '', 'g')) FROM t
+  UNION
+  SELECT file_name, record_no, 'mac', subscriber, lower(regexp_replace(regexp_extract(referer, '{_MAC}', 1), '[:-]', '', 'g')) FROM t)
+SELECT kind, subscriber, identifier, count(*)::BIGINT AS n FROM found
+WHERE subscriber IS NOT NULL AND identifier <> '' GROUP BY ALL"""
+
+CASE_PHONES_BY_SOURCE = _with(REQUEST_CTES, MATCH_CTES, """
+named AS (SELECT case_id, phone, row_number() OVER (PARTITION BY case_id ORDER BY received_at, line_no) AS place
+          FROM req WHERE phone <> ''),
+every AS (SELECT case_id, phone, 1 AS s, ordinal AS place FROM five UNION ALL SELECT case_id, phone, 2, place FROM named),
+once AS (SELECT *, row_number() OVER (PARTITION BY case_id, phone ORDER BY s, place) AS seen FROM every),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY s, place)::INTEGER AS ordinal FROM once WHERE seen = 1)""") + """
+SELECT case_id, ordinal, phone, CASE s WHEN 1 THEN 'register' ELSE 'request' END AS source FROM numbered WHERE ordinal <= 5"""
+
+CALLER_PEAK_REACH = f"""
+WITH c AS (SELECT DISTINCT right(calling, 11) AS a, right(called, 11) AS b, start_time AS t FROM call_records
+           WHERE length(calling) >= 11 AND length(called) >= 11 AND right(calling, 11) <> right(called, 11)
+             AND substr(right(calling, 11), 1, 3) IN {_P} AND substr(right(called, 11), 1, 3) IN {_P}),
+opened AS (SELECT w.a, w.t, count(DISTINCT c.b) AS reach
+           FROM (SELECT DISTINCT a, t FROM c) w JOIN c ON c.a = w.a AND c.t >= w.t AND c.t < w.t + INTERVAL 24 HOUR
+           GROUP BY w.a, w.t),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY a ORDER BY reach DESC, t) AS rn FROM opened)
+SELECT a AS caller, reach::BIGINT AS reach, t AS peak_start FROM ranked WHERE rn = 1"""
+
+CONTACT_TIE_OVERLAP = _with(CALL_CTES, """
+ties AS (SELECT src, dst, weight FROM merged WHERE src <> dst),
+sizes AS (SELECT src AS node, count(*) AS n FROM ties GROUP BY src),
+common AS (SELECT p.src AS a, q.src AS b, count(*) AS shared FROM ties p JOIN ties q ON p.dst = q.dst AND p.src < q.src GROUP BY ALL)""") + """
+SELECT t.src, t.dst, t.weight, coalesce(c.shared, 0)::BIGINT AS shared,
+       CASE WHEN s.n + d.n - 2 - coalesce(c.shared, 0) = 0 THEN 0.0::DOUBLE
+            ELSE coalesce(c.shared, 0)::DOUBLE / (s.n + d.n - 2 - coalesce(c.shared, 0)) END AS overlap
+FROM ties t JOIN sizes s ON s.node = t.src JOIN sizes d ON d.node = t.dst
+     LEFT JOIN common c ON c.a = t.src AND c.b = t.dst WHERE t.src < t.dst"""
+
+CUSTOMER_MONTHLY_USAGE = f"""
+WITH owner AS ({CRM_PHONE_CURRENT_OWNER}),
+line AS (SELECT phone, translate(regexp_replace(id_number, {_TRIM}, '', 'g'), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS customer
+         FROM owner WHERE active),
+used AS (
+  SELECT right(calling, 11) AS phone, start_time AS t, 1 AS calls, greatest(coalesce(duration_s, 0), 0) AS seconds, 0 AS records, 0 AS bytes
+  FROM (SELECT DISTINCT cdr_id, calling, start_time, duration_s FROM call_records) WHERE length(calling) >= 11
+  UNION ALL
+  SELECT right(subscriber, 11), ts, 0, 0, 1, coalesce(bytes_down, 0)
+  FROM (SELECT DISTINCT log_id, subscriber, ts, bytes_down FROM web_traffic) WHERE length(subscriber) >= 11)
+SELECT customer, CAST(date_trunc('month', t AT TIME ZONE 'UTC') AS DATE) AS month, count(DISTINCT phone)::BIGINT AS phones,
+       sum(calls)::BIGINT AS calls, sum(seconds)::BIGINT AS seconds, sum(records)::BIGINT AS records, sum(bytes)::BIGINT AS bytes
+FROM used JOIN line USING (phone) WHERE customer <> '' GROUP BY ALL"""
+
+DEPARTED_SUBSCRIBER_ERASURE = """
+WITH gone AS (SELECT right(phone, 11) AS phone FROM crm_records WHERE length(phone) >= 11
+              GROUP BY 1 HAVING bool_and(coalesce(removed = '1', false))),
+c AS (SELECT CASE WHEN length(calling) >= 11 THEN right(calling, 11) END AS a,
+             CASE WHEN length(called) >= 11 THEN right(called, 11) END AS b FROM call_records),
+l AS (SELECT split_part(line, chr(9), 1) AS k, substr(line, strpos(line, chr(9)) + 1) AS rest
+      FROM contact_snapshots WHERE strpos(line, chr(9)) > 0),
+lk AS (SELECT CASE WHEN length(k) >= 11 THEN right(k, 11) END AS k, rest FROM l),
+e AS (SELECT unnest(string_split(rest, '|')) AS entry FROM lk WHERE k IS NULL OR k NOT IN (SELECT phone FROM gone)),
+i AS (SELECT split_part(entry, ':', 1) AS item FROM e WHERE contains(entry, ':'))
+SELECT phone, (SELECT count(*) FROM c WHERE a = phone OR b = phone)::BIGINT AS calls,
+       (SELECT count(*) FROM web_traffic WHERE length(subscriber) >= 11 AND right(subscriber, 11) = phone)::BIGINT AS traffic,
+       (SELECT count(*) FROM lk WHERE k = phone)::BIGINT AS lists,
+       (SELECT count(*) FROM i WHERE length(item) >= 11 AND right(item, 11) = phone)::BIGINT AS entries
+FROM gone"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every job the SQL can state exactly."""
     return {name.lower(): sql for name, sql in globals().items()

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkscope.functions import (contains_any, embeds_mobile, has_mac, last_mac, normalise_mac,
+from linkscope.functions import (base64_text, contains_any, embeds_mobile, has_mac, last_mac, normalise_mac,
                                  normalise_phone, uin_param, uri_host, url_decode_strict)
 from linkscope.functions.times import utc_date, utc_hour_start
 from linkscope.operators.relational import count_by, top_overall, with_group_count
@@ -117,6 +117,40 @@ def hourly_host_traffic(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("records"), F.count_if(late).alias("late")))
 
 
+def host_user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the users first seen on a host on one UTC day, how many are there again each later day.
+
+    A user's days on a host are gathered as a set, which holds no more than the days of the log.
+    """
+    t = read_table(spark, folder, "web_traffic", ["subscriber", "host", "ts"])
+    visits = t.select(F.lower("host").alias("host"), normalise_phone("subscriber").alias("user"), utc_date("ts").alias("day"))
+    days = (visits.filter(F.col("user").isNotNull() & F.col("host").isNotNull() & F.col("day").isNotNull())
+            .groupBy("host", "user").agg(F.min("day").alias("first_day"), F.collect_set("day").alias("days")))
+    return (days.select("host", "first_day", F.explode("days").alias("day"))
+            .groupBy("host", "first_day", F.date_diff("day", "first_day").alias("days_after"))
+            .agg(F.count(F.lit(1)).alias("users")))
+
+
+def identifier_pairs(records: DataFrame, hosts=CHAT_MEDIA_HOSTS, encoded_referers: bool = False) -> DataFrame:
+    """Handsets, messaging ids and MACs seen with each subscriber: (kind, subscriber, identifier, n).
+
+    records: (subscriber, device_id, host, url, referer), each row one record.  Messaging
+    ids come from referers of hosts that contain one of ``hosts``; with
+    ``encoded_referers`` referers are Base64.  A record counts once per pair.
+    """
+    if encoded_referers:
+        records = records.withColumn("referer", base64_text("referer"))
+    named = F.col("subscriber") != ""
+    uin = F.when(named & (F.col("subscriber") != "none") & contains_any("host", hosts), uin_param("referer"))
+    found = {"device": F.when(named, F.nullif("device_id", F.lit(""))), "uin": uin,
+             "mac": normalise_mac(last_mac("url")), "mac of referer": normalise_mac(last_mac("referer"))}
+    each = [F.when(value.isNotNull(), F.struct(F.lit(kind.split()[0]).alias("kind"), value.alias("identifier")))
+            for kind, value in found.items()]
+    pairs = (records.filter(F.col("subscriber").isNotNull())
+             .select("subscriber", F.explode(F.array_distinct(F.array_compact(F.array(*each)))).alias("found")))
+    return count_by(pairs.select("found.kind", "subscriber", "found.identifier"), ["kind", "subscriber", "identifier"])
+
+
 def subscriber_web_sessions(spark: SparkSession, folder: str, idle_minutes: int = 30) -> DataFrame:
     """Each subscriber's traffic in sessions separated by more than ``idle_minutes``.
 
