@@ -3,6 +3,9 @@
     python -m linkscope.cli call-edges --input DIR [DIR ...] --output DIR --settings FILE
     python -m linkscope.cli merge-edges --input DIR [DIR ...] --output DIR
     python -m linkscope.cli case-matches --requests FILE --register DIR --output DIR --settings FILE
+    python -m linkscope.cli similar --history DIR [DIR ...] --recent DIR [DIR ...] --requests FILE --weights FILE --output DIR [--settings FILE]
+    python -m linkscope.cli traffic-pairs --input DIR [DIR ...] --output DIR --settings FILE
+    python -m linkscope.cli find-lists --keys FILE --snapshots DIR --output DIR
     python -m linkscope.cli lookup --keys FILE --table DIR --output DIR
     python -m linkscope.cli export NAME --tables DIR --output DIR
     python -m linkscope.cli run NAME --tables DIR --output DIR
@@ -21,15 +24,22 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkscope.exports import EXPORTS, write_identifier_pairs, write_similar
 from linkscope.functions import has_allowed_prefix, normalise_phone
 from linkscope.functions.times import parse_utc
 from linkscope.operators.graph import contact_edges, merge_edges
-from linkscope.plans.inputs import period_of
-from linkscope.session import build_session
+from linkscope.operators.relational import latest_per_key
+from linkscope.plans.contacts import first_snapshot
+from linkscope.plans.inputs import CHAT_MEDIA_HOSTS, period_of
+from linkscope.plans.seeds import similar_subscribers
+from linkscope.plans.traffic import identifier_pairs
+from linkscope.session import build_session, ensure_checkpoint_dir
 from linkscope.sources.keyed import KeyedTable
+from linkscope.sources.packed import split_key_line
+from linkscope.sources.requests import parse_requests, read_requests, skipped_requests
 from linkscope.sources.sinks import write_delimited
-from linkscope.sources.requests import parse_requests, skipped_requests
-from linkscope.sources.text import Layout, java_split, read_delimited, read_keys, read_lines
+from linkscope.sources.text import (Layout, java_split, read_delimited, read_keys, read_lines, read_weights,
+                                    short_lines, with_snapshot)
 
 CALL_SETTINGS = ("idIndex", "callingIndex", "calledIndex", "timeIndex")
 
@@ -148,6 +158,63 @@ def lookup_from_text(spark: SparkSession, keys, table: str, output: str) -> None
     write_delimited(found, output, columns=["key", "value"], sort_by=["key"])
 
 
+def similar_from_text(spark: SparkSession, history, recent, requests: str, weights: str, output: str,
+                      settings_path: str | None = None) -> None:
+    """Similar subscribers per case from edge files, as ``case_id 3 rank TAB candidate`` lines.
+
+    history, recent: edge lines as ``call-edges`` writes them; requests: JSON lines;
+    weights: one number per line.  Settings: ``top`` (3), ``caseField`` (guid) and
+    ``phoneField`` (tel).  The last line of a case counts.
+    """
+    settings = read_settings(settings_path) if settings_path else {}
+    top = int(settings.get("top", "3"))
+    if top <= 0:
+        raise ValueError("top must be positive")
+    named = read_requests(spark, requests, settings.get("caseField", "guid"), phone_field=settings.get("phoneField", "tel"))
+    cases = latest_per_key(named.filter(F.col("phone").isNotNull()), "case_id", ["line_no"], ["phone"])
+    found = similar_subscribers(merge_edges(read_edge_files(spark, history)), merge_edges(read_edge_files(spark, recent)),
+                                cases, read_weights(spark, weights), top)
+    write_similar(found, output)
+
+
+#: Setting -> column of a traffic record; a log may lack any of them but the first.
+TRAFFIC_SETTINGS = {"subscriberIndex": "subscriber", "deviceIndex": "device_id", "hostIndex": "host",
+                    "urlIndex": "url", "refererIndex": "referer"}
+
+
+def traffic_pairs_from_text(spark: SparkSession, inputs, output: str, settings_path: str) -> int:
+    """Handsets, messaging ids and MACs per subscriber from delimited traffic logs, a folder of
+    ``subscriber TAB identifier TAB n`` lines for each.
+
+    Settings: column positions, ``delimiter``, ``hosts`` (parts of host names whose
+    referers carry messaging ids, separated by commas) and ``base64Referers``.  Lines too
+    short for these positions go to ``short``; their number is returned and printed.
+    """
+    settings = read_settings(settings_path)
+    if "subscriberIndex" not in settings:
+        raise ValueError("missing settings: subscriberIndex")
+    layout = Layout(settings.get("delimiter", "\\t").encode().decode("unicode_escape"),
+                    {column: int(settings[key]) for key, column in TRAFFIC_SETTINGS.items() if key in settings})
+    layout.validate()
+    hosts = [host.strip() for host in settings["hosts"].split(",")] if "hosts" in settings else CHAT_MEDIA_HOSTS
+    lines = read_lines(spark, inputs)
+    missing = {column: F.lit(None).cast("string") for column in TRAFFIC_SETTINGS.values() if column not in layout.fields}
+    records = read_delimited(lines, layout).withColumns(missing)
+    ensure_checkpoint_dir(spark)
+    write_identifier_pairs(identifier_pairs(records, hosts, settings.get("base64Referers", "false") == "true"), output)
+    short_lines(lines, layout).select("value").write.mode("overwrite").text(f"{output}/short")
+    skipped = spark.read.text(f"{output}/short").count()
+    print(f"short lines: {skipped}")
+    return skipped
+
+
+def find_lists_from_text(spark: SparkSession, keys: str, snapshots: str, output: str) -> None:
+    """The stored contact-list lines of the keys, each from the lowest-numbered snapshot folder that holds it."""
+    key, value = split_key_line("value")
+    lines = with_snapshot(read_lines(spark, snapshots)).select("snapshot", key.alias("key"), value.alias("value"))
+    write_delimited(first_snapshot(lines, read_keys(read_lines(spark, keys))), output, columns=["key", "value"], sort_by=["key"])
+
+
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="linkscope")
     sub = parser.add_subparsers(dest="cmd", required=True)
@@ -163,6 +230,19 @@ def main(argv=None) -> int:
     me.add_argument("--input", nargs="+", required=True)
     me.add_argument("--output", required=True)
     me.add_argument("--partitions", type=int, default=8)
+    si = sub.add_parser("similar")
+    si.add_argument("--history", nargs="+", required=True)
+    si.add_argument("--recent", nargs="+", required=True)
+    for name in ("--requests", "--weights", "--output"):
+        si.add_argument(name, required=True)
+    si.add_argument("--settings")
+    tp = sub.add_parser("traffic-pairs")
+    tp.add_argument("--input", nargs="+", required=True)
+    tp.add_argument("--output", required=True)
+    tp.add_argument("--settings", required=True)
+    fl = sub.add_parser("find-lists")
+    for name in ("--keys", "--snapshots", "--output"):
+        fl.add_argument(name, required=True)
     cm = sub.add_parser("case-matches")
     cm.add_argument("--requests", required=True)
     cm.add_argument("--register", nargs="+", required=True)
@@ -181,12 +261,17 @@ def main(argv=None) -> int:
         call_edges_from_text(spark, args.input, args.output, args.settings)
     elif args.cmd == "lookup":
         lookup_from_text(spark, args.keys, args.table, args.output)
+    elif args.cmd == "similar":
+        similar_from_text(spark, args.history, args.recent, args.requests, args.weights, args.output, args.settings)
+    elif args.cmd == "traffic-pairs":
+        traffic_pairs_from_text(spark, args.input, args.output, args.settings)
+    elif args.cmd == "find-lists":
+        find_lists_from_text(spark, args.keys, args.snapshots, args.output)
     elif args.cmd == "merge-edges":
         merge_edge_files(spark, args.input, args.output, args.partitions)
     elif args.cmd == "case-matches":
         case_matches_from_text(spark, args.requests, args.register, args.output, args.settings)
     elif args.cmd == "export":
-        from linkscope.exports import EXPORTS
         EXPORTS[args.job](spark, args.tables, args.output, **hubs)
     else:
         from linkscope import jobs_index

@@ -3,10 +3,10 @@ packed lists, coded result lines, split clean/quarantine tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkscope.plans import accounts, cases, contacts, dictionaries, seeds, traffic
+from linkscope.plans import accounts, cases, contacts, customers, dictionaries, record_files, seeds, traffic
 from linkscope.plans.inputs import HUB_LIMIT
 from linkscope.sources.keyed import KeyedTable
 from linkscope.sources.packed import pack_lists
@@ -48,13 +48,27 @@ def first_five_lines(spark: SparkSession, tables: str, out: str) -> None:
     write_delimited(lines, out, line_sep="\r\n")
 
 
-def similar_lines(spark: SparkSession, tables: str, out: str) -> None:
-    rows = seeds.similar_subscribers_top3(spark, tables)
+def phones_by_source_lines(spark: SparkSession, tables: str, out: str) -> tuple[int, int]:
+    """``case_id 10 ordinal TAB phone`` lines ending in CR LF; returns and prints the numbers of cases and phones."""
+    rows = cases.case_phones_by_source(spark, tables).checkpoint()
+    head = F.concat("case_id", F.lit(cases.MATCH_CODE), F.col("ordinal").cast("string")).alias("head")
+    write_delimited(rows.select(head, "phone"), out, line_sep="\r\n")
+    kept = rows.agg(F.count_distinct("case_id"), F.count(F.lit(1))).first()
+    print(f"cases: {kept[0]}, phones: {kept[1]}")
+    return tuple(kept)
+
+
+def write_similar(rows: DataFrame, out: str) -> None:
+    """``case_id 3 rank TAB candidate`` lines."""
     lines = rows.select(F.concat("case_id", F.lit(cases.SIMILAR_CODE), F.col("rank").cast("string"))
                         .alias("head"), "candidate")
     write_delimited(lines, out)
 
 
+def similar_lines(spark: SparkSession, tables: str, out: str) -> None:
+    write_similar(seeds.similar_subscribers_top3(spark, tables), out)
+
+
 def linked_lines(spark: SparkSession, tables: str, out: str) -> None:
     rows = seeds.identifier_linked_subscribers(spark, tables)
     lines = rows.select(F.concat("case_id", F.lit(cases.LINK_CODE), F.col("rank").cast("string"))
@@ -102,6 +116,43 @@ def traffic_clean_and_quarantine(spark: SparkSession, tables: str, out: str) ->
         .write.mode("overwrite").parquet(f"{out}/quarantine")
 
 
+def write_identifier_pairs(pairs: DataFrame, out: str) -> None:
+    """``subscriber TAB identifier TAB n`` lines in one folder per kind.  A kind without
+    pairs gets an empty folder, so no earlier output stays."""
+    pairs = pairs.checkpoint()
+    for kind in traffic.IDENTIFIER_KINDS:
+        write_delimited(pairs.filter(F.col("kind") == kind), f"{out}/{kind}", columns=["subscriber", "identifier", "n"])
+
+
+def exported_pair_lines(spark: SparkSession, tables: str, out: str) -> None:
+    write_identifier_pairs(record_files.exported_identifier_pairs(spark, tables), out)
+
+
+def exported_traffic_table(spark: SparkSession, tables: str, out: str) -> None:
+    """The typed traffic rows of exported files, and the records that are too short for their layout."""
+    found = record_files.records(spark, tables)
+    record_files.typed_traffic(found).write.mode("overwrite").parquet(f"{out}/records")
+    record_files.short_records(found).write.mode("overwrite").parquet(f"{out}/quarantine")
+
+
+def named_field_count_lines(spark: SparkSession, tables: str, out: str, field: str = "name",
+                            max_record_bytes: int = record_files.MAX_RECORD_BYTES) -> int:
+    """``value TAB n`` lines; short records go to a table, and their number is returned and printed."""
+    found = record_files.records(spark, tables, max_record_bytes=max_record_bytes)
+    write_delimited(record_files.count_values(found, field), f"{out}/counts")
+    record_files.short_records(found).write.mode("overwrite").parquet(f"{out}/quarantine")
+    short = spark.read.parquet(f"{out}/quarantine").count()
+    print(f"short records: {short}")
+    return short
+
+
+def erased_tables(spark: SparkSession, tables: str, out: str) -> None:
+    """Publish the tables without departed subscribers at ``out``, and print what was deleted."""
+    erased = customers.erase_departed(spark, tables, out).table("erasures.parquet")
+    totals = erased.agg(F.count(F.lit(1)).alias("phones"), *[F.sum(c).alias(c) for c in erased.columns[1:]]).first()
+    print(", ".join(f"{name}: {n or 0}" for name, n in totals.asDict().items()))
+
+
 def calls_clean_and_quarantine(spark: SparkSession, tables: str, out: str) -> None:
     checked = contacts.call_record_validation(spark, tables).checkpoint()
     checked.filter(F.col("reason") == "ok").write.mode("overwrite").parquet(f"{out}/clean")
@@ -142,6 +193,11 @@ def contact_graph(spark: SparkSession, tables: str, out: str, hub_limit: int | N
 
 
 EXPORTS = {
+    "case_phones_by_source": phones_by_source_lines,
+    "departed_subscriber_erasure": erased_tables,
+    "delimited_traffic_load": exported_traffic_table,
+    "exported_identifier_pairs": exported_pair_lines,
+    "named_field_counts": named_field_count_lines,
     "contact_graph_release": contact_graph,
     "ranked_contact_lists": ranked_lists_packed,
     "inverted_contact_lists": inverted_lists_packed,

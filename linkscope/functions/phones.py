@@ -30,10 +30,3 @@ def has_allowed_prefix(col: Column | str, prefixes=ALLOWED_PREFIXES) -> Column:
     """True when the value's first three characters are an allowed prefix."""
     c = F.col(col) if isinstance(col, str) else col
     return F.substring(c, 1, 3).isin(list(prefixes))
-
-
-def strip_country_code(col: Column | str, code: str = "86") -> Column:
-    """Remove one leading country code."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.startswith(code), F.substring(c, len(code) + 1, 1 << 30)).otherwise(c)
-

@@ -101,16 +101,6 @@ def first_n_distinct(df: DataFrame, key: str, value: str, order, n: int = 5,
         .select(key, name, value)
 
 
-def keep_keys(df: DataFrame, keys: DataFrame, on) -> DataFrame:
-    """Semi join: rows of ``df`` whose key is listed; left duplicates survive."""
-    return df.join(keys, _cols(on), "left_semi")
-
-
-def drop_keys(df: DataFrame, keys: DataFrame, on) -> DataFrame:
-    """Anti join: rows of ``df`` whose key is not listed."""
-    return df.join(keys, _cols(on), "left_anti")
-
-
 def lookup(keys: DataFrame, table: DataFrame, key: str = "key", value: str = "value",
            how: str = "inner", missing: str = "") -> DataFrame:
     """Look keys up in a (key, value) table.

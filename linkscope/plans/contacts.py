@@ -147,12 +147,15 @@ def snapshot_edge_totals(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("snapshots"))
 
 
+def first_snapshot(lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """Each key's line from the lowest-numbered snapshot holding it: (key, snapshot, value)."""
+    first = lines.join(keys, "key", "left_semi").groupBy("key").agg(F.min(F.struct("snapshot", "value")).alias("_f"))
+    return first.select("key", F.col("_f.snapshot").alias("snapshot"), F.col("_f.value").alias("value"))
+
+
 def seed_contact_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Each seed's line from the lowest-numbered snapshot holding it."""
-    lines = snapshot_lines(spark, folder).join(
-        seeds(spark, folder).select(F.col("seed").alias("key")), "key", "left_semi")
-    first = lines.groupBy("key").agg(F.min(F.struct("snapshot", "value")).alias("_f"))
-    return first.select("key", F.col("_f.snapshot").alias("snapshot"), F.col("_f.value").alias("value"))
+    return first_snapshot(snapshot_lines(spark, folder), seeds(spark, folder).select(F.col("seed").alias("key")))
 
 
 def seed_contact_history(spark: SparkSession, folder: str) -> DataFrame:

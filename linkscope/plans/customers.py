@@ -14,6 +14,7 @@ from linkscope.operators.relational import one_per_record
 from linkscope.plans.cases import current_owners, owner_lines
 from linkscope.plans.inputs import traffic
 from linkscope.session import ensure_checkpoint_dir, scratch_path
+from linkscope.sources.packed import split_key_line
 from linkscope.sources.tables import read_table
 from linkscope.sources.versioned import TableRelease
 
@@ -90,10 +91,8 @@ class ContactLines:
     """
 
     def __init__(self, lines: DataFrame, departed: DataFrame):
-        tab = F.instr("line", "\t")
-        self.lines = lines.withColumns({
-            "_no": F.monotonically_increasing_id(),
-            "_key": F.when(tab > 0, F.substring_index("line", "\t", 1))}).checkpoint()
+        key, _ = split_key_line("line")
+        self.lines = lines.withColumns({"_no": F.monotonically_increasing_id(), "_key": key}).checkpoint()
         self.kept = without_departed(self.lines, departed, ["_key"])
         entries = (self.kept.filter(F.col("_key").isNotNull()).select("_no", F.posexplode(self.entries()).alias("place", "entry"))
                    .filter(F.contains("entry", F.lit(":")))
@@ -102,7 +101,7 @@ class ContactLines:
 
     @staticmethod
     def entries() -> Column:
-        return F.split(F.substring("line", F.length("_key") + 2, F.length("line")), r"\|")
+        return F.split(split_key_line("line")[1], r"\|")
 
     def cleaned(self) -> DataFrame:
         places = self.deleted.groupBy("_no").agg(F.collect_list("place").alias("_places"))

@@ -31,20 +31,14 @@ def request_parse(spark: SparkSession, folder: str) -> DataFrame:
 class SeedGraph:
     """The inputs the seeded jobs share, computed once per run.
 
-    The per-period edges, the history graph and the seeds are each read by
-    several steps, so they are checkpointed (written once to the shared
-    checkpoint folder) instead of being recomputed from the raw tables.
+    The history graph (merged edges) and the seeds are each read by several steps, so
+    they are checkpointed (written once to the shared checkpoint folder) instead of
+    being recomputed from the raw records.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        ensure_checkpoint_dir(spark)
-        self.spark, self.folder = spark, folder
-        self.edges = period_edges(spark, folder).checkpoint()
-        self.seeds = seeds(spark, folder).checkpoint()
-        self.history = self.graph(HISTORY_PERIODS).checkpoint()
-
-    def graph(self, periods) -> DataFrame:
-        return merge_edges(self.edges.filter(F.col("period").isin(list(periods))))
+    def __init__(self, history: DataFrame, seeds: DataFrame):
+        ensure_checkpoint_dir(history.sparkSession)
+        self.seeds, self.history = seeds.checkpoint(), history.checkpoint()
 
     def history_lists(self) -> DataFrame:
         return ranked_lists(self.history, HUB_LIMIT)
@@ -58,24 +52,38 @@ class SeedGraph:
         return two_hop_paths(seed_neighbours(lists, self.seeds), invert_lists(lists, HUB_LIMIT))
 
 
+def graph_of(edges: DataFrame, periods) -> DataFrame:
+    """Merged edges of the listed periods."""
+    return merge_edges(edges.filter(F.col("period").isin(list(periods))))
+
+
+def seed_graph(spark: SparkSession, folder: str) -> SeedGraph:
+    return SeedGraph(graph_of(period_edges(spark, folder), HISTORY_PERIODS), seeds(spark, folder))
+
+
 def seed_contact_degrees(spark: SparkSession, folder: str) -> DataFrame:
     """Every seed's history contacts with their own list length."""
-    return SeedGraph(spark, folder).contact_degrees()
+    return seed_graph(spark, folder).contact_degrees()
 
 
 def seed_two_hop_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Paths seed -> via -> candidate through the history lists."""
-    return SeedGraph(spark, folder).two_hop()
+    return seed_graph(spark, folder).two_hop()
+
 
+def similar_subscribers(history: DataFrame, recent: DataFrame, cases: DataFrame, weights: DataFrame,
+                        top: int = 3) -> DataFrame:
+    """Per case, the ``top`` subscribers whose recent contacts best overlap the history
+    contacts of the case's phone: (case_id, rank, candidate, overlap, score).
 
-def _similar(spark: SparkSession, folder: str, top: int) -> DataFrame:
-    g = SeedGraph(spark, folder)
+    history, recent: merged edges; cases: (case_id, phone); weights: (degree, w), the
+    weight of a shared contact by its number of contacts.
+    """
+    g = SeedGraph(history, cases.select(F.col("phone").alias("seed")).distinct())
     candidates = (g.two_hop().filter(F.col("candidate") != F.col("seed"))
                   .select("seed", "candidate").distinct())
-    recent = ranked_lists(g.graph(RECENT_PERIODS), HUB_LIMIT)
-    weights = read_table(spark, folder, "score_weights", ["degree", "w"])
-    scores = shared_neighbour_scores(g.contact_degrees(), candidates, recent, weights)
-    per_case = cases(spark, folder).join(scores.withColumnRenamed("seed", "phone"), "phone")
+    scores = shared_neighbour_scores(g.contact_degrees(), candidates, ranked_lists(recent, HUB_LIMIT), weights)
+    per_case = cases.join(scores.withColumnRenamed("seed", "phone"), "phone")
     ranked = rank_within(per_case, "case_id", [F.col("score").desc(), F.col("candidate").asc()],
                          "rank", limit=top)
     return ranked.select("case_id", "rank", "candidate", "overlap", "score")
@@ -84,7 +92,11 @@ def _similar(spark: SparkSession, folder: str, top: int) -> DataFrame:
 def similar_subscribers_top3(spark: SparkSession, folder: str) -> DataFrame:
     """Per case, the three subscribers whose recent contacts best overlap the
     seed's history contacts, low-degree shared contacts weighing more."""
-    return _similar(spark, folder, 3)
+    # Staged: both graphs are made of the per-period edges.
+    ensure_checkpoint_dir(spark)
+    edges = period_edges(spark, folder).checkpoint()
+    return similar_subscribers(graph_of(edges, HISTORY_PERIODS), graph_of(edges, RECENT_PERIODS), cases(spark, folder),
+                               read_table(spark, folder, "score_weights", ["degree", "w"]))
 
 
 def seed_identifier_lookup(spark: SparkSession, folder: str) -> DataFrame:

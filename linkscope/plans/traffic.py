@@ -131,6 +131,9 @@ def host_user_retention(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("users")))
 
 
+IDENTIFIER_KINDS = ("device", "uin", "mac")
+
+
 def identifier_pairs(records: DataFrame, hosts=CHAT_MEDIA_HOSTS, encoded_referers: bool = False) -> DataFrame:
     """Handsets, messaging ids and MACs seen with each subscriber: (kind, subscriber, identifier, n).
 
@@ -142,10 +145,9 @@ def identifier_pairs(records: DataFrame, hosts=CHAT_MEDIA_HOSTS, encoded_referer
         records = records.withColumn("referer", base64_text("referer"))
     named = F.col("subscriber") != ""
     uin = F.when(named & (F.col("subscriber") != "none") & contains_any("host", hosts), uin_param("referer"))
-    found = {"device": F.when(named, F.nullif("device_id", F.lit(""))), "uin": uin,
-             "mac": normalise_mac(last_mac("url")), "mac of referer": normalise_mac(last_mac("referer"))}
-    each = [F.when(value.isNotNull(), F.struct(F.lit(kind.split()[0]).alias("kind"), value.alias("identifier")))
-            for kind, value in found.items()]
+    device = F.when(named, F.nullif("device_id", F.lit("")))
+    found = zip((*IDENTIFIER_KINDS, "mac"), (device, uin, normalise_mac(last_mac("url")), normalise_mac(last_mac("referer"))))
+    each = [F.when(value.isNotNull(), F.struct(F.lit(kind).alias("kind"), value.alias("identifier"))) for kind, value in found]
     pairs = (records.filter(F.col("subscriber").isNotNull())
              .select("subscriber", F.explode(F.array_distinct(F.array_compact(F.array(*each)))).alias("found")))
     return count_by(pairs.select("found.kind", "subscriber", "found.identifier"), ["kind", "subscriber", "identifier"])

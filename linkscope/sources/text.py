@@ -51,6 +51,17 @@ def java_split(value: Column, delimiter: str) -> Column:
     return F.split(trimmed, delimiter)
 
 
+def is_short(parts: Column, layout: Layout) -> Column:
+    """Whether a split record lacks a field of the layout."""
+    return F.size(parts) < max([*layout.fields.values(), 0]) + 1
+
+
+def short_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+    """The lines that ``read_delimited`` drops as too short, for a quarantine."""
+    layout.validate()
+    return lines.filter(is_short(java_split(F.col("value"), layout.delimiter), layout))
+
+
 def read_delimited(lines: DataFrame, layout: Layout, on_short: str = "drop",
                    keep=("file_path",)) -> DataFrame:
     """Named string columns picked by position.  A record too short for the
@@ -58,8 +69,7 @@ def read_delimited(lines: DataFrame, layout: Layout, on_short: str = "drop",
     layout.validate()
     parts = F.col("_f")
     df = lines.withColumn("_f", java_split(F.col("value"), layout.delimiter))
-    need = max([i for i in layout.fields.values() if i >= 0], default=-1) + 1
-    short = F.size(parts) < F.lit(max(need, 1))
+    short = is_short(parts, layout)
     if on_short == "drop":
         df = df.filter(~short)
     elif on_short == "fail":

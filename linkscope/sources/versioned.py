@@ -87,17 +87,6 @@ class VersionedTable:
         return [r.note for r in self.log()]
 
 
-def upsert_latest(table: VersionedTable, rows: DataFrame, keys, order, note: str = "upsert") -> int:
-    """Merge ``rows`` into the table keeping, per key, the row with the largest
-    ``order`` (so loading in parts in any order gives the same table)."""
-    from linkscope.operators.relational import latest_per_key
-    current = table.read()
-    merged = rows if current is None else current.unionByName(rows.select(*current.columns))
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    cols = [c for c in merged.columns if c not in keys]
-    return table.write(latest_per_key(merged, keys, order, cols).select(*merged.columns), note=note)
-
-
 class BucketedTable(VersionedTable):
     """A versioned table whose every version is bucketed and sorted on its
     keys (one file per bucket) and registered over its folder.
