@@ -246,8 +246,14 @@ def train_languages(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Language
     """Fit on ``text`` and ``lang`` of at most ``sample_rows`` documents a language outside the held-out fold."""
     ensure_checkpoint_dir(docs.sparkSession)
     known = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & (linear.fold() != linear.HELD_OUT_FOLD))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (known.select("lang", "doc_id").withColumn("_n", F.row_number().over(order))
+    ids = known.select("lang", "doc_id").distinct().withColumn("_hash", F.xxhash64("doc_id")).checkpoint()
+    # One row a language, fewer than the models hold that the driver gathers below.
+    sizes = F.broadcast(ids.groupBy("lang").agg(F.count(F.lit(1)).alias("_ids")))
+    # Hashes are even, so the lowest share holds about twice the wanted ids. Only these are ranked, not a whole language.
+    share = (2 * sample_rows + 100) / F.col("_ids")
+    order = Window.partitionBy("lang").orderBy("_hash", "doc_id")
+    chosen = (ids.join(sizes, "lang").filter(F.col("_hash") / 2.0**63 < 2 * share - 1)
+              .withColumn("_n", F.row_number().over(order))
               .filter(F.col("_n") <= sample_rows).select("doc_id").distinct())
     sample = known.select("doc_id", "lang", F.col("text").cast("binary").alias("text")).join(sized(chosen), "doc_id")
     calibrating = linear.fold() == linear.CALIBRATION_FOLD
