@@ -39,13 +39,15 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 BOM = b"\xef\xbb\xbf"
 SOURCE_NAME = "linkscope_tail"
 SCHEMA = "file_name string, line_offset bigint, raw binary"
+#: Lines that a task may read where a batch takes a few of each file.
+LINES_PER_TASK = 10_000
 
 
-class _Range(InputPartition):
-    """Work of one task: a file from offset ``start`` to ``end``, each a pair of turn and size."""
+class _Files(InputPartition):
+    """Work of one task: files by name, each from offset ``start`` to ``end``, pairs of turn and size."""
 
-    def __init__(self, name: str, start: list[int], end: list[int]):
-        self.name, self.start, self.end = name, start, end
+    def __init__(self, files: list[tuple[str, list[int], list[int]]]):
+        self.files = files
 
 
 def _list_files(root: str, pattern: str) -> dict[str, int]:
@@ -130,20 +132,23 @@ class TailReader(DataSourceStreamReader):
 
     def partitions(self, start: dict, end: dict):
         begin = start.get("files", {})
-        return [_Range(name, begin.get(name, [0, 0]), stop) for name, stop in sorted(end.get("files", {}).items())
-                if stop != begin.get(name, [0, 0])]
-
-    def read(self, partition: _Range):
-        (_, done), (turn, size) = partition.start, partition.end
-        with open(os.path.join(self.root, partition.name), "rb") as fh:
-            if self.max_lines:
-                lines = self._capped(fh, partition.name, turn, size)
-            else:
-                # A file that shrank was started anew.
-                lines = _completed(fh, _line_start(fh, done) if done <= size else 0, size)
-            for pos, line in lines:
-                mark = len(BOM) if pos == 0 and line.startswith(BOM) else 0
-                yield (partition.name, pos + mark, bytearray(line[mark:-1]))
+        files = [(name, begin.get(name, [0, 0]), stop) for name, stop in sorted(end.get("files", {}).items())
+                 if stop != begin.get(name, [0, 0])]
+        # A task costs far more than the few lines that a capped batch takes of a file.
+        per_task = max(1, LINES_PER_TASK // self.max_lines) if self.max_lines else 1
+        return [_Files(files[i:i + per_task]) for i in range(0, len(files), per_task)]
+
+    def read(self, partition: _Files):
+        for name, (_, done), (turn, size) in partition.files:
+            with open(os.path.join(self.root, name), "rb") as fh:
+                if self.max_lines:
+                    lines = self._capped(fh, name, turn, size)
+                else:
+                    # A file that shrank was started anew.
+                    lines = _completed(fh, _line_start(fh, done) if done <= size else 0, size)
+                for pos, line in lines:
+                    mark = len(BOM) if pos == 0 and line.startswith(BOM) else 0
+                    yield (name, pos + mark, bytearray(line[mark:-1]))
 
     def _capped(self, fh, name: str, turn: int, size: int) -> list[tuple[int, bytes]]:
         record = self._record(name) or {"turn": 0, "to": 0}

@@ -186,3 +186,13 @@ def test_tail_reads_no_log_on_the_driver_and_keeps_the_cap(tmp_path, monkeypatch
     _append(str(log), b" of it\n")
     part, = reader.partitions(start, poll())
     assert [bytes(raw) for _, _, raw in reader.read(part)] == [b"rest of it"]
+
+
+def test_capped_batch_reads_many_files_in_one_task(tmp_path):
+    from linkscope.streaming import tail
+    for i in range(150):
+        _append(str(tmp_path / "logs" / f"{i:03}.log"), b"%d\nrest" % i)
+    reader = tail.TailReader({"path": str(tmp_path / "logs"), "maxLinesPerFile": "100", "positionsDir": str(tmp_path / "positions")})
+    parts = reader.partitions(reader.initialOffset(), reader.latestOffset())
+    assert len(parts) == 2
+    assert [row for part in parts for row in reader.read(part)] == [(f"{i:03}.log", 0, b"%d" % i) for i in range(150)]
