@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import time
 
 import pytest
 
@@ -196,3 +197,14 @@ def test_capped_batch_reads_many_files_in_one_task(tmp_path):
     parts = reader.partitions(reader.initialOffset(), reader.latestOffset())
     assert len(parts) == 2
     assert [row for part in parts for row in reader.read(part)] == [(f"{i:03}.log", 0, b"%d" % i) for i in range(150)]
+
+
+def test_polled_stream_waits_only_when_nothing_is_new(spark, tmp_path):
+    _append(str(tmp_path / "logs" / "a.log"), b"".join(b"%d\n" % i for i in range(5)))
+    lines = tail_lines(spark, str(tmp_path / "logs"), max_lines_per_file=1, positions_dir=str(tmp_path / "positions"))
+    before = time.monotonic()
+    run_append(lines, str(tmp_path / "out"), str(tmp_path / "ckpt"), poll_ms=60_000)
+    assert time.monotonic() - before < 60
+    rows = spark.read.parquet(str(tmp_path / "out")).collect()
+    assert sorted(bytes(r.raw) for r in rows) == [b"%d" % i for i in range(5)]
+    assert spark.conf.get("spark.sql.streaming.pollingDelay", None) in (None, "10ms")
