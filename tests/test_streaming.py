@@ -208,3 +208,13 @@ def test_polled_stream_waits_only_when_nothing_is_new(spark, tmp_path):
     rows = spark.read.parquet(str(tmp_path / "out")).collect()
     assert sorted(bytes(r.raw) for r in rows) == [b"%d" % i for i in range(5)]
     assert spark.conf.get("spark.sql.streaming.pollingDelay", None) in (None, "10ms")
+
+
+def test_decoded_lines_of_many_files_come_from_one_part_per_batch(spark, tmp_path):
+    for i in range(12):
+        _append(str(tmp_path / "logs" / f"{i:02}.log"), "zeile ü{}\r\n".format(i).encode() + b"bad \xff\n")  # made up for the test
+    lines = tail_lines(spark, str(tmp_path / "logs"), positions_dir=str(tmp_path / "positions"))
+    run_append(lines, str(tmp_path / "out"), str(tmp_path / "ckpt"), trigger=POLL)
+    stored = spark.read.parquet(str(tmp_path / "out"))
+    assert len(stored.inputFiles()) == 1
+    assert sorted(tuple(r) for r in decode_lines(stored).collect()) == [(f"{i:02}.log", 0, f"zeile ü{i}") for i in range(12)]
