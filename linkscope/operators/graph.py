@@ -217,90 +217,77 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 2e-8
                       checkpoint_every: int = 1, part_edges: int = PART_EDGES) -> DataFrame:
     """Call-weighted PageRank: s = (1-d)/N + d * P^T s, P(u,v) = w(u,v)/W(u).
 
-    Solves the linear system (I - d P^T) s = (1-d)/N with Chebyshev iteration.
-    With symmetric edges the eigenvalues of I - d P^T are real and lie in
-    [1-d, 1+d], so Chebyshev needs no inner products and converges at about
-    0.56 per step for d = 0.85, against 0.85 for power iteration: roughly a
-    third of the steps.  Each step is one join of the search direction with
-    the transition rows (``StoredEdges``: not moved, and hubs are split) and a
-    single aggregation by node that also carries the node's state
-    (Pregel-style).  The state is
-    checkpointed to shared storage every ``checkpoint_every`` steps, which cuts
+    Solves s = (1-d)/N + d P^T s with Chebyshev semi-iteration.  With symmetric edges
+    the eigenvalues of d P^T are real and lie in [-d, d], so the iteration needs no
+    inner products and converges at about 0.56 per step for d = 0.85, against 0.85
+    for power iteration: roughly a third of the steps.  Each step is one join of the
+    scores with the transition rows (``StoredEdges``: not moved, and hubs are split)
+    and a single aggregation by node that also carries the node's state: its last two
+    scores (Pregel-style).  Nodes are numbered first, so a step moves no names.  The
+    state is checkpointed to shared storage every ``checkpoint_every`` steps, which cuts
     lineage and bounds recomputation after an executor loss.
 
-    Stops when N * sum|residual| < ``tol``; since ||(I - d P^T)^-1||_1 <= 1/(1-d)
-    and every score is at least (1-d)/N, each score is then within
-    tol / (1-d)^2 relative (under 1e-6 for the default).  Output: node, score.
+    Stops when each score is within ``tol`` relative, however many nodes there are.
+    With q(v) = W(v) / sum W, (I - d P^T)^-1 has no negative entry and turns
+    (1-d)/N + (1-d) q into s + q.  So if no residual is above m times the former,
+    no error is above m (s + q).  Output: node, score.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     edges = edges.select("src", "dst", "weight").checkpoint()
-    out_w = edges.groupBy("src").agg(F.sum("weight").alias("_out")).checkpoint()
+    nodes = (edges.groupBy("src").agg(F.sum("weight").alias("_out"))
+             .select(F.col("src").alias("name"), "_out", F.monotonically_increasing_id().alias("node")).checkpoint())
     # The transition rows never change: they are stored once, and each step
-    # shuffles only the (much smaller) per-node state.
-    trans = StoredEdges(edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")), "p",
-                        part_edges)
-    n = out_w.count()
+    # shuffles only the nodes' state and what they pass on.
+    source = nodes.select(F.col("name").alias("src"), "_out", F.col("node").alias("_from"))
+    target = nodes.select(F.col("name").alias("dst"), F.col("node").alias("_to"))
+    trans = StoredEdges(edges.join(target, "dst").join(source, "src").select(
+        F.col("_from").alias("src"), F.col("_to").alias("dst"), (F.col("weight") / F.col("_out")).alias("p")), "p", part_edges)
+    n, total_w = nodes.agg(F.count(F.lit(1)), F.sum("_out")).first()
     if n == 0:
         trans.drop()
-        return out_w.select(F.col("src").alias("node"), F.lit(0.0).alias("score"))
+        return nodes.select(F.col("name").alias("node"), F.lit(0.0).alias("score"))
     b = (1.0 - damping) / n
-    zero = F.lit(0.0)
-
-    def spread(state: DataFrame, col: str) -> DataFrame:
-        """Rows (node, x, r, d, _pt): the state itself plus, for every edge
-        u -> v, the contribution p(u,v) * col(u) addressed to v."""
-        contrib = (trans.join(state.select(F.col("node").alias("src"), col))
-                   .select(F.col("dst").alias("node"), F.lit(None).cast("double").alias("x"),
-                           F.lit(None).cast("double").alias("r"), F.lit(None).cast("double").alias("d"),
-                           (F.col("p") * F.col(col)).alias("_pt")))
-        own = state.select("node", "x", "r", "d", zero.alias("_pt"))
+    none = F.lit(None).cast("double")
+
+    def received(state: DataFrame) -> DataFrame:
+        """The state (node, x, before) with ``_pt``, the sum of p(u,v) * x(u) over the edges u -> v."""
+        contrib = (trans.join(state.select(F.col("node").alias("src"), "x"))
+                   .select(F.col("dst").alias("node"), none.alias("x"), none.alias("before"),
+                           (F.col("p") * F.col("x")).alias("_pt")))
+        own = state.select("node", "x", "before", F.lit(0.0).alias("_pt"))
         return own.unionByName(contrib).groupBy("node").agg(
-            F.max("x").alias("x"), F.max("r").alias("r"), F.max("d").alias("d"),
-            F.sum("_pt").alias("_pt"))
-
-    def keep(df: DataFrame, step: int) -> DataFrame:
-        # An eager reliable checkpoint writes the state to shared storage and
-        # cuts the plan.  The state is referenced twice per step, so without a
-        # checkpoint the plan doubles and earlier steps are recomputed
-        # (measured slower than writing every step).
-        return df.checkpoint() if step % checkpoint_every == 0 else df
-
-    theta, delta = 1.0, damping
-    sigma = theta / delta
-    rho = 1.0 / sigma
+            F.max("x").alias("x"), F.max("before").alias("before"), F.sum("_pt").alias("_pt"))
+
     # Warm start: with symmetric weights the random walk's stationary
-    # distribution is W(v) / sum W, and x0 = (1-d)/N + d * W(v) / sum W is
+    # distribution is W(v) / sum W, and (1-d)/N + d * W(v) / sum W is
     # the first-order blend of it with the teleport term.
-    # r0 = b - A x0 = b - x0 + d P^T x0; d0 = r0 / theta
-    total_w = out_w.select(F.sum("_out")).first()[0]
-    start = out_w.select(F.col("src").alias("node"),
-                         (F.lit(b) + damping * F.col("_out") / F.lit(float(total_w))).alias("x"),
-                         zero.alias("r"), zero.alias("d"))
-    state = spread(start, "x").select(
-        "node", "x", (F.lit(b) - F.col("x") + damping * F.col("_pt")).alias("r")) \
-        .withColumn("d", F.col("r") / theta)
-    state = keep(state, 0)
-    for step in range(1, max_iter + 1):
-        rho_next = 1.0 / (2.0 * sigma - rho)
-        moved = spread(state, "d").select(
-            "node",
-            (F.col("x") + F.col("d")).alias("x"),
-            (F.col("r") - (F.col("d") - damping * F.col("_pt"))).alias("r"),
-            F.col("d").alias("_d_old"))
-        nxt = keep(moved.select(
-            "node", "x", "r",
-            (rho_next * rho * F.col("_d_old") + (2.0 * rho_next / delta) * F.col("r")).alias("d")), step)
-        state = nxt
-        rho = rho_next
-        if step % check_every == 0 and step % checkpoint_every == 0:
-            resid = state.agg(F.sum(F.abs("r"))).first()[0] or 0.0
-            if resid * n < tol:
+    state = nodes.select("node", (F.lit(b) + damping * F.col("_out") / F.lit(float(total_w))).alias("x"),
+                         F.lit(0.0).alias("before"))
+    omega = 1.0
+    for step in range(max_iter + 1):
+        stored = step % checkpoint_every == 0
+        checked = stored and step > 0 and step % check_every == 0
+        power = F.lit(b) + damping * F.col("_pt")
+        moved = F.col("before") + omega * (power - F.col("before"))
+        residual = [F.abs(power - F.col("x")).alias("residual")] if checked else []
+        state = received(state).select("node", moved.alias("x"), F.col("x").alias("before"), *residual)
+        if stored:
+            # The state is referenced twice per step, so without a checkpoint the plan
+            # doubles and earlier steps are recomputed (measured slower than writing every step).
+            state = state.checkpoint()
+        if checked:
+            share = F.col("_out") / F.lit(float(total_w))
+            most, heaviest = state.join(nodes, "node").agg(
+                F.max(F.col("residual") / (b + (1.0 - damping) * share)), F.max(share / F.col("before"))).first()
+            if most * (1.0 + heaviest) < tol:
                 break
+        omega = 1.0 / (1.0 - damping ** 2 * omega / (4.0 if step else 2.0))
     else:
         raise RuntimeError(f"PageRank did not converge in {max_iter} steps")
     trans.drop()
-    return state.select("node", F.col("x").alias("score"))
+    # The residual is that of the scores before the last step.
+    return state.join(nodes, "node").select(F.col("name").alias("node"), F.col("before").alias("score"))
 
 
 def label_communities(edges: DataFrame, rounds: int = 10, part_edges: int = PART_EDGES) -> DataFrame:

@@ -167,6 +167,19 @@ def test_pagerank_matches_linear_solve(spark):
     assert math.isclose(sum(got.values()), 1.0, rel_tol=1e-6)
 
 
+def test_pagerank_stops_once_every_score_is_exact_enough(spark):
+    n = 200
+    pairs = [(i, i % (n - 1) + 1) for i in range(1, n)] + [(0, i) for i in range(1, n, 2)]
+    edges = spark.createDataFrame([(f"n{a}", f"n{b}", 1) for p in pairs for a, b in (p, p[::-1])],
+                                  "src string, dst string, weight long")
+    got = {r.node: r.score for r in weighted_pagerank(edges, max_iter=29).collect()}
+    w = np.zeros((n, n))
+    for a, b in pairs:
+        w[a, b] = w[b, a] = 1
+    exact = np.linalg.solve(np.eye(n) - 0.85 * (w / w.sum(axis=1)[:, None]).T, np.full(n, 0.15 / n))
+    assert len(got) == n and all(math.isclose(got[f"n{i}"], exact[i], rel_tol=2e-8) for i in range(n))
+
+
 def test_connected_components_matches_union_find(spark):
     rnd = random.Random(9)
     pairs = [(f"s{rnd.randrange(60):02d}", f"d{rnd.randrange(30):02d}") for _ in range(50)]
