@@ -245,11 +245,12 @@ def near_duplicate_groups(docs: DataFrame, words_per_run: int = WORDS_PER_RUN, s
 
 def drop_near_duplicates(docs: DataFrame, words_per_run: int = WORDS_PER_RUN, similarity: int = SIMILARITY) -> DataFrame:
     """The rows of ``docs`` whose id is the smallest of its group, each once; blank texts stay."""
+    # Both steps after this one use the same key, so the texts are shuffled once.
     kept = (near_duplicate_groups(docs, words_per_run, similarity)
-            .filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "text_hash").distinct())
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
-    return (rows.join(kept, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")), "left_semi")
-            .dropDuplicates(["id", "hash"]).select("row.*"))
+            .filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
+            .select(F.struct("doc_id", "text_hash").alias("key")).distinct())
+    rows = docs.select(F.struct("*").alias("row"), F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"))
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:

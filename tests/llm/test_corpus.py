@@ -113,6 +113,20 @@ def test_near_duplicates_match_brute_force(spark, empty):
     assert near_duplicates.drop_near_duplicates(empty).count() == 0
 
 
+def test_dropping_near_duplicates_shuffles_the_texts_once(spark):
+    text = prose(6, 80)
+    rows = [(2, text), (1, text), (1, text), (None, "no id " + prose(7, 40)), (3, None), (4, ""), (3, None)]
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, "-1")
+    try:
+        kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[1], rows[3], rows[4], rows[5]], key=str)
+    finally:
+        spark.conf.unset(threshold)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan.split("SortMergeJoin")[0]
+
+
 def test_large_buckets_are_compared_across_chunks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "CELL", 3)
     base = prose(1, 100).split()
