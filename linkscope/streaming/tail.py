@@ -17,6 +17,7 @@ batch.
 
 The log folder and ``positions_dir`` must be visible to the driver and every
 executor as POSIX paths (a shared mount), since ordinary file I/O is used.
+They may be named by ``file:`` URIs.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ import fnmatch
 import hashlib
 import json
 import os
+import re
 import sys
 import uuid
 from itertools import islice
@@ -50,6 +52,11 @@ class _Files(InputPartition):
         self.files = files
 
 
+def posix_path(path: str) -> str:
+    """The path as ordinary file calls take it: a ``file:`` URI without its scheme."""
+    return re.sub(r"^file:(//)?(?=/)", "", path)
+
+
 def _list_files(root: str, pattern: str) -> dict[str, int]:
     """Relative path -> size of every matching file; a missing folder is empty."""
     found = {}
@@ -94,9 +101,9 @@ class TailReader(DataSourceStreamReader):
     """Offsets are ``{file: [turn, size]}``.  The turn counts a file's batches if lines are capped, else it stays 0."""
 
     def __init__(self, options: dict):
-        self.root = options["path"]
+        self.root = posix_path(options["path"])
         self.pattern = options.get("pattern", "*")
-        self.positions = options.get("positionsDir")
+        self.positions = posix_path(options.get("positionsDir", ""))
         self.max_lines = int(options.get("maxLinesPerFile", "100")) if self.positions else 0
         self.planned: dict[str, list[int]] = {}
         self.records: dict[str, dict] = {}

@@ -218,3 +218,9 @@ def test_decoded_lines_of_many_files_come_from_one_part_per_batch(spark, tmp_pat
     stored = spark.read.parquet(str(tmp_path / "out"))
     assert len(stored.inputFiles()) == 1
     assert sorted(tuple(r) for r in decode_lines(stored).collect()) == [(f"{i:02}.log", 0, f"zeile ü{i}") for i in range(12)]
+
+
+def test_tail_takes_folders_named_by_file_uris(spark, tmp_path):
+    _append(str(tmp_path / "logs" / "a.log"), b"one\ntwo\nrest")
+    assert _tail_once(spark, f"file://{tmp_path}") == [("a.log", 0, b"one", "one"), ("a.log", 4, b"two", "two")]
+    assert len(os.listdir(tmp_path / "positions")) == 1
